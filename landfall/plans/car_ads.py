@@ -173,3 +173,32 @@ def files_per_batch(spark: SparkSession, drop: str, folder: str | None = None, *
 
     run_once(stream, BatchSink(measure), mode="append", checkpoint=f"{folder}/checkpoint")
     return sizes.read_all(spark).select("batch_id", "files", "rows")
+
+
+def car_price_stats_sql(spark: SparkSession, drop: str, folder: str | None = None) -> DataFrame:
+    """Mean, lowest and highest price per make, over priced ads after 2013.
+
+    The zero-price filter is a DataFrame condition; the year condition and the
+    grouping by the ``make`` alias are SQL over the stream's view.
+    """
+    from landfall.operators.aggregates import sql_summary_stats
+
+    folder = prepare(spark, "car_price_stats_sql", folder)
+    stats = sql_summary_stats(
+        spark, priced(ads_stream(spark, drop, None)), "car", "price", where="year > 2013",
+        view="priced_car_ads", key_alias="make",
+    )
+    named = rename(stats, {"avg(price)": "avg_price", "min(price)": "min_price", "max(price)": "max_price"})
+    return complete_result(named, folder)
+
+
+def make_avg_mileage(
+    spark: SparkSession, drop: str, folder: str | None = None, *, trigger: str = "5 seconds",
+    max_files: int | None = None,
+) -> DataFrame:
+    """Mean mileage per make, refreshed on a fixed-interval trigger."""
+    from landfall.operators.aggregates import avg_by
+
+    folder = prepare(spark, "make_avg_mileage", folder)
+    means = avg_by(ads_stream(spark, drop, max_files), "car", "mileage", "avg_mileage")
+    return complete_result(means, folder, trigger=trigger)

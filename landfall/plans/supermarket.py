@@ -182,3 +182,14 @@ def branch_rating_snapshot(spark: SparkSession, drop: str, folder: str | None =
         F.count(F.lit(1)).alias("sales"), F.avg("Rating").alias("avg_rating")
     )
     return run_into(stats, KeyedSnapshotSink("Branch", f"{folder}/snapshot"), folder, "update")
+
+
+def line_daily_avg_unit_price(spark: SparkSession, drop: str, folder: str | None = None) -> DataFrame:
+    """Final complete mean unit price per product line per day of parsed sale time."""
+    from landfall.operators.windows import derived_time_window_avg
+
+    folder = prepare(spark, "line_daily_avg_unit_price", folder)
+    daily = derived_time_window_avg(
+        sales_stream(spark, drop), "Date", "Time", "1 day", ["Product_line"], "Unit_price", "avg_unit_price"
+    )
+    return complete_result(daily, folder)
