@@ -133,7 +133,7 @@ def city_branch_avg_rating(spark: SparkSession, drop: str, folder: str | None =
 
 
 def daily_avg_unit_price_closed(
-    spark: SparkSession, drop: str, folder: str | None = None, *, delay: str = "2 days", max_files: int | None = 25,
+    spark: SparkSession, drop: str, folder: str | None = None, *, delay: str = "2 days", max_files: int | None = 100,
 ) -> DataFrame:
     """Each product line's daily mean unit price, emitted once when the
     watermark on event time closes the day; later rows for a closed day are

@@ -95,7 +95,7 @@ def country_weekly_units(spark: SparkSession, drop: str, folder: str | None = No
 
 
 def country_weekly_units_closed(
-    spark: SparkSession, drop: str, folder: str | None = None, *, delay: str = "14 days", max_files: int | None = 50,
+    spark: SparkSession, drop: str, folder: str | None = None, *, delay: str = "14 days", max_files: int | None = 100,
 ) -> DataFrame:
     """Each country's weekly window, emitted once when the watermark passes its end.
 
