@@ -74,3 +74,48 @@ def run_once(
     if error is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed") from error
     return query
+
+
+def run_stream(df: DataFrame, sink: Sink, mode: str = "append", trigger: str | None = None,
+               checkpoint: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Start a query: output mode, trigger, checkpoint and name in one call."""
+    return start_stream(df, sink, mode=mode, trigger=trigger, checkpoint=checkpoint, name=name)
+
+
+def output_append(df: DataFrame, sink: Sink, **kw) -> StreamingQuery:
+    """Emit each new row once. Aggregates need a watermark for this mode."""
+    return start_stream(df, sink, mode="append", **kw)
+
+
+def output_update(df: DataFrame, sink: Sink, **kw) -> StreamingQuery:
+    """Emit only the rows a batch changed."""
+    return start_stream(df, sink, mode="update", **kw)
+
+
+def output_complete(df: DataFrame, sink: Sink, **kw) -> StreamingQuery:
+    """Emit the whole result table every batch."""
+    return start_stream(df, sink, mode="complete", **kw)
+
+
+def trigger_default(df: DataFrame, sink: Sink, **kw) -> StreamingQuery:
+    """Start the next batch as soon as the last has ended and data waits."""
+    return start_stream(df, sink, trigger="default", **kw)
+
+
+def trigger_interval(df: DataFrame, sink: Sink, every: str, **kw) -> StreamingQuery:
+    """Start batches on a fixed cadence such as ``"5 seconds"``."""
+    return start_stream(df, sink, trigger=every, **kw)
+
+
+def trigger_once(df: DataFrame, sink: Sink, **kw) -> StreamingQuery:
+    """Process what is present, honouring per-batch file limits, then stop."""
+    return start_stream(df, sink, trigger="available_now", **kw)
+
+
+def checkpoint_resume(df: DataFrame, sink: Sink, checkpoint: str, name: str, **kw) -> StreamingQuery:
+    """Start, or restart, a named query from its checkpoint.
+
+    A restart keeps the query id, gets a new run id, and neither rereads nor
+    skips files.
+    """
+    return start_stream(df, sink, checkpoint=checkpoint, name=name, **kw)

@@ -34,6 +34,17 @@ class Sink:
         raise NotImplementedError(f"{type(self).__name__} keeps no readable output")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -75,6 +86,8 @@ class FileSink(Sink):
         # The sink log lists only committed files, so half-written batches are unseen.
         reader = spark.read.options(**self.options)
         schema = schema or self.schema
+        if schema is not None and not path_exists(spark, self.path):
+            return _empty(spark, schema)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.format(self.fmt).load(self.path)
@@ -184,6 +197,8 @@ class KeyedSnapshotSink(Sink):
         return writer.foreachBatch(self._write)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, self.path):
+            return _empty(spark, self.schema)
         others = [f for f in self.schema.fields if f.name != self.key]
         key_field = next(f for f in self.schema.fields if f.name == self.key)
         return (spark.read.schema(StructType(others + [key_field])).format(self.fmt)
@@ -214,6 +229,9 @@ class EpochCsvSink(Sink):
         return writer.foreachBatch(self._write)
 
     def read(self, spark: SparkSession, with_batch: str | None = None) -> DataFrame:
+        if not list_subfolders(spark, self.path):
+            empty = self.schema if not with_batch else with_field(self.schema, with_batch, LongType())
+            return _empty(spark, empty)
         df = (spark.read.schema(self.schema).options(**KEEP_SPACES).option("header", self.header)
               .option("timestampFormat", MICROS_FORMAT).csv(f"{self.path}/*"))
         if with_batch:
@@ -255,6 +273,8 @@ class RoutedCsvSink(Sink):
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = with_field(self.schema, "batch_id", LongType())
+        if not path_exists(spark, self.path):
+            return _empty(spark, schema)
         return (spark.read.schema(schema).options(**KEEP_SPACES).option("timestampFormat", MICROS_FORMAT)
                 .csv(self.path))
 
@@ -262,3 +282,28 @@ class RoutedCsvSink(Sink):
 def compact_output(df: DataFrame, num_files: int = 1) -> DataFrame:
     """Spread rows evenly over ``num_files`` tasks, so a write makes that many files."""
     return df.repartition(num_files)
+
+
+def console_sink(num_rows: int = 20, truncate: bool = True) -> ConsoleSink:
+    """Preview each batch on the console: ``num_rows`` rows, optionally untruncated."""
+    return ConsoleSink(num_rows, truncate)
+
+
+def foreach_row_sink(writer) -> ForeachRowSink:
+    """Hand every output row to ``writer`` on the executors, at least once."""
+    return ForeachRowSink(writer)
+
+
+def keyed_snapshot_sink(key: str, path: str) -> KeyedSnapshotSink:
+    """Latest row per key, one folder per key; use with update mode."""
+    return KeyedSnapshotSink(key, path)
+
+
+def epoch_csv_sink(path: str, num_files: int = 1) -> EpochCsvSink:
+    """Each batch's rows as headerless CSV under ``<path>/<batch id>``."""
+    return EpochCsvSink(path, num_files)
+
+
+def routed_csv_sink(key: str, cols: Sequence[str], path: str, values: Sequence[str] | None = None) -> RoutedCsvSink:
+    """Each batch's rows appended under one folder per key value."""
+    return RoutedCsvSink(key, cols, path, values)

@@ -140,3 +140,13 @@ def test_number_rows_matches_brute_force(spark):
 
     brute = [(pos + 1, r[0]) for pos, r in enumerate(sorted(rows, key=key))]
     assert got == brute
+
+
+def test_empty_drop_folder_gives_empty_results(spark, tmp_path):
+    drop = tmp_path / "empty"
+    drop.mkdir()
+    assert unit_sales_json_export(spark, str(drop), str(tmp_path / "j")).count() == 0
+    assert country_count_snapshot(spark, str(drop), str(tmp_path / "s")).count() == 0
+    assert country_count_changelog(spark, str(drop), str(tmp_path / "c")).count() == 0
+    assert country_routed_export(spark, str(drop), str(tmp_path / "r")).count() == 0
+    assert foreach_country_counts(spark, str(drop), str(tmp_path / "f")).count() == 0
