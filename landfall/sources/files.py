@@ -103,17 +103,28 @@ def table_scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def table_stream_scan(
     spark: SparkSession, folder: str, table: str, *, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet table ``<folder>/<table>.parquet`` and any later copies.
+    """Stream the Parquet table ``<folder>/<table>.parquet``.
 
-    A file stream watches a folder, so the folder is watched with a filter on the
-    table's file name.
+    A table written by Spark is a folder of part files, which is watched as it
+    is. A table kept as a single file is watched through its parent folder with
+    a filter on the file name, since a file stream watches folders.
     """
     name = f"{table}.parquet"
+    path = f"{folder.rstrip('/')}/{name}"
     schema = table_scan(spark, folder, table).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
 _HEADER_SCHEMA = StructType([StructField("path", StringType()), StructField("header", StringType())])
