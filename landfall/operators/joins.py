@@ -14,14 +14,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest table side, in rows, that is sent whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest table side that is sent whole to every task: its counted rows and
+# Spark's estimate of its bytes must both be within these bounds.
+BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a bounded table for broadcast when its row count is within ``max_rows``."""
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a DataFrame's optimized plan, in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark a bounded table for broadcast when it is proven small.
+
+    The row count is counted (stopping one past the bound) and the byte size is
+    Spark's estimate; above either bound the table is left to a shuffled join.
+    """
     if df.isStreaming:
         return df
+    if estimated_bytes(df) > max_bytes:
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -30,7 +45,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def join_checked(
     left: DataFrame, right: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
-    """Join, broadcasting ``right`` only when its counted size is within the bound."""
+    """Join, broadcasting ``right`` only when its size is proven within the bounds."""
     return left.join(broadcast_if_small(right, max_rows), on, how)
 
 

@@ -112,3 +112,9 @@ def test_time_bounded_join_keeps_pairs_within_bound(spark, tmp_path):
     joined = join_stream_stream(o, l.withColumnRenamed("k", "lk"), [("k", "lk")], within=bound).select("k", "u")
     got = append_to_files(joined, str(tmp_path / "run")).collect()
     assert [(r.k, r.u) for r in got] == [(1, datetime(2020, 1, 5))]
+
+
+def test_broadcast_refused_above_byte_bound(spark):
+    small = spark.range(10)
+    plan = broadcast_if_small(small, 100, max_bytes=1)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plan
