@@ -42,11 +42,45 @@ def broadcast_if_small(
     return df
 
 
+# Buckets a streamed side's keys are spread over when the table side is too big
+# to broadcast. Micro-batches run without adaptive skew handling, so a hot key
+# would otherwise land whole in one task.
+SALT_BUCKETS = 16
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
+                buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Equi-join that spreads each key of ``left`` over ``buckets`` tasks.
+
+    Each left row gets a bucket from a hash of its whole content, and every right
+    row is copied once per bucket, so each pair still meets exactly once. Works
+    for inner, left outer, left semi and left anti joins.
+    """
+    if how not in ("inner", "left", "left_outer", "leftouter", "left_semi", "leftsemi", "left_anti", "leftanti"):
+        raise ValueError(f"cannot salt a {how} join")
+    salted_left = left.withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets).cast("long"))
+    )
+    salted_right = right.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
+    )
+    return salted_left.join(salted_right, list(on) + ["_salt"], how).drop("_salt")
+
+
 def join_checked(
-    left: DataFrame, right: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
+    left: DataFrame, right: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Join, broadcasting ``right`` only when its size is proven within the bounds."""
-    return left.join(broadcast_if_small(right, max_rows), on, how)
+    """Join a stream or table to a table.
+
+    The table is broadcast when its size is proven within the bounds. Otherwise
+    both sides are shuffled on the keys; a streamed left side is salted so a hot
+    key is spread over ``salt_buckets`` tasks.
+    """
+    small = broadcast_if_small(right, max_rows)
+    if small is not right or not left.isStreaming or salt_buckets <= 1 or not isinstance(on, (str, list)):
+        return left.join(small, on, how)
+    return salted_join(left, right, [on] if isinstance(on, str) else list(on), how, salt_buckets)
 
 
 def _prefixed(df: DataFrame, prefix: str, clashing: set[str]) -> DataFrame:
@@ -61,14 +95,14 @@ def join_static_single_key(
     clashing = (set(static.columns) & set(stream.columns)) - {key}
     left = _prefixed(static, static_prefix, clashing)
     right = _prefixed(stream, stream_prefix, clashing)
-    return right.join(broadcast_if_small(left), key, "inner").select(
+    return join_checked(right, left, [key], "inner").select(
         key, *[c for c in left.columns if c != key], *[c for c in right.columns if c != key]
     )
 
 
 def join_static_composite(static: DataFrame, stream: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on several keys, keeping one copy of them."""
-    return stream.join(broadcast_if_small(static), list(keys), how)
+    return join_checked(stream, static, list(keys), how)
 
 
 def join_static_condition(
@@ -94,13 +128,13 @@ def join_three_way(static: DataFrame, left: DataFrame, right: DataFrame, keys: S
     The first join is stateless; the second joins two streams and keeps both in
     state, so partners from later batches still match.
     """
-    first = left.join(broadcast_if_small(static), list(keys), "inner")
+    first = join_checked(left, static, list(keys), "inner")
     return first.join(right, list(keys), "inner")
 
 
 def join_static_left_outer(stream: DataFrame, static: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep every stream row, NULL-padded where the table has no match."""
-    return stream.join(broadcast_if_small(static), list(keys), "left_outer")
+    return join_checked(stream, static, list(keys), "left_outer")
 
 
 @dataclass(frozen=True)

@@ -245,13 +245,17 @@ class RoutedCsvSink(Sink):
 
     Only rows whose key is in ``values`` are kept when a list is given; otherwise
     every value, NULL included, gets a folder. Rows land in
-    ``<path>/<key>=<value>/batch_id=<id>/``, one file per value per batch, and a
-    replayed batch overwrites only its own folders.
+    ``<path>/<key>=<value>/batch_id=<id>/`` and a replayed batch overwrites only
+    its own folders. Each value is written by one task, as one file, per batch;
+    with ``split_hot_values`` a value whose rows exceed Spark's advisory partition
+    size is split over several writers (and files) instead.
     """
 
-    def __init__(self, key: str, cols: Sequence[str], path: str, values: Sequence[str] | None = None):
+    def __init__(self, key: str, cols: Sequence[str], path: str, values: Sequence[str] | None = None,
+                 split_hot_values: bool = False):
         self.key, self.cols, self.path = key, list(cols), path
         self.values = list(values) if values is not None else None
+        self.split_hot_values = split_hot_values
         self.schema: StructType | None = None
 
     def _write(self, batch: DataFrame, epoch_id: int) -> None:
@@ -260,7 +264,8 @@ class RoutedCsvSink(Sink):
         rows = batch.select(*self.cols, self.key).withColumn("batch_id", F.lit(epoch_id).cast(LongType()))
 
         def write(b: DataFrame) -> None:
-            (b.repartition(F.col(self.key)).write.mode("overwrite")
+            b = b.hint("rebalance", self.key) if self.split_hot_values else b.repartition(F.col(self.key))
+            (b.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").options(**KEEP_SPACES)
              .option("timestampFormat", MICROS_FORMAT)
              .partitionBy(self.key, "batch_id").csv(self.path))

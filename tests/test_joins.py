@@ -118,3 +118,31 @@ def test_broadcast_refused_above_byte_bound(spark):
     small = spark.range(10)
     plan = broadcast_if_small(small, 100, max_bytes=1)._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plan
+
+
+def test_salted_join_equals_plain_join_with_hot_key(spark):
+    from landfall.operators.joins import salted_join
+
+    # A third of the left rows share one key.
+    left = spark.createDataFrame([(i % 3 if i % 3 else 0, i) for i in range(300)] + [(None, 1)], "k int, v int")
+    right = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (5, "d"), (None, "e")], "k int, w string")
+    for how in ("inner", "left_outer", "left_semi", "left_anti"):
+        want = sorted(map(tuple, left.join(right, ["k"], how).collect()), key=repr)
+        got = sorted(map(tuple, salted_join(left, right, ["k"], how, buckets=4).collect()), key=repr)
+        assert got == want, how
+
+
+def test_stream_join_falls_back_to_salted_shuffle(spark, tmp_path):
+    from landfall.operators.joins import join_checked
+
+    drop = str(tmp_path / "life")
+    write_drop(drop, "a.csv", LIFE_HEADER, LIFE, 1000)
+    stream = csv_stream_scan(spark, drop, LIFE_EXPECTANCY).select("Country", "Year", "LifeExpectancy")
+    gdp = spark.createDataFrame(GDP, GDP_POPULATION).select("Country", "Year", "GDP")
+    joined = join_checked(stream, gdp, ["Country", "Year"], "inner", max_rows=1)
+    got = sorted((tuple(r) for r in append_to_files(joined.select("Country", "Year", "GDP", "LifeExpectancy"),
+                                                     str(tmp_path / "run")).collect()), key=str)
+    assert got == sorted([
+        ("Aland", "2005", 10.0, 80.0), ("Aland", "2005", 11.0, 80.0),
+        ("Borva", "2006", 20.0, 60.0), ("Borva", "2006", 20.0, 61.0),
+    ], key=str)

@@ -150,3 +150,22 @@ def test_empty_drop_folder_gives_empty_results(spark, tmp_path):
     assert country_count_changelog(spark, str(drop), str(tmp_path / "c")).count() == 0
     assert country_routed_export(spark, str(drop), str(tmp_path / "r")).count() == 0
     assert foreach_country_counts(spark, str(drop), str(tmp_path / "f")).count() == 0
+
+
+def test_routed_hot_value_spread_over_writers(spark, tmp_path):
+    sink = RoutedCsvSink("Country_Code", ["Date", "Sold_Units"], str(tmp_path / "routed"), split_hot_values=True)
+    # A third of the rows carry one code.
+    rows = [("20190101", str(i), "AT" if i % 3 == 0 else f"C{i % 7}", i) for i in range(3000)]
+    batch = spark.createDataFrame(rows, UNIT_SALES).repartition(8)
+    sink.schema = batch.select("Date", "Sold_Units", "Country_Code").schema
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2k")
+    try:
+        sink._write(batch, 0)
+    finally:
+        spark.conf.set(key, before)
+    files = glob.glob(str(tmp_path / "routed" / "Country_Code=AT" / "batch_id=0" / "*.csv"))
+    assert len(files) > 1
+    got = sorted(((r.Date, r.Country_Code, r.Sold_Units) for r in sink.read(spark).collect()), key=str)
+    assert got == sorted(((d, c, u) for d, _, c, u in rows), key=str)
