@@ -31,6 +31,19 @@ def complete_result(df: DataFrame, folder: str, *, trigger: str | None = "availa
     return sink.read(df.sparkSession)
 
 
+def running_result(df: DataFrame, folder: str, keys: list[str], *, trigger: str | None = "available_now") -> DataFrame:
+    """Run a streaming aggregate in update mode and return its final result.
+
+    Each batch writes only the groups it changed, so a batch's output does not
+    grow with the number of groups held. The final result is, per key, the row
+    written by the latest batch that changed it.
+    """
+    changes = emitted_rows(df, folder, "update", trigger=trigger)
+    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+    return latest.select(*[c for c in df.columns if c in keys], "_latest.*").select(*df.columns)
+
+
 def emitted_rows(df: DataFrame, folder: str, mode: str, *, trigger: str | None = "available_now") -> DataFrame:
     """Run a streaming query and return every row it emitted, with its ``batch_id``."""
     sink = EpochFolderSink(f"{folder}/emitted")

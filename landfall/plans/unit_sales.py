@@ -17,7 +17,7 @@ from landfall.functions.scalar import parse_day
 from landfall.operators.aggregates import count_and_avg, count_and_sum, count_by
 from landfall.operators.transforms import project, rename
 from landfall.operators.windows import window_agg
-from landfall.plans.common import append_to_files, complete_result, emitted_rows, prepare, run_into
+from landfall.plans.common import append_to_files, complete_result, emitted_rows, prepare, run_into, running_result
 from landfall.schemas import UNIT_SALES
 from landfall.session import local_path
 from landfall.sources.files import csv_stream_scan
@@ -82,10 +82,15 @@ def weekly_units_by_country(sales: DataFrame, watermark: str | None = None) -> D
 
 # Streaming jobs -------------------------------------------------------------
 
-def article_weekly_units(spark: SparkSession, drop: str, folder: str | None = None) -> DataFrame:
-    """Final complete weekly units per article; late rows are counted."""
+def article_weekly_units(spark: SparkSession, drop: str, folder: str | None = None, *, max_files: int | None = None) -> DataFrame:
+    """Final weekly rows and units per article; late rows are counted.
+
+    Articles times weeks is a large and growing set of groups, so the stream
+    runs in update mode: each batch writes only the groups it changed.
+    """
     folder = prepare(spark, "article_weekly_units", folder)
-    return complete_result(weekly_units_by_article(sales_stream(spark, drop)), folder)
+    weekly = weekly_units_by_article(sales_stream(spark, drop, max_files))
+    return running_result(weekly, folder, ["window_start", "window_end", "Article_ID"])
 
 
 def country_weekly_units(spark: SparkSession, drop: str, folder: str | None = None) -> DataFrame:

@@ -115,3 +115,11 @@ def test_counts_null_key_group(spark):
     df = spark.createDataFrame(SALES, UNIT_SALES)
     got = {r.Country_Code: r["count"] for r in count_by(df, ["Country_Code"], "count").collect()}
     assert got[None] == 1 and got["AT"] == 2 and got[" AT"] == 1 and got["at "] == 1
+
+
+def test_running_result_equals_complete_result(spark, tmp_path):
+    from landfall.plans.unit_sales import article_weekly_units, weekly_units_by_article
+
+    drop = _stage(tmp_path, [2, 2, 2, 2, 2])
+    got = _rows(article_weekly_units(spark, drop, str(tmp_path / "run"), max_files=1))
+    assert got == _rows(weekly_units_by_article(spark.createDataFrame(SALES, UNIT_SALES)))
