@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from landfall.functions.scalar import ingestion_time, threshold_label
-from landfall.operators.aggregates import avg_by_keys, avg_with_last_seen, count_by
+from landfall.operators.aggregates import avg_by, avg_by_keys, avg_with_last_seen, count_by, sql_summary_stats
 from landfall.operators.sorts import sort_by_keys, sort_by_measure
 from landfall.operators.transforms import derive_column, filter_column, filter_expr, project, rename, sql_select
 from landfall.plans.common import (
@@ -181,8 +181,6 @@ def car_price_stats_sql(spark: SparkSession, drop: str, folder: str | None = Non
     The zero-price filter is a DataFrame condition; the year condition and the
     grouping by the ``make`` alias are SQL over the stream's view.
     """
-    from landfall.operators.aggregates import sql_summary_stats
-
     folder = prepare(spark, "car_price_stats_sql", folder)
     stats = sql_summary_stats(
         spark, priced(ads_stream(spark, drop, None)), "car", "price", where="year > 2013",
@@ -197,8 +195,6 @@ def make_avg_mileage(
     max_files: int | None = None,
 ) -> DataFrame:
     """Mean mileage per make, refreshed on a fixed-interval trigger."""
-    from landfall.operators.aggregates import avg_by
-
     folder = prepare(spark, "make_avg_mileage", folder)
     means = avg_by(ads_stream(spark, drop, max_files), "car", "mileage", "avg_mileage")
     return complete_result(means, folder, trigger=trigger)

@@ -20,7 +20,7 @@ from landfall.operators.joins import (
     join_stream_stream,
     join_three_way,
 )
-from landfall.plans.common import append_to_files, complete_result, prepare
+from landfall.plans.common import append_to_files, complete_result, emitted_rows, prepare
 from landfall.schemas import GDP_POPULATION, LIFE_EXPECTANCY
 from landfall.session import use_rocksdb_state
 from landfall.sources.files import csv_static_scan, csv_stream_scan, header_checked_scan
@@ -71,8 +71,6 @@ def gdp_life_country_year_join(
     ).select(*KEYS, "GDP", "LifeExpectancy")
     if mode == "append":
         return append_to_files(joined, folder)
-    from landfall.plans.common import emitted_rows
-
     return emitted_rows(joined, folder, mode).drop("batch_id")
 
 

@@ -16,7 +16,7 @@ from landfall.functions.udfs import register_rating_band
 from landfall.operators.aggregates import avg_by_keys, count_and_avg, count_by
 from landfall.operators.sorts import sort_by_measure
 from landfall.operators.transforms import derive_column, project, sql_select
-from landfall.operators.windows import window_agg
+from landfall.operators.windows import derived_time_window_avg, window_agg
 from landfall.plans.common import (
     append_to_files,
     asc_nulls_first,
@@ -186,8 +186,6 @@ def branch_rating_snapshot(spark: SparkSession, drop: str, folder: str | None =
 
 def line_daily_avg_unit_price(spark: SparkSession, drop: str, folder: str | None = None) -> DataFrame:
     """Final complete mean unit price per product line per day of parsed sale time."""
-    from landfall.operators.windows import derived_time_window_avg
-
     folder = prepare(spark, "line_daily_avg_unit_price", folder)
     daily = derived_time_window_avg(
         sales_stream(spark, drop), "Date", "Time", "1 day", ["Product_line"], "Unit_price", "avg_unit_price"

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from landfall.functions.scalar import parse_day
-from landfall.operators.aggregates import count_and_avg, count_and_sum, count_by
+from landfall.operators.aggregates import count_and_avg, count_by
 from landfall.operators.transforms import project, rename
 from landfall.operators.windows import window_agg
-from landfall.plans.common import append_to_files, complete_result, emitted_rows, prepare, run_into, running_result
+from landfall.plans.common import complete_result, emitted_rows, prepare, run_into, running_result
 from landfall.schemas import UNIT_SALES
 from landfall.session import local_path
 from landfall.sources.files import csv_stream_scan

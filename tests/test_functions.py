@@ -1,8 +1,6 @@
-import math
 from datetime import datetime
 
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from landfall.functions.scalar import parse_day, parse_event_time, rating_band, threshold_label
 from landfall.functions.udfs import (

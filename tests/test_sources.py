@@ -1,7 +1,4 @@
-import os
-
 import pytest
-from pyspark.sql import functions as F
 
 from landfall.plans.car_ads import files_per_batch
 from landfall.plans.common import append_to_files

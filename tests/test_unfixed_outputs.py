@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from landfall.plans.supermarket import branch_rating_ingestion_windows, daily_avg_unit_price_closed
 from landfall.plans.unit_sales import console_preview, country_weekly_units_closed
-from landfall.schemas import SUPERMARKET_SALES, SUPERMARKET_SALES_DECLARED, UNIT_SALES
+from landfall.schemas import SUPERMARKET_SALES_DECLARED, UNIT_SALES
 from tests.conftest import write_drop
 
 EPOCH = datetime(1970, 1, 1)

@@ -1,14 +1,14 @@
 from datetime import datetime
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 
 from landfall.operators.aggregates import count_by
 from landfall.operators.windows import window_agg
 from landfall.plans.common import complete_result, emitted_rows
 from landfall.plans.unit_sales import article_row_counts, weekly_units_by_country
 from landfall.schemas import UNIT_SALES
-from landfall.sources.files import csv_static_scan, csv_stream_scan
+from landfall.sources.files import csv_stream_scan
 from tests.conftest import write_drop
 
 HEADER = UNIT_SALES.fieldNames()
