@@ -38,23 +38,23 @@ def sliding_window_totals(events: DataFrame) -> DataFrame:
     )
 
 
-def events_weekly_avg_value(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Stream the events present in ``sf_dir`` once; final weekly means per type."""
+def events_weekly_avg_value(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream the events present in ``tables_dir`` once; final weekly means per type."""
     folder = prepare(spark, "events_weekly_avg_value", folder)
-    return complete_result(weekly_avg_value(events_stream(spark, sf_dir)), folder)
+    return complete_result(weekly_avg_value(events_stream(spark, tables_dir)), folder)
 
 
-def events_sliding_window_totals(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def events_sliding_window_totals(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the events once; final sliding-window counts and totals per type."""
     folder = prepare(spark, "events_sliding_window_totals", folder)
-    return complete_result(sliding_window_totals(events_stream(spark, sf_dir)), folder)
+    return complete_result(sliding_window_totals(events_stream(spark, tables_dir)), folder)
 
 
 ORDER_COLUMNS = ["o_orderkey", "o_custkey", "o_orderdate"]
 LINE_COLUMNS = ["l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice"]
 
 
-def orders_lineitem_stream_join(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def orders_lineitem_stream_join(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Orders stream joined to line-item stream on order key.
 
     Both sides stay in state, so a pair is emitted once both rows have arrived,
@@ -62,8 +62,8 @@ def orders_lineitem_stream_join(spark: SparkSession, sf_dir: str, folder: str |
     """
     folder = prepare(spark, "orders_lineitem_stream_join", folder)
     use_rocksdb_state(spark)
-    orders = table_stream_scan(spark, sf_dir, "orders").select(*ORDER_COLUMNS)
-    lines = table_stream_scan(spark, sf_dir, "lineitem").select(*LINE_COLUMNS)
+    orders = table_stream_scan(spark, tables_dir, "orders").select(*ORDER_COLUMNS)
+    lines = table_stream_scan(spark, tables_dir, "lineitem").select(*LINE_COLUMNS)
     joined = join_stream_stream(orders, lines, [("o_orderkey", "l_orderkey")]).select(
         *ORDER_COLUMNS, "l_linenumber", "l_quantity", "l_extendedprice"
     )
@@ -71,7 +71,7 @@ def orders_lineitem_stream_join(spark: SparkSession, sf_dir: str, folder: str |
 
 
 def orders_lineitem_bounded_join(
-    spark: SparkSession, sf_dir: str, folder: str | None = None, *, within: str = SHIP_WITHIN,
+    spark: SparkSession, tables_dir: str, folder: str | None = None, *, within: str = SHIP_WITHIN,
     delay: str = "1 day",
 ) -> DataFrame:
     """Orders joined to line items shipped within ``within`` of the order date.
@@ -81,9 +81,9 @@ def orders_lineitem_bounded_join(
     """
     folder = prepare(spark, "orders_lineitem_bounded_join", folder)
     use_rocksdb_state(spark)
-    orders = (table_stream_scan(spark, sf_dir, "orders").select(*ORDER_COLUMNS)
+    orders = (table_stream_scan(spark, tables_dir, "orders").select(*ORDER_COLUMNS)
               .withColumn("order_time", F.col("o_orderdate").cast("timestamp")))
-    lines = (table_stream_scan(spark, sf_dir, "lineitem").select(*LINE_COLUMNS, "l_shipdate")
+    lines = (table_stream_scan(spark, tables_dir, "lineitem").select(*LINE_COLUMNS, "l_shipdate")
              .withColumn("ship_time", F.col("l_shipdate").cast("timestamp")))
     bound = TimeBound("order_time", "ship_time", before="0 days", after=within, left_delay=delay, right_delay=delay)
     joined = join_stream_stream(orders, lines, [("o_orderkey", "l_orderkey")], within=bound).select(
@@ -92,11 +92,11 @@ def orders_lineitem_bounded_join(
     return append_to_files(joined, folder)
 
 
-def orders_customer_enrich(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def orders_customer_enrich(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Orders stream enriched with customer name and segment from the customer table."""
     folder = prepare(spark, "orders_customer_enrich", folder)
-    orders = table_stream_scan(spark, sf_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
-    customers = table_scan(spark, sf_dir, "customer").select(
+    orders = table_stream_scan(spark, tables_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
+    customers = table_scan(spark, tables_dir, "customer").select(
         F.col("c_custkey").alias("o_custkey"), "c_name", "c_mktsegment"
     )
     joined = join_checked(orders, customers, "o_custkey", "inner")

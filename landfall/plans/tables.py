@@ -19,35 +19,35 @@ def _table(spark: SparkSession, folder: str, table: str, cols: list[str]) -> Dat
     return table_scan(spark, folder, table).select(*cols)
 
 
-def article_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def article_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per article id over the unit-sales table."""
-    return unit_sales.article_row_counts(_table(spark, folder, "unit_sales", ["Article_ID"]))
+    return unit_sales.article_row_counts(_table(spark, tables_dir, "unit_sales", ["Article_ID"]))
 
 
-def article_avg_units_by_country(spark: SparkSession, folder: str) -> DataFrame:
+def article_avg_units_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and mean units per (country code, article) over the unit-sales table."""
-    sales = _table(spark, folder, "unit_sales", ["Country_Code", "Article_ID", "Sold_Units"])
+    sales = _table(spark, tables_dir, "unit_sales", ["Country_Code", "Article_ID", "Sold_Units"])
     return unit_sales.article_avg_units_by_country(sales)
 
 
-def car_price_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+def car_price_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ads per make and price category over the car-ad table."""
-    return car_ads.price_category_counts(_table(spark, folder, "car_ads", ["car", "price"]))
+    return car_ads.price_category_counts(_table(spark, tables_dir, "car_ads", ["car", "price"]))
 
 
-def ticker_close_stats(spark: SparkSession, folder: str) -> DataFrame:
+def ticker_close_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and close statistics per ticker over the stock-price table."""
-    return stock_prices.close_stats(_table(spark, folder, "stock_prices", ["Name", "Close"]))
+    return stock_prices.close_stats(_table(spark, tables_dir, "stock_prices", ["Name", "Close"]))
 
 
-def rating_band_counts_by_line(spark: SparkSession, folder: str) -> DataFrame:
+def rating_band_counts_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per product line and rating band over the sales table."""
-    return supermarket.band_counts_by_line(_table(spark, folder, "supermarket_sales", ["Product_line", "Rating"]))
+    return supermarket.band_counts_by_line(_table(spark, tables_dir, "supermarket_sales", ["Product_line", "Rating"]))
 
 
-def avg_life_expectancy_by_status_year(spark: SparkSession, folder: str) -> DataFrame:
+def avg_life_expectancy_by_status_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and mean life expectancy per (Status, Year) over the life table."""
-    life = _table(spark, folder, "life_expectancy", ["Status", "Year", "LifeExpectancy"])
+    life = _table(spark, tables_dir, "life_expectancy", ["Status", "Year", "LifeExpectancy"])
     return development.status_year_life(life)
 
 
