@@ -152,9 +152,15 @@ class EpochFolderSink(Sink):
         self.schema = df.schema
         return writer.foreachBatch(self._write)
 
-    def latest_batch(self, spark: SparkSession) -> int | None:
+    def finished_batches(self, spark: SparkSession) -> list[int]:
+        """Batches whose write finished (their folder holds ``_SUCCESS``)."""
         ids = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, self.path) if n.startswith("batch_id=")]
-        return max(ids) if ids else None
+        return sorted(i for i in ids if path_exists(spark, f"{self.path}/batch_id={i}/_SUCCESS"))
+
+    def latest_batch(self, spark: SparkSession) -> int | None:
+        """The highest batch whose write finished."""
+        done = self.finished_batches(spark)
+        return done[-1] if done else None
 
     def read(self, spark: SparkSession) -> DataFrame:
         latest = self.latest_batch(spark)
@@ -163,11 +169,13 @@ class EpochFolderSink(Sink):
         return spark.read.schema(self.schema).format(self.fmt).load(f"{self.path}/batch_id={latest}")
 
     def read_all(self, spark: SparkSession) -> DataFrame:
-        """Every batch's rows with their ``batch_id``."""
-        if self.latest_batch(spark) is None:
-            return spark.createDataFrame([], with_field(self.schema, "batch_id", LongType()))
+        """Every finished batch's rows with their ``batch_id``."""
         schema = with_field(self.schema, "batch_id", LongType())
-        return spark.read.schema(schema).format(self.fmt).load(self.path)
+        done = self.finished_batches(spark)
+        if not done:
+            return spark.createDataFrame([], schema)
+        paths = [f"{self.path}/batch_id={i}" for i in done]
+        return spark.read.schema(schema).option("basePath", self.path).format(self.fmt).load(paths)
 
 
 CompleteSnapshotSink = EpochFolderSink

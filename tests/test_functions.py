@@ -85,3 +85,12 @@ def test_parse_day(spark):
 def test_native_band_stays_in_generated_code(spark):
     plan = _ratings(spark).select(rating_band("r"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_python_function_registered_for_sql(spark):
+    from landfall.functions.udfs import sql_udf
+
+    sql_udf(spark, "band_by_python", rating_band_value, StringType())
+    _ratings(spark).createOrReplaceTempView("ratings_for_python")
+    got = [row.b for row in spark.sql("SELECT band_by_python(r) AS b FROM ratings_for_python ORDER BY i").collect()]
+    assert got == BANDS

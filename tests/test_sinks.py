@@ -169,3 +169,16 @@ def test_routed_hot_value_spread_over_writers(spark, tmp_path):
     assert len(files) > 1
     got = sorted(((r.Date, r.Country_Code, r.Sold_Units) for r in sink.read(spark).collect()), key=str)
     assert got == sorted(((d, c, u) for d, _, c, u in rows), key=str)
+
+
+def test_unfinished_batch_folder_is_not_read(spark, tmp_path):
+    from landfall.streaming.sinks import EpochFolderSink
+
+    sink = EpochFolderSink(str(tmp_path / "result"))
+    batch = spark.createDataFrame(SALES, UNIT_SALES)
+    sink.schema = batch.schema
+    sink._write(batch, 0)
+    # A later batch folder without its success marker, as after a crash mid-write.
+    os.makedirs(tmp_path / "result" / "batch_id=1")
+    assert sink.latest_batch(spark) == 0
+    assert sink.read(spark).count() == len(SALES)
