@@ -168,11 +168,17 @@ def branch_rating_ingestion_windows(
     return emitted_rows(windows, folder, mode)
 
 
-def sales_routed_by_branch(spark: SparkSession, drop: str, folder: str | None = None) -> DataFrame:
-    """Every sale appended, as headerless CSV, to the folder of its branch."""
+def sales_routed_by_branch(
+    spark: SparkSession, drop: str, folder: str | None = None, *, max_files: int | None = 200,
+) -> DataFrame:
+    """Every sale appended, as headerless CSV, to the folder of its branch.
+
+    A branch's rows of a batch are one file written by one task, so batches are
+    bounded to ``max_files`` files.
+    """
     folder = prepare(spark, "sales_routed_by_branch", folder)
     sink = RoutedCsvSink("Branch", ["Invoice_ID", "Date", "Total"], f"{folder}/routed")
-    return run_into(sales_stream(spark, drop), sink, folder, "append").select("Invoice_ID", "Branch", "Date", "Total")
+    return run_into(sales_stream(spark, drop, max_files), sink, folder, "append").select("Invoice_ID", "Branch", "Date", "Total")
 
 
 def branch_rating_snapshot(spark: SparkSession, drop: str, folder: str | None = None, *, max_files: int | None = None) -> DataFrame:

@@ -38,6 +38,10 @@ COLUMNS = ["Date", "Article_ID", "Country_Code", "Sold_Units"]
 # Codes the country router keeps; rows of other codes are not exported.
 ROUTED_CODES = ("AT", "AI", "FR", "SE")
 
+# Files admitted per batch by jobs that write a code's, or a batch's, rows as
+# one file: it bounds what a single writer task receives.
+WRITER_BATCH_FILES = 100
+
 
 def sales_stream(spark: SparkSession, drop: str, max_files: int | None = None) -> DataFrame:
     """The unit-sales drop folder as a stream of the four declared columns."""
@@ -205,9 +209,14 @@ def country_count_changelog(
 
 
 def country_routed_export(
-    spark: SparkSession, drop: str, folder: str | None = None, *, codes=ROUTED_CODES, max_files: int | None = None,
+    spark: SparkSession, drop: str, folder: str | None = None, *, codes=ROUTED_CODES,
+    max_files: int | None = WRITER_BATCH_FILES,
 ) -> DataFrame:
-    """Append rows of the listed codes, as headerless CSV, to one folder per code."""
+    """Append rows of the listed codes, as headerless CSV, to one folder per code.
+
+    Each code's rows of a batch are one file, written by one task, so batches are
+    bounded to ``max_files`` files.
+    """
     folder = prepare(spark, "country_routed_export", folder)
     rows = project(sales_stream(spark, drop, max_files), ["Date", "Country_Code", "Sold_Units"])
     sink = RoutedCsvSink("Country_Code", ["Date", "Sold_Units"], f"{folder}/routed", values=list(codes))
@@ -215,9 +224,14 @@ def country_routed_export(
 
 
 def compact_output(
-    spark: SparkSession, drop: str, folder: str | None = None, *, num_files: int = 1, max_files: int | None = None,
+    spark: SparkSession, drop: str, folder: str | None = None, *, num_files: int = 1,
+    max_files: int | None = WRITER_BATCH_FILES,
 ) -> DataFrame:
-    """Write each batch as exactly ``num_files`` CSV files under its batch id."""
+    """Write each batch as exactly ``num_files`` CSV files under its batch id.
+
+    ``num_files`` tasks write a whole batch, so batches are bounded to
+    ``max_files`` files.
+    """
     folder = prepare(spark, "compact_output", folder)
     sink = EpochCsvSink(f"{folder}/batches", num_files=num_files)
     return run_into(sales_stream(spark, drop, max_files), sink, folder, "append")
