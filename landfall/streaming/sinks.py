@@ -278,7 +278,9 @@ class RoutedCsvSink(Sink):
              .option("timestampFormat", MICROS_FORMAT)
              .partitionBy(self.key, "batch_id").csv(self.path))
 
-        _write_once(rows, write)
+        # A partitioned write of no rows writes no files, so no emptiness check
+        # (and no second pass over the batch) is needed.
+        write(rows)
 
     def attach(self, writer, df):
         self.schema = df.select(*self.cols, self.key).schema
