@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,21 @@ from landfall.streaming.runner import run_once
 from landfall.streaming.sinks import EpochFolderSink, FileSink, Sink
 
 
+@contextmanager
+def held(table: DataFrame):
+    """Keep a table in executor storage while a streaming query joins it.
+
+    Without this every micro-batch reads the table's files again. The blocks
+    spill to disk when memory is short and are rebuilt from the files if an
+    executor is lost; they are released when the block ends.
+    """
+    kept = table.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def prepare(spark: SparkSession, name: str, folder: str | None = None) -> str:
     """Pin UTC and return the job's run folder (a new one unless given)."""
     use_utc(spark)

@@ -20,7 +20,7 @@ from landfall.operators.joins import (
     join_stream_stream,
     join_three_way,
 )
-from landfall.plans.common import append_to_files, complete_result, emitted_rows, prepare
+from landfall.plans.common import append_to_files, complete_result, emitted_rows, held, prepare
 from landfall.schemas import GDP_POPULATION, LIFE_EXPECTANCY
 from landfall.session import use_rocksdb_state
 from landfall.sources.files import csv_static_scan, csv_stream_scan, header_checked_scan
@@ -56,8 +56,9 @@ def status_year_life(life: DataFrame) -> DataFrame:
 def gdp_life_country_join(spark: SparkSession, gdp_glob: str, life_drop: str, folder: str | None = None) -> DataFrame:
     """Static GDP joined to the life stream on Country alone, keeping both years."""
     folder = prepare(spark, "gdp_life_country_join", folder)
-    joined = join_static_single_key(gdp_table(spark, gdp_glob), life_stream(spark, life_drop), "Country", "gdp_", "life_")
-    return append_to_files(joined, folder)
+    with held(gdp_table(spark, gdp_glob)) as gdp:
+        joined = join_static_single_key(gdp, life_stream(spark, life_drop), "Country", "gdp_", "life_")
+        return append_to_files(joined, folder)
 
 
 def gdp_life_country_year_join(
@@ -65,26 +66,27 @@ def gdp_life_country_year_join(
 ) -> DataFrame:
     """Life stream enriched with static GDP on (Country, Year); append or update mode."""
     folder = prepare(spark, "gdp_life_country_year_join", folder)
-    joined = join_static_composite(
-        gdp_table(spark, gdp_glob).select(*KEYS, "GDP"),
-        life_stream(spark, life_drop).select(*KEYS, "LifeExpectancy"), KEYS,
-    ).select(*KEYS, "GDP", "LifeExpectancy")
-    if mode == "append":
-        return append_to_files(joined, folder)
-    return emitted_rows(joined, folder, mode).drop("batch_id")
+    with held(gdp_table(spark, gdp_glob).select(*KEYS, "GDP")) as gdp:
+        joined = join_static_composite(
+            gdp, life_stream(spark, life_drop).select(*KEYS, "LifeExpectancy"), KEYS,
+        ).select(*KEYS, "GDP", "LifeExpectancy")
+        if mode == "append":
+            return append_to_files(joined, folder)
+        return emitted_rows(joined, folder, mode).drop("batch_id")
 
 
 def gdp_life_condition_join(spark: SparkSession, gdp_glob: str, life_drop: str, folder: str | None = None) -> DataFrame:
     """Static GDP joined to the life stream by explicit equalities; each column
     taken from a chosen side."""
     folder = prepare(spark, "gdp_life_condition_join", folder)
-    joined = join_static_condition(
-        gdp_table(spark, gdp_glob).select(*KEYS, "GDP"),
-        life_stream(spark, life_drop).select(*KEYS, "LifeExpectancy"),
-        pairs=[("Country", "Country"), ("Year", "Year")],
-        cols=[("static", "Country", None), ("stream", "Year", None), ("static", "GDP", None), ("stream", "LifeExpectancy", None)],
-    )
-    return append_to_files(joined, folder)
+    with held(gdp_table(spark, gdp_glob).select(*KEYS, "GDP")) as gdp:
+        joined = join_static_condition(
+            gdp, life_stream(spark, life_drop).select(*KEYS, "LifeExpectancy"),
+            pairs=[("Country", "Country"), ("Year", "Year")],
+            cols=[("static", "Country", None), ("stream", "Year", None), ("static", "GDP", None),
+                  ("stream", "LifeExpectancy", None)],
+        )
+        return append_to_files(joined, folder)
 
 
 def gdp_life_status_three_way_join(spark: SparkSession, gdp_glob: str, life_drop: str, folder: str | None = None) -> DataFrame:
@@ -96,34 +98,33 @@ def gdp_life_status_three_way_join(spark: SparkSession, gdp_glob: str, life_drop
     folder = prepare(spark, "gdp_life_status_three_way_join", folder)
     use_rocksdb_state(spark)
     life = life_stream(spark, life_drop)
-    joined = join_three_way(
-        gdp_table(spark, gdp_glob).select(*KEYS, "GDP"),
-        life.select(*KEYS, "LifeExpectancy"),
-        life.select(*KEYS, "Status"), KEYS,
-    ).select(*KEYS, "GDP", "LifeExpectancy", "Status")
-    return append_to_files(joined, folder)
+    with held(gdp_table(spark, gdp_glob).select(*KEYS, "GDP")) as gdp:
+        joined = join_three_way(
+            gdp, life.select(*KEYS, "LifeExpectancy"), life.select(*KEYS, "Status"), KEYS,
+        ).select(*KEYS, "GDP", "LifeExpectancy", "Status")
+        return append_to_files(joined, folder)
 
 
 def life_gdp_left_join(spark: SparkSession, gdp_glob: str, life_drop: str, folder: str | None = None) -> DataFrame:
     """Every life row, with GDP where the static table has its (Country, Year)."""
     folder = prepare(spark, "life_gdp_left_join", folder)
-    joined = join_static_left_outer(
-        life_stream(spark, life_drop).select(*KEYS, "LifeExpectancy"),
-        gdp_table(spark, gdp_glob).select(*KEYS, "GDP"), KEYS,
-    ).select(*KEYS, "GDP", "LifeExpectancy")
-    return append_to_files(joined, folder)
+    with held(gdp_table(spark, gdp_glob).select(*KEYS, "GDP")) as gdp:
+        joined = join_static_left_outer(
+            life_stream(spark, life_drop).select(*KEYS, "LifeExpectancy"), gdp, KEYS,
+        ).select(*KEYS, "GDP", "LifeExpectancy")
+        return append_to_files(joined, folder)
 
 
 def life_gdp_coverage_by_year(spark: SparkSession, gdp_glob: str, life_drop: str, folder: str | None = None) -> DataFrame:
     """Per life Year: join rows that found a GDP partner, and life rows that found none."""
     folder = prepare(spark, "life_gdp_coverage_by_year", folder)
-    hits = gdp_table(spark, gdp_glob).select(*KEYS, F.lit(True).alias("_hit"))
-    joined = join_static_left_outer(life_stream(spark, life_drop).select(*KEYS), hits, KEYS)
-    coverage = joined.groupBy("Year").agg(
-        F.count("_hit").alias("matched"),
-        F.count(F.when(F.col("_hit").isNull(), F.lit(1))).alias("unmatched"),
-    )
-    return complete_result(coverage, folder)
+    with held(gdp_table(spark, gdp_glob).select(*KEYS, F.lit(True).alias("_hit"))) as hits:
+        joined = join_static_left_outer(life_stream(spark, life_drop).select(*KEYS), hits, KEYS)
+        coverage = joined.groupBy("Year").agg(
+            F.count("_hit").alias("matched"),
+            F.count(F.when(F.col("_hit").isNull(), F.lit(1))).alias("unmatched"),
+        )
+        return complete_result(coverage, folder)
 
 
 def gdp_life_stream_join(

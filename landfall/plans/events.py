@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import TimeBound, join_checked, join_stream_stream
 from landfall.operators.windows import window_agg
-from landfall.plans.common import append_to_files, complete_result, prepare
+from landfall.plans.common import append_to_files, complete_result, held, prepare
 from landfall.session import use_rocksdb_state
 from landfall.sources.files import table_scan, table_stream_scan
 
@@ -99,8 +99,9 @@ def orders_customer_enrich(spark: SparkSession, tables_dir: str, folder: str | N
     customers = table_scan(spark, tables_dir, "customer").select(
         F.col("c_custkey").alias("o_custkey"), "c_name", "c_mktsegment"
     )
-    joined = join_checked(orders, customers, "o_custkey", "inner")
-    return append_to_files(joined.select("o_orderkey", "o_custkey", "o_totalprice", "c_name", "c_mktsegment"), folder)
+    with held(customers) as kept:
+        joined = join_checked(orders, kept, "o_custkey", "inner")
+        return append_to_files(joined.select("o_orderkey", "o_custkey", "o_totalprice", "c_name", "c_mktsegment"), folder)
 
 
 # DuckDB statements of the same results over the Parquet tables, used to test
