@@ -63,7 +63,7 @@ def price_category_counts(ads: DataFrame) -> DataFrame:
 
 
 FULL_DRIVE_SQL = (
-    "SELECT car AS make, model, price, year, drive FROM car_ads "
+    "SELECT car AS make, model, price, year, drive FROM car_ads_stream "
     "WHERE year > 2013 AND price > 0 AND drive = 'full'"
 )
 
@@ -105,7 +105,7 @@ def car_price_category(spark: SparkSession, drop: str, folder: str | None = None
 def full_drive_car_ads_sql(spark: SparkSession, drop: str, folder: str | None = None) -> DataFrame:
     """Recent, priced, full-drive ads selected by SQL over the ``car_ads`` view."""
     folder = prepare(spark, "full_drive_car_ads_sql", folder)
-    return append_to_files(sql_select(spark, FULL_DRIVE_SQL, car_ads=ads_stream(spark, drop)), folder)
+    return append_to_files(sql_select(spark, FULL_DRIVE_SQL, car_ads_stream=ads_stream(spark, drop)), folder)
 
 
 def car_ads_2010(spark: SparkSession, drop: str, folder: str | None = None) -> DataFrame:
@@ -184,7 +184,7 @@ def car_price_stats_sql(spark: SparkSession, drop: str, folder: str | None = Non
     folder = prepare(spark, "car_price_stats_sql", folder)
     stats = sql_summary_stats(
         spark, priced(ads_stream(spark, drop, None)), "car", "price", where="year > 2013",
-        view="priced_car_ads", key_alias="make",
+        view="priced_car_ads_stream", key_alias="make",
     )
     named = rename(stats, {"avg(price)": "avg_price", "min(price)": "min_price", "max(price)": "max_price"})
     return complete_result(named, folder)

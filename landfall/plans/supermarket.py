@@ -31,7 +31,7 @@ from landfall.sources.files import csv_stream_scan
 from landfall.streaming.sinks import KeyedSnapshotSink, RoutedCsvSink
 
 RATING_BAND_SQL = (
-    "SELECT `Invoice_ID`, Rating, {fn}(Rating) AS Comments FROM supermarket_sales"
+    "SELECT `Invoice_ID`, Rating, {fn}(Rating) AS Comments FROM supermarket_sales_stream"
 )
 
 
@@ -102,7 +102,7 @@ def rating_band_sql(spark: SparkSession, drop: str, folder: str | None = None, *
     """Rating band per invoice line, through a function registered for SQL."""
     folder = prepare(spark, "rating_band_sql", folder)
     register_rating_band(spark, fn)
-    rows = sql_select(spark, RATING_BAND_SQL.format(fn=fn), supermarket_sales=sales_stream(spark, drop))
+    rows = sql_select(spark, RATING_BAND_SQL.format(fn=fn), supermarket_sales_stream=sales_stream(spark, drop))
     return append_to_files(rows, folder)
 
 
