@@ -23,7 +23,7 @@ from landfall.operators.joins import (
 from landfall.plans.common import append_to_files, complete_result, emitted_rows, held, prepare
 from landfall.schemas import GDP_POPULATION, LIFE_EXPECTANCY
 from landfall.session import use_rocksdb_state
-from landfall.sources.files import csv_static_scan, csv_stream_scan, header_checked_scan
+from landfall.sources.files import csv_static_scan, csv_stream_scan, header_checked_scan, raw_stream_scan, split_by_header
 from landfall.streaming.runner import run_once
 from landfall.streaming.sinks import BatchSink, EpochFolderSink
 
@@ -213,3 +213,31 @@ def checked_ingest_outputs(spark: SparkSession, folder: str) -> dict[str, DataFr
 def header_checked_life(spark: SparkSession, folder_of_files: str, *, check: bool = True) -> tuple[DataFrame, DataFrame]:
     """Life files read by the declared schema, refusing files whose header differs."""
     return header_checked_scan(spark, folder_of_files, LIFE_EXPECTANCY, check=check)
+
+
+def header_checked_stream(
+    spark: SparkSession, life_drop: str, folder: str | None = None, *, max_files: int | None = None,
+) -> DataFrame:
+    """Stream life files, refusing each file whose header is not the declared one.
+
+    Each batch writes the typed rows of its accepted files and the names of its
+    refused files under the batch id. Returns the accepted rows.
+    """
+    folder = prepare(spark, "header_checked_stream", folder)
+    raw = raw_stream_scan(spark, life_drop, len(LIFE_EXPECTANCY.fields), max_files=max_files)
+    accepted_sink = EpochFolderSink(f"{folder}/accepted")
+    refused_sink = EpochFolderSink(f"{folder}/refused_files")
+    accepted_sink.schema = LIFE_EXPECTANCY
+    refused_sink.schema = raw.select(F.col("_file").alias("file_name")).schema
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            typed, refused = split_by_header(batch, LIFE_EXPECTANCY)
+            accepted_sink._write(typed.drop("_file"), batch_id)
+            refused_sink._write(refused, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_once(raw, BatchSink(check), mode="append", checkpoint=f"{folder}/checkpoint")
+    return accepted_sink.read_all(spark).drop("batch_id")

@@ -6,6 +6,8 @@ from landfall.sources.files import (
     file_headers,
     header_checked_scan,
     rate_limited_scan,
+    raw_stream_scan,
+    split_by_header,
     table_scan,
     table_stream_scan,
 )
@@ -16,6 +18,8 @@ __all__ = [
     "file_headers",
     "header_checked_scan",
     "rate_limited_scan",
+    "raw_stream_scan",
+    "split_by_header",
     "table_scan",
     "table_stream_scan",
 ]

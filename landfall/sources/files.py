@@ -200,3 +200,37 @@ def header_checked_scan(
         rows, refused.select(F.col("file_name").alias("_file")), on="_file", how="left_anti"
     )
     return accepted.drop("_file"), refused
+
+
+def raw_stream_scan(
+    spark: SparkSession, path: str, width: int, *, max_files: int | None = None, file_column: str = "_file",
+) -> DataFrame:
+    """Stream a drop folder as ``width`` text cells per line, header lines included.
+
+    Columns are ``_c0`` .. ``_c{width-1}``; ``file_column`` names each line's file.
+    """
+    schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
+    return csv_stream_scan(spark, path, schema, max_files=max_files, file_column=file_column,
+                           options={"header": "false"})
+
+
+def split_by_header(batch: DataFrame, schema: StructType, file_column: str = "_file") -> tuple[DataFrame, DataFrame]:
+    """Split a batch of raw lines into typed rows of accepted files and refused files.
+
+    A file is accepted when one of its lines equals the declared column names;
+    its other lines are cast by position to the declared types (a cell that does
+    not parse becomes NULL). Refused files are returned with their names.
+    """
+    names = schema.fieldNames()
+    cells = [f"_c{i}" for i in range(len(names))]
+    is_header = F.lit(True)
+    for cell, name in zip(cells, names):
+        is_header = is_header & F.col(cell).eqNullSafe(F.lit(name))
+    marked = batch.withColumn("_is_header", is_header)
+    files = marked.groupBy(file_column).agg(F.max(F.col("_is_header").cast("int")).alias("_ok"))
+    accepted_files = files.where("_ok = 1").select(file_column)
+    refused = files.where("_ok = 0").select(F.col(file_column).alias("file_name"))
+    lines = join_checked(marked.where(~F.col("_is_header")), accepted_files, file_column, "left_semi")
+    typed = lines.select(*[F.col(c).try_cast(f.dataType).alias(f.name) for c, f in zip(cells, schema.fields)],
+                         F.col(file_column))
+    return typed, refused

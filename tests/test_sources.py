@@ -78,3 +78,18 @@ def test_file_headers_reads_only_heads(spark, tmp_path):
     write_drop(drop, "a.csv", ["x", "y"], [(1, 2)] * 1000, 1000)
     heads = file_headers(spark, drop).collect()
     assert [(h.file_name, h.header) for h in heads] == [("a.csv", "x,y")]
+
+
+def test_stream_header_check_refuses_files(spark, tmp_path):
+    from landfall.plans.development import header_checked_stream
+
+    drop = str(tmp_path / "life")
+    write_drop(drop, "a.csv", LIFE_EXPECTANCY.fieldNames(), [("A", "2000", "Developed", "80.5"), ("B", "2001", None, "x")], 1000)
+    write_drop(drop, "b.csv", ["Country", "Year", "GDP", "Population"], [("C", "2000", "1234.5", "99")], 1001)
+    write_drop(drop, "c.csv", LIFE_EXPECTANCY.fieldNames(), [("D", " 2005", " developing", "NaN")], 1002)
+    run = str(tmp_path / "run")
+    rows = sorted((tuple(r) for r in header_checked_stream(spark, drop, run, max_files=2).collect()), key=str)
+    assert rows[0] == ("A", "2000", "Developed", 80.5)
+    assert rows[1] == ("B", "2001", None, None)
+    assert rows[2][:3] == ("D", " 2005", " developing") and rows[2][3] != rows[2][3]
+    assert [r.file_name for r in spark.read.parquet(f"{run}/refused_files").collect()] == ["b.csv"]
