@@ -22,7 +22,7 @@ from landfall.operators.joins import (
 )
 from landfall.plans.common import append_to_files, complete_result, emitted_rows, held, prepare
 from landfall.schemas import GDP_POPULATION, LIFE_EXPECTANCY
-from landfall.session import use_rocksdb_state
+from landfall.session import rocksdb_state
 from landfall.sources.files import csv_static_scan, csv_stream_scan, header_checked_scan, raw_stream_scan, split_by_header
 from landfall.streaming.runner import run_once
 from landfall.streaming.sinks import BatchSink, EpochFolderSink
@@ -96,9 +96,8 @@ def gdp_life_status_three_way_join(spark: SparkSession, gdp_glob: str, life_drop
     partners from later batches still match; each pair is emitted once.
     """
     folder = prepare(spark, "gdp_life_status_three_way_join", folder)
-    use_rocksdb_state(spark)
     life = life_stream(spark, life_drop)
-    with held(gdp_table(spark, gdp_glob).select(*KEYS, "GDP")) as gdp:
+    with held(gdp_table(spark, gdp_glob).select(*KEYS, "GDP")) as gdp, rocksdb_state(spark):
         joined = join_three_way(
             gdp, life.select(*KEYS, "LifeExpectancy"), life.select(*KEYS, "Status"), KEYS,
         ).select(*KEYS, "GDP", "LifeExpectancy", "Status")
@@ -133,12 +132,12 @@ def gdp_life_stream_join(
     """GDP stream joined to life stream on (Country, Year); each pair emitted once
     both rows have arrived, whichever batch brought them."""
     folder = prepare(spark, "gdp_life_stream_join", folder)
-    use_rocksdb_state(spark)
     joined = join_stream_stream(
         gdp_stream(spark, gdp_drop, max_files).select(*KEYS, "GDP"),
         life_stream(spark, life_drop, max_files).select(*KEYS, "LifeExpectancy"), KEYS,
     ).select(*KEYS, "GDP", "LifeExpectancy")
-    return append_to_files(joined, folder)
+    with rocksdb_state(spark):
+        return append_to_files(joined, folder)
 
 
 def life_stream_static_feed(spark: SparkSession, gdp_glob: str, life_drop: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from landfall.operators.joins import TimeBound, join_checked, join_stream_stream
 from landfall.operators.windows import window_agg
 from landfall.plans.common import append_to_files, complete_result, held, prepare
-from landfall.session import use_rocksdb_state
+from landfall.session import rocksdb_state
 from landfall.sources.files import table_scan, table_stream_scan
 
 # Upper bound, in days, between an order and the shipping of its lines.
@@ -61,13 +61,13 @@ def orders_lineitem_stream_join(spark: SparkSession, tables_dir: str, folder: st
     in whichever batches.
     """
     folder = prepare(spark, "orders_lineitem_stream_join", folder)
-    use_rocksdb_state(spark)
     orders = table_stream_scan(spark, tables_dir, "orders").select(*ORDER_COLUMNS)
     lines = table_stream_scan(spark, tables_dir, "lineitem").select(*LINE_COLUMNS)
     joined = join_stream_stream(orders, lines, [("o_orderkey", "l_orderkey")]).select(
         *ORDER_COLUMNS, "l_linenumber", "l_quantity", "l_extendedprice"
     )
-    return append_to_files(joined, folder)
+    with rocksdb_state(spark):
+        return append_to_files(joined, folder)
 
 
 def orders_lineitem_bounded_join(
@@ -80,7 +80,6 @@ def orders_lineitem_bounded_join(
     find a partner, so the state stays bounded.
     """
     folder = prepare(spark, "orders_lineitem_bounded_join", folder)
-    use_rocksdb_state(spark)
     orders = (table_stream_scan(spark, tables_dir, "orders").select(*ORDER_COLUMNS)
               .withColumn("order_time", F.col("o_orderdate").cast("timestamp")))
     lines = (table_stream_scan(spark, tables_dir, "lineitem").select(*LINE_COLUMNS, "l_shipdate")
@@ -89,7 +88,8 @@ def orders_lineitem_bounded_join(
     joined = join_stream_stream(orders, lines, [("o_orderkey", "l_orderkey")], within=bound).select(
         *ORDER_COLUMNS, "l_linenumber", "l_quantity", "l_extendedprice", "l_shipdate"
     )
-    return append_to_files(joined, folder)
+    with rocksdb_state(spark):
+        return append_to_files(joined, folder)
 
 
 def orders_customer_enrich(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

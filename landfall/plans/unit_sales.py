@@ -19,7 +19,7 @@ from landfall.operators.transforms import project, rename
 from landfall.operators.windows import window_agg
 from landfall.plans.common import complete_result, emitted_rows, prepare, run_into, running_result
 from landfall.schemas import UNIT_SALES
-from landfall.session import local_path
+from landfall.session import local_path, rocksdb_state
 from landfall.sources.files import csv_stream_scan
 from landfall.streaming.runner import run_once
 from landfall.streaming.sinks import (
@@ -94,7 +94,8 @@ def article_weekly_units(spark: SparkSession, drop: str, folder: str | None = No
     """
     folder = prepare(spark, "article_weekly_units", folder)
     weekly = weekly_units_by_article(sales_stream(spark, drop, max_files))
-    return running_result(weekly, folder, ["window_start", "window_end", "Article_ID"])
+    with rocksdb_state(spark):
+        return running_result(weekly, folder, ["window_start", "window_end", "Article_ID"])
 
 
 def country_weekly_units(spark: SparkSession, drop: str, folder: str | None = None) -> DataFrame:

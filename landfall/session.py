@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,13 +49,20 @@ def local_path(path: str) -> str:
     return path
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB off the JVM heap, unless a provider is chosen.
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Keep the state of queries started inside the block in RocksDB, off the JVM heap.
 
-    Must run before a query first starts; the choice is then pinned in its
-    checkpoint.
+    The provider is pinned in each query's checkpoint when it first runs, so the
+    session's own setting is restored when the block ends.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
