@@ -198,3 +198,11 @@ def make_avg_mileage(
     folder = prepare(spark, "make_avg_mileage", folder)
     means = avg_by(ads_stream(spark, drop, max_files), "car", "mileage", "avg_mileage")
     return complete_result(means, folder, trigger=trigger)
+
+
+def make_ad_counts(spark: SparkSession, drop: str, folder: str | None = None, *, max_files: int | None = 10) -> DataFrame:
+    """Ads per make, ordered by make descending (NULL last)."""
+    folder = prepare(spark, "make_ad_counts", folder)
+    counts = count_by(ads_stream(spark, drop, max_files), ["car"], "ads")
+    result = complete_result(sort_by_keys(counts, ["car"], ascending=False), folder)
+    return numbered(result, desc_nulls_last("car"))
