@@ -40,6 +40,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Shuffle (and state) partitions for queries that start inside the block.
+
+    A stateful query pins this number in its checkpoint when it first runs. By
+    default the session's value is kept but capped at twice the cluster's cores:
+    more state partitions than that only add per-batch overhead, since every
+    partition's state is loaded and committed each batch. The session's value is
+    restored when the block ends.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    wanted = partitions or min(int(before), 2 * max(1, spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(wanted))
+    try:
+        yield wanted
+    finally:
+        spark.conf.set(key, before)
+
+
 def local_path(path: str) -> str:
     """The local form of a ``file:`` URI, for code that opens files directly."""
     if path.startswith("file://"):

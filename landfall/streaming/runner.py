@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from landfall.session import state_partitions
 from landfall.streaming.sinks import Sink
 
 OUTPUT_MODES = ("append", "update", "complete")
@@ -55,21 +56,25 @@ def run_once(
     checkpoint: str,
     name: str | None = None,
     trigger: str | None = "available_now",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Process what is present, then stop; raise if the query failed.
 
     With a default or interval trigger the query runs until all present data is
-    processed and is then stopped.
+    processed and is then stopped. ``partitions`` sets the shuffle and state
+    partitions of a query's first run (see ``state_partitions``); a restarted
+    query keeps the number in its checkpoint.
     """
-    query = start_stream(df, sink, mode=mode, trigger=trigger, checkpoint=checkpoint, name=name)
-    try:
-        if trigger in ("available_now", "once"):
-            query.awaitTermination()
-        else:
-            query.processAllAvailable()
-    finally:
-        if query.isActive:
-            query.stop()
+    with state_partitions(df.sparkSession, partitions):
+        query = start_stream(df, sink, mode=mode, trigger=trigger, checkpoint=checkpoint, name=name)
+        try:
+            if trigger in ("available_now", "once"):
+                query.awaitTermination()
+            else:
+                query.processAllAvailable()
+        finally:
+            if query.isActive:
+                query.stop()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed") from error

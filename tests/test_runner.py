@@ -72,3 +72,20 @@ def test_start_stream_rejects_unknown_mode(spark, tmp_path):
     stream = csv_stream_scan(spark, _ads_drop(tmp_path), CAR_ADS)
     with pytest.raises(ValueError):
         start_stream(stream, EpochFolderSink(str(tmp_path / "o")), mode="upsert")
+
+
+def test_state_partitions_capped_and_restored(spark):
+    from landfall.session import state_partitions
+
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        with state_partitions(spark) as n:
+            assert n == 2 * spark.sparkContext.defaultParallelism
+            assert spark.conf.get(key) == str(n)
+        assert spark.conf.get(key) == "200"
+        with state_partitions(spark, 3) as n:
+            assert n == 3
+    finally:
+        spark.conf.set(key, before)
