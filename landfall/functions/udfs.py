@@ -67,10 +67,13 @@ def event_time_value(date: str | None, time: str | None) -> datetime | None:
         return None
 
 
-RATING_BAND_SQL_BODY = (
-    "CASE WHEN r IS NULL THEN NULL WHEN isnan(r) THEN 'Bad' "
-    "WHEN r >= 9 THEN 'Amazing' WHEN r >= 8 THEN 'Good' WHEN r >= 5 THEN 'Average' ELSE 'Bad' END"
-)
+def band_sql(arg: str, cutoffs=RATING_BANDS, default: str = RATING_DEFAULT) -> str:
+    """SQL ``CASE`` text of a band over ``arg``: NULL stays NULL, NaN gets ``default``."""
+    steps = " ".join(f"WHEN {arg} >= {bound!r} THEN '{label}'" for bound, label in cutoffs)
+    return f"CASE WHEN {arg} IS NULL THEN NULL WHEN isnan({arg}) THEN '{default}' {steps} ELSE '{default}' END"
+
+
+RATING_BAND_SQL_BODY = band_sql("r")
 
 
 def register_rating_band(spark: SparkSession, name: str = "rating_band") -> str:
