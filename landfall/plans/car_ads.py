@@ -162,14 +162,13 @@ def files_per_batch(spark: SparkSession, drop: str, folder: str | None = None, *
     number of files and rows it read."""
     folder = prepare(spark, "rate_limited_scan", folder)
     stream = rate_limited_scan(spark, drop, CAR_ADS, max_files, file_column="_file")
-    sizes = EpochFolderSink(f"{folder}/batches")
-    sizes.schema = _BATCH_SCHEMA
+    sizes = EpochFolderSink(f"{folder}/batches", schema=_BATCH_SCHEMA)
 
     def measure(batch: DataFrame, batch_id: int) -> None:
         summary = batch.agg(
             F.count_distinct("_file").cast(LongType()).alias("files"), F.count(F.lit(1)).alias("rows")
         )
-        sizes._write(summary, batch_id)
+        sizes.write_batch(summary, batch_id)
 
     run_once(stream, BatchSink(measure), mode="append", checkpoint=f"{folder}/checkpoint")
     return sizes.read_all(spark).select("batch_id", "files", "rows")

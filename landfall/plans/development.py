@@ -179,19 +179,17 @@ def life_expectancy_checked_ingest(
     """
     folder = prepare(spark, "life_expectancy_checked_ingest", folder)
     stream = life_stream(spark, life_drop, max_files, file_column="source_file")
-    accepted_sink = EpochFolderSink(f"{folder}/accepted")
-    quarantine_sink = EpochFolderSink(f"{folder}/quarantine")
-    rejected_sink = EpochFolderSink(f"{folder}/rejected_files")
-    accepted_sink.schema = quarantine_sink.schema = stream.schema
-    rejected_sink.schema = stream.select("source_file").schema
+    accepted_sink = EpochFolderSink(f"{folder}/accepted", schema=stream.schema)
+    quarantine_sink = EpochFolderSink(f"{folder}/quarantine", schema=stream.schema)
+    rejected_sink = EpochFolderSink(f"{folder}/rejected_files", schema=stream.select("source_file").schema)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             accepted, quarantined, rejected = split_checked_files(batch)
-            accepted_sink._write(accepted, batch_id)
-            quarantine_sink._write(quarantined, batch_id)
-            rejected_sink._write(rejected, batch_id)
+            accepted_sink.write_batch(accepted, batch_id)
+            quarantine_sink.write_batch(quarantined, batch_id)
+            rejected_sink.write_batch(rejected, batch_id)
         finally:
             batch.unpersist()
 
@@ -224,17 +222,15 @@ def header_checked_stream(
     """
     folder = prepare(spark, "header_checked_stream", folder)
     raw = raw_stream_scan(spark, life_drop, len(LIFE_EXPECTANCY.fields), max_files=max_files)
-    accepted_sink = EpochFolderSink(f"{folder}/accepted")
-    refused_sink = EpochFolderSink(f"{folder}/refused_files")
-    accepted_sink.schema = LIFE_EXPECTANCY
-    refused_sink.schema = raw.select(F.col("_file").alias("file_name")).schema
+    accepted_sink = EpochFolderSink(f"{folder}/accepted", schema=LIFE_EXPECTANCY)
+    refused_sink = EpochFolderSink(f"{folder}/refused_files", schema=raw.select(F.col("_file").alias("file_name")).schema)
 
     def check(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             typed, refused = split_by_header(batch, LIFE_EXPECTANCY)
-            accepted_sink._write(typed.drop("_file"), batch_id)
-            refused_sink._write(refused, batch_id)
+            accepted_sink.write_batch(typed.drop("_file"), batch_id)
+            refused_sink.write_batch(refused, batch_id)
         finally:
             batch.unpersist()
 

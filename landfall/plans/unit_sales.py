@@ -127,18 +127,17 @@ def unit_sales_console_feed(
     are exactly the rows that streamed past.
     """
     folder = prepare(spark, "unit_sales_console_feed", folder)
-    store = EpochFolderSink(f"{folder}/rows")
+    stream = sales_stream(spark, drop)
+    store = EpochFolderSink(f"{folder}/rows", schema=stream.schema)
 
     def show_and_store(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             batch.show(num_rows, truncate)
-            store._write(batch, batch_id)
+            store.write_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
-    stream = sales_stream(spark, drop)
-    store.schema = stream.schema
     run_once(stream, BatchSink(show_and_store), mode="append", checkpoint=f"{folder}/checkpoint")
     return store.read_all(spark).select(*COLUMNS)
 
@@ -153,18 +152,17 @@ def console_preview(
     with their batch id.
     """
     folder = prepare(spark, "console_preview", folder)
-    shown = EpochFolderSink(f"{folder}/shown")
+    stream = sales_stream(spark, drop, max_files)
+    shown = EpochFolderSink(f"{folder}/shown", schema=stream.schema)
 
     def preview(batch: DataFrame, batch_id: int) -> None:
         head = batch.limit(num_rows).persist()
         try:
             head.show(num_rows, truncate)
-            shown._write(head, batch_id)
+            shown.write_batch(head, batch_id)
         finally:
             head.unpersist()
 
-    stream = sales_stream(spark, drop, max_files)
-    shown.schema = stream.schema
     run_once(stream, BatchSink(preview), mode="append", checkpoint=f"{folder}/checkpoint")
     return shown.read_all(spark)
 

@@ -141,16 +141,17 @@ class EpochFolderSink(Sink):
     (``read_all``).
     """
 
-    def __init__(self, path: str, fmt: str = "parquet"):
+    def __init__(self, path: str, fmt: str = "parquet", schema: StructType | None = None):
         self.path, self.fmt = path, fmt
-        self.schema: StructType | None = None
+        self.schema: StructType | None = schema
 
-    def _write(self, batch: DataFrame, epoch_id: int) -> None:
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Write one batch's rows to its folder, replacing an earlier attempt."""
         batch.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={epoch_id}")
 
     def attach(self, writer, df):
         self.schema = df.schema
-        return writer.foreachBatch(self._write)
+        return writer.foreachBatch(self.write_batch)
 
     def finished_batches(self, spark: SparkSession) -> list[int]:
         """Batches whose write finished (their folder holds ``_SUCCESS``)."""
@@ -178,8 +179,6 @@ class EpochFolderSink(Sink):
         return spark.read.schema(schema).option("basePath", self.path).format(self.fmt).load(paths)
 
 
-CompleteSnapshotSink = EpochFolderSink
-
 
 class KeyedSnapshotSink(Sink):
     """Keeps the latest row per key, one folder per key value.
@@ -192,7 +191,7 @@ class KeyedSnapshotSink(Sink):
         self.key, self.path, self.fmt = key, path, fmt
         self.schema: StructType | None = None
 
-    def _write(self, batch: DataFrame, epoch_id: int) -> None:
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         def write(b: DataFrame) -> None:
             (b.repartition(F.col(self.key)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
@@ -202,7 +201,7 @@ class KeyedSnapshotSink(Sink):
 
     def attach(self, writer, df):
         self.schema = df.schema
-        return writer.foreachBatch(self._write)
+        return writer.foreachBatch(self.write_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.path):
@@ -224,7 +223,7 @@ class EpochCsvSink(Sink):
         self.path, self.num_files, self.header = path, num_files, header
         self.schema: StructType | None = None
 
-    def _write(self, batch: DataFrame, epoch_id: int) -> None:
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         def write(b: DataFrame) -> None:
             (compact_output(b, self.num_files).write.mode("overwrite").options(**KEEP_SPACES)
              .option("header", self.header).option("timestampFormat", MICROS_FORMAT)
@@ -234,7 +233,7 @@ class EpochCsvSink(Sink):
 
     def attach(self, writer, df):
         self.schema = df.schema
-        return writer.foreachBatch(self._write)
+        return writer.foreachBatch(self.write_batch)
 
     def read(self, spark: SparkSession, with_batch: str | None = None) -> DataFrame:
         if not list_subfolders(spark, self.path):
@@ -266,7 +265,7 @@ class RoutedCsvSink(Sink):
         self.split_hot_values = split_hot_values
         self.schema: StructType | None = None
 
-    def _write(self, batch: DataFrame, epoch_id: int) -> None:
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         if self.values is not None:
             batch = batch.where(F.col(self.key).isin(self.values))
         rows = batch.select(*self.cols, self.key).withColumn("batch_id", F.lit(epoch_id).cast(LongType()))
@@ -284,7 +283,7 @@ class RoutedCsvSink(Sink):
 
     def attach(self, writer, df):
         self.schema = df.select(*self.cols, self.key).schema
-        return writer.foreachBatch(self._write)
+        return writer.foreachBatch(self.write_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = with_field(self.schema, "batch_id", LongType())

@@ -51,8 +51,8 @@ def test_epoch_csv_replay_overwrites(spark, tmp_path):
     sink = EpochCsvSink(str(tmp_path / "log"), num_files=1)
     batch = spark.createDataFrame(SALES, UNIT_SALES).repartition(3)
     sink.schema = batch.schema
-    sink._write(batch, 0)
-    sink._write(batch, 0)
+    sink.write_batch(batch, 0)
+    sink.write_batch(batch, 0)
     files = [f for f in os.listdir(tmp_path / "log" / "0") if f.endswith(".csv")]
     assert len(files) == 1
     assert sink.read(spark).count() == len(SALES)
@@ -62,8 +62,8 @@ def test_routed_replay_adds_no_copy(spark, tmp_path):
     sink = RoutedCsvSink("Country_Code", ["Date", "Sold_Units"], str(tmp_path / "routed"))
     batch = spark.createDataFrame(SALES, UNIT_SALES)
     sink.schema = batch.select("Date", "Sold_Units", "Country_Code").schema
-    sink._write(batch, 3)
-    sink._write(batch, 3)
+    sink.write_batch(batch, 3)
+    sink.write_batch(batch, 3)
     got = sorted(((r.Date, r.Country_Code, r.Sold_Units) for r in sink.read(spark).collect()), key=str)
     assert got == sorted(((d, c, u) for d, _, c, u in SALES), key=str)
     folders = sorted(os.listdir(tmp_path / "routed"))
@@ -162,7 +162,7 @@ def test_routed_hot_value_spread_over_writers(spark, tmp_path):
     before = spark.conf.get(key)
     spark.conf.set(key, "2k")
     try:
-        sink._write(batch, 0)
+        sink.write_batch(batch, 0)
     finally:
         spark.conf.set(key, before)
     files = glob.glob(str(tmp_path / "routed" / "Country_Code=AT" / "batch_id=0" / "*.csv"))
@@ -177,7 +177,7 @@ def test_unfinished_batch_folder_is_not_read(spark, tmp_path):
     sink = EpochFolderSink(str(tmp_path / "result"))
     batch = spark.createDataFrame(SALES, UNIT_SALES)
     sink.schema = batch.schema
-    sink._write(batch, 0)
+    sink.write_batch(batch, 0)
     # A later batch folder without its success marker, as after a crash mid-write.
     os.makedirs(tmp_path / "result" / "batch_id=1")
     assert sink.latest_batch(spark) == 0
