@@ -1,9 +1,11 @@
 """Equi-joins of streams with tables and with other streams.
 
 NULL keys never match. A table side is broadcast only after its row count is
-checked against a bound; above it the join shuffles both sides on the keys.
-Stream-stream joins hold both sides in state; ``within`` adds watermarks and a
-time bound so that state can be dropped.
+counted against one bound and Spark's size estimate checked against another;
+above either, the join shuffles both sides on the keys, and a streamed side is
+salted so that a hot key is spread over several tasks. Stream-stream joins hold
+both sides in state; ``within`` adds watermarks and a time bound so that state
+can be dropped.
 """
 
 from __future__ import annotations
