@@ -236,11 +236,14 @@ class EpochCsvSink(Sink):
         return writer.foreachBatch(self.write_batch)
 
     def read(self, spark: SparkSession, with_batch: str | None = None) -> DataFrame:
-        if not list_subfolders(spark, self.path):
+        """Rows of every batch whose write finished; ``with_batch`` adds the batch id."""
+        done = [n for n in list_subfolders(spark, self.path)
+                if n.isdigit() and path_exists(spark, f"{self.path}/{n}/_SUCCESS")]
+        if not done:
             empty = self.schema if not with_batch else with_field(self.schema, with_batch, LongType())
             return _empty(spark, empty)
         df = (spark.read.schema(self.schema).options(**KEEP_SPACES).option("header", self.header)
-              .option("timestampFormat", MICROS_FORMAT).csv(f"{self.path}/*"))
+              .option("timestampFormat", MICROS_FORMAT).csv([f"{self.path}/{n}" for n in sorted(done, key=int)]))
         if with_batch:
             folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
             df = df.withColumn(with_batch, folder.cast(LongType()))
