@@ -89,3 +89,11 @@ def test_state_partitions_capped_and_restored(spark):
             assert n == 3
     finally:
         spark.conf.set(key, before)
+
+
+def test_command_line_runs_a_job(spark, data_dir, capsys):
+    from landfall.__main__ import main
+
+    main(["tables.ticker_close_stats", f"{data_dir}/sf0.001", "--show", "2"])
+    out = capsys.readouterr().out
+    assert "avg_close" in out and out.strip().endswith("rows")
