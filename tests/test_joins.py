@@ -146,3 +146,20 @@ def test_stream_join_falls_back_to_salted_shuffle(spark, tmp_path):
         ("Aland", "2005", 10.0, 80.0), ("Aland", "2005", 11.0, 80.0),
         ("Borva", "2006", 20.0, 60.0), ("Borva", "2006", 20.0, 61.0),
     ], key=str)
+
+
+def test_condition_join_picks_columns_by_side(spark):
+    from landfall.operators.joins import join_static_condition
+
+    gdp = spark.createDataFrame(GDP, GDP_POPULATION).select("Country", "Year", "GDP")
+    life = spark.createDataFrame(LIFE, LIFE_EXPECTANCY).select("Country", "Year", "LifeExpectancy")
+    joined = join_static_condition(
+        gdp, life, pairs=[("Country", "Country"), ("Year", "Year")],
+        cols=[("static", "Country", None), ("stream", "Year", "life_year"), ("static", "GDP", None),
+              ("stream", "LifeExpectancy", None)],
+    )
+    assert joined.columns == ["Country", "life_year", "GDP", "LifeExpectancy"]
+    assert _rows(joined) == sorted([
+        ("Aland", "2005", 10.0, 80.0), ("Aland", "2005", 11.0, 80.0),
+        ("Borva", "2006", 20.0, 60.0), ("Borva", "2006", 20.0, 61.0),
+    ], key=str)
