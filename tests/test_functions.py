@@ -94,3 +94,10 @@ def test_python_function_registered_for_sql(spark):
     _ratings(spark).createOrReplaceTempView("ratings_for_python")
     got = [row.b for row in spark.sql("SELECT band_by_python(r) AS b FROM ratings_for_python ORDER BY i").collect()]
     assert got == BANDS
+
+
+def test_registered_band_runs_natively(spark):
+    assert register_rating_band(spark, "band_native_for_test") == "sql"
+    _ratings(spark).createOrReplaceTempView("ratings_native_for_test")
+    plan = spark.sql("SELECT band_native_for_test(r) FROM ratings_native_for_test")._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "ArrowEval" not in plan
