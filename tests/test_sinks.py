@@ -182,3 +182,17 @@ def test_unfinished_batch_folder_is_not_read(spark, tmp_path):
     os.makedirs(tmp_path / "result" / "batch_id=1")
     assert sink.latest_batch(spark) == 0
     assert sink.read(spark).count() == len(SALES)
+
+
+def test_compact_output_writes_exactly_n_files_per_batch(spark, tmp_path):
+    from landfall.plans.unit_sales import compact_output
+
+    drop, run = str(tmp_path / "drop"), str(tmp_path / "run")
+    rows = [("2019010%d" % (i % 9 + 1), str(i), "AT", i) for i in range(60)]
+    for i in range(0, 60, 20):
+        write_drop(drop, f"f{i:03d}.csv", HEADER, rows[i:i + 20], 1000 + i)
+    got = compact_output(spark, drop, run, num_files=3, max_files=1)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+    for batch in sorted(os.listdir(os.path.join(run, "batches"))):
+        files = [f for f in os.listdir(os.path.join(run, "batches", batch)) if f.endswith(".csv")]
+        assert len(files) == 3, batch
