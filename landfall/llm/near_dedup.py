@@ -166,7 +166,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
 def confirm(docs: DataFrame, pairs: DataFrame, shingle_words: int, similarity: float, scratch: Scratch) -> DataFrame:
     """Those pairs whose full shingle sets reach the similarity."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = scratch.keep(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), shingle_words).dropDuplicates(["doc_id"]))
+    # The ids grow with the corpus, so texts meet them in a shuffle at every size.
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left_semi")
+    sets = scratch.keep(shingle_sets(texts, shingle_words).dropDuplicates(["doc_id"]))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
     union = F.size("a_grams") + F.size("b_grams") - shared
     percent = round(100 * similarity)
