@@ -43,6 +43,8 @@ def byte_class(separators: bytes) -> np.ndarray:
 
 #: Words are runs of characters other than space, tab and the line breaks 0x0A-0x0D.
 SPACED = byte_class(b" \t\n\x0b\x0c\r")
+#: Words are runs of lower-case letters and non-ASCII characters.
+LETTERS = byte_class(bytes([*range(0x61), *range(0x7B, 0x80)]))
 #: Words are runs of digits, lower-case letters and non-ASCII characters.
 ALPHANUMERIC = byte_class(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
 
@@ -120,6 +122,37 @@ def split_words(texts: pa.Array, members: np.ndarray, fold: bool = True) -> Word
     return Words(data, hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
 
 
+def char_grams(words: Words, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``size``-character runs of the chosen words, and how many each has.
+
+    Runs at a word's start or end differ from the same characters elsewhere.
+    """
+    chars = np.append(np.flatnonzero((words.data & 0xC0) != 0x80), len(words.data))
+    first, last = np.searchsorted(chars, words.starts[chosen]), np.searchsorted(chars, words.ends[chosen])
+    counts = np.maximum(last - first - size + 1, 0)
+    at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+    grams = hash_spans(words.data, chars[at], chars[at + size])
+    grams[at == np.repeat(first, counts)] ^= _U(0x5851F42D4C957F2D)
+    grams[at + size == np.repeat(last, counts)] ^= _U(0x14057B7EF767814F)
+    return grams, counts
+
+
+def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place in an ascending table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
+
+
+def sums_by(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sums of consecutive groups of rows, of which some may be empty."""
+    total = np.zeros((len(values) + 1, *values.shape[1:]))
+    np.cumsum(values, axis=0, out=total[1:])
+    ends = np.cumsum(counts)
+    return total[ends] - total[ends - counts]
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and each text's first run.
 
