@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import words as W
+from landfall.llm.sieve import Sieve
 from landfall.llm.storage import Scratch
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.8
-TABLE_BITS = 24
 
 
 def benchmark_items(benchmark: DataFrame, shingle_words: int, contained: float) -> DataFrame:
@@ -46,28 +46,16 @@ def benchmark_items(benchmark: DataFrame, shingle_words: int, contained: float)
     return different.select("item_id", "grams", F.slice("grams", 1, length).alias("sketch"))
 
 
-def _bit_table(items: DataFrame, column: str) -> np.ndarray:
-    """Which leading bits the hashes in a list column have; its size is fixed."""
-    leading = items.select(F.explode(column).alias("h")).select(F.shiftrightunsigned("h", 64 - TABLE_BITS).cast("int").alias("p")).distinct()
-    table = np.zeros(1 << TABLE_BITS, dtype=bool)
-    table[leading.toArrow()["p"].to_numpy()] = True
-    return np.packbits(table)
-
-
-def _sift(docs: DataFrame, sketched: np.ndarray, held: np.ndarray, shingle_words: int) -> DataFrame:
+def _sift(docs: DataFrame, sketched: Sieve, held: Sieve, shingle_words: int) -> DataFrame:
     """Documents that may hold a sketch value: ``hits`` on sketches and ``grams`` that items may have."""
 
-    def has(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        leading = (grams >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-        return (table[leading >> 3] >> (7 - (leading & 7)).astype(np.uint8)) & 1 == 1
-
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in W.blocks(batches):
             grams, firsts = W.shingles(W.split_words(texts, W.ALPHANUMERIC), shingle_words)
-            known = has(held, grams)
+            known = held.passes(grams)
             text = np.repeat(np.arange(len(texts)), np.diff(firsts))[known]
             grams = grams[known]
-            hit = has(sketched, grams)
+            hit = sketched.passes(grams)
             rows = np.unique(text[hit])
             if not len(rows):
                 continue
@@ -93,7 +81,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int = SHING
     """
     scratch = Scratch(docs.sparkSession, "decontamination")
     items = scratch.keep(benchmark_items(benchmark, shingle_words, contained))
-    found = scratch.keep(_sift(docs, _bit_table(items, "sketch"), _bit_table(items, "grams"), shingle_words))
+    found = scratch.keep(_sift(docs, Sieve.of(items.select(F.explode("sketch"))), Sieve.of(items.select(F.explode("grams"))), shingle_words))
     sketches = items.select("item_id", F.explode("sketch").alias("value"))
     pairs = found.select("doc_id", F.explode("hits").alias("value")).join(sketches, "value").select("doc_id", "item_id").distinct()
     shared = F.size(F.array_intersect("grams", "item_grams"))

@@ -57,7 +57,7 @@ def line_counts(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, int]:
         for _, texts in W.blocks(batches):
             words = W.split_words(texts, W.ALPHANUMERIC)
             at, known = W.find(vocabulary, words.hashes)
-            lines = lines_of(words)[known]
+            lines = line_numbers(words)[known]
             total += np.bincount(np.unique(lines * len(vocabulary) + at[known]) % len(vocabulary), minlength=len(vocabulary))
         yield pa.RecordBatch.from_arrays([pa.array(vocabulary.view(np.int64)), pa.array(total)], ["word", "n"])
 
@@ -65,11 +65,12 @@ def line_counts(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, int]:
     return {int(np.int64(r["word"]).view(np.uint64)): r["n"] for r in counts.collect()}
 
 
-def lines_of(words: W.Words) -> np.ndarray:
-    """A number for the line of each word; lines of different texts differ."""
-    breaks = np.flatnonzero(words.data == 10)
-    texts = np.repeat(np.arange(len(words.counts)), words.counts)
-    return np.searchsorted(breaks, words.starts) + texts
+def line_numbers(words: W.Words) -> np.ndarray:
+    """An ascending number for the line of each word; lines of different texts differ."""
+    texts, lines = W.lines_of(words)
+    new = np.ones(len(lines), dtype=bool)
+    new[1:] = (texts[1:] != texts[:-1]) | (lines[1:] != lines[:-1])
+    return np.cumsum(new)
 
 
 def find_phrases(words: W.Words, phrases: tuple) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +107,7 @@ class TemplateIndex:
         hits = np.flatnonzero(known)
         if not len(hits):
             return []
-        lines = lines_of(words)
+        lines = line_numbers(words)
         first: dict[tuple[int, int], int] = {}
         for line, key in zip(lines[hits].tolist(), at[hits].tolist(), strict=True):
             for k, i in self.posts[key]:

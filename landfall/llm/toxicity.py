@@ -41,7 +41,7 @@ def read_words(texts: pa.Array) -> W.Words:
     fresh[1:] = words.hashes[1:] != words.hashes[:-1]
     fresh[words.firsts[:-1][words.counts > 0]] = True
     firsts = np.concatenate([[0], np.cumsum(fresh)])[words.firsts]
-    return W.Words(words.data, words.hashes[fresh], words.starts[fresh], words.ends[fresh], firsts)
+    return W.Words(words.data, words.hashes[fresh], words.starts[fresh], words.ends[fresh], firsts, words.offsets)
 
 
 def subwords(words: W.Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -77,12 +77,20 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     firsts: np.ndarray
+    offsets: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.firsts)
 
 
+def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, its text and the number of its line in that text, from 0."""
+    breaks = np.flatnonzero(words.data == 10)
+    texts = np.repeat(np.arange(len(words.counts)), words.counts)
+    return texts, np.searchsorted(breaks, words.starts) - np.searchsorted(breaks, words.offsets)[texts]
+
+
 def large_strings(texts: pa.Array) -> pa.Array:
     """The texts with nulls as empty strings and 64-bit offsets."""
     if isinstance(texts, pa.ChunkedArray):
@@ -119,7 +127,7 @@ def split_words(texts: pa.Array, members: np.ndarray, fold: bool = True) -> Word
     opens[offsets[full]] = inside[offsets[full] + 1]
     closes[offsets[full + 1] - 1] = inside[offsets[full + 1]]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(data, hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def char_grams(words: Words, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
