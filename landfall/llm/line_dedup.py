@@ -163,3 +163,15 @@ def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's ``text`` without repeated lines, and how many were cut."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return without_repeated_lines(docs).withColumnRenamed("_removed", "n_removed")
+
+
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` with repeated lines cut, columns unchanged.
+
+    Documents that have lost every word are dropped, as all they said stands
+    elsewhere. ``n_chars``, where there is such a column, follows the new text.
+    """
+    cut = without_repeated_lines(docs, min_words, similarity)
+    rest = cut.where((F.col("_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    sized = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else rest
+    return sized.select(*docs.columns)

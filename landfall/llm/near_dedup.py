@@ -183,3 +183,14 @@ def confirm(docs: DataFrame, pairs: DataFrame, shingle_words: int, similarity: f
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table: three-word shingles, similarity 0.85."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=3, similarity=0.85)
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` without all but one document of each group, columns unchanged.
+
+    The document with the smallest doc_id stays; of rows with the same doc_id and
+    text, one does. Documents without words all stay.
+    """
+    groups = near_duplicates(docs, shingle_words, similarity)
+    others = groups.where("not kept").select(F.col("doc_id").alias("_other")).distinct()
+    return docs.join(others, docs["doc_id"] == others["_other"], "left_anti").dropDuplicates(["doc_id", "text"])

@@ -98,11 +98,6 @@ class _Bags:
         return np.stack([np.bincount(self.members, each[:, d], self.n_members) for d in range(each.shape[1])], axis=1)
 
 
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each start on, ``sizes`` of them, end to end."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
 def _first_of_each(owner: np.ndarray, rank: np.ndarray, most: int) -> np.ndarray:
     """Up to ``most`` places of each owner, lowest rank first; ``owner`` ascends."""
     order = np.lexsort((rank, owner))
@@ -131,7 +126,7 @@ def _vocabulary(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
         seen = np.union1d(seen, found)
     counts, keys = np.concatenate(counts), np.concatenate(keys)
     order = np.argsort(np.concatenate(new))
-    return np.concatenate(hashes), np.concatenate(sizes), keys[_ranges((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
+    return np.concatenate(hashes), np.concatenate(sizes), keys[W.ranges((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
 
 
 def train(texts: list[str], labels: np.ndarray, rounds: int = 5, steps: int = 16, rate: float = 0.5, damping: float = 0.1, seed: int = 5) -> tuple[np.ndarray, float]:
@@ -158,10 +153,10 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = 5, steps: int = 16
     chosen = _first_of_each(owner, rng.random(len(owner)), 4)
     for _ in range(rounds):
         n = lengths[chosen]
-        tokens = word[_ranges(starts[chosen], n)]
+        tokens = word[W.ranges(starts[chosen], n)]
         held, tokens = np.unique(tokens, return_inverse=True)
         sizes = known[held]
-        used, own_keys = np.unique(keys[_ranges(key_starts[held], sizes)], return_inverse=True)
+        used, own_keys = np.unique(keys[W.ranges(key_starts[held], sizes)], return_inverse=True)
         bags = _Bags(tokens, n, len(held)), _Bags(own_keys, sizes, len(used), counts[held])
         target = np.eye(2)[labels[owner[chosen]]]
         weight = (target / (2 * np.maximum(target.sum(axis=0), 1))).sum(axis=1, keepdims=True)

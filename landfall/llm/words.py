@@ -153,6 +153,11 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``sizes`` of them, end to end."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def sums_by(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sums of consecutive groups of rows, of which some may be empty."""
     total = np.zeros((len(values) + 1, *values.shape[1:]))
