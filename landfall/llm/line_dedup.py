@@ -2,10 +2,10 @@
 
 1. Lines of ``MIN_WORDS`` words or more are normalised to their words in lower
    case. Equal ones are one line from here on, so copies never form pairs.
-2. Each different line gets a 128-bit SimHash of its words' character runs. Lines
+2. Each different line gets a 128-bit SimHash of its words. Lines
    that differ in at most three bits share one of four 32-bit blocks, whatever
    the bits are; lines meet under equal blocks.
-3. Pairs are verified by edit similarity and linked lines form groups.
+3. Pairs are verified by edit similarity over words, and linked lines form groups.
 4. Of each group the first occurrence in the corpus stays (the smallest doc_id,
    then the first line); the others are cut out of their documents.
 """
@@ -26,10 +26,10 @@ from landfall.llm.storage import Scratch
 
 #: Shorter lines repeat by chance and stay.
 MIN_WORDS = 5
+#: Least share of the longer line's words that need no edit.
 SIMILARITY = 0.9
 #: Lines that a bucket's lines are compared with: its most frequent ones.
 HUBS = 8
-_BITS = 128
 
 
 def _lines(words: W.Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,19 +45,25 @@ def _lines(words: W.Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.n
     return texts[starts][long], lines[starts][long], starts[long], sizes[long], W.mix(keys[long])
 
 
-def _simhash(words: W.Words, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Two 64-bit words per line: the signs of the summed bits of its words' character runs."""
-    _, first, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-    runs, counts = W.char_grams(words, first, 3)
-    short = counts == 0
-    keys = np.insert(runs, np.cumsum(counts)[short], words.hashes[first[short]])
-    counts = np.maximum(counts, 1)
-    halves = np.stack([keys, W.mix(keys)], axis=1)
-    signs = np.unpackbits(halves.view(np.uint8), axis=1).astype(np.int16) * 2 - 1
-    by_word = np.add.reduceat(signs, np.cumsum(counts) - counts, axis=0)
-    tokens = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    total = np.add.reduceat(by_word[word[tokens]].astype(np.int32), np.cumsum(sizes) - sizes, axis=0)
-    return np.packbits(total > 0, axis=1).view(np.int64)
+#: Four bits, each in a counter of 16 bits.
+_SPREAD = np.array([sum(((n >> k) & 1) << (16 * k) for k in range(4)) for n in range(16)], dtype=np.uint64)
+#: A counter holds the words of one part of a line.
+_PART_WORDS = 1 << 15
+
+
+def _simhash(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two 64-bit words per line: the bits that most of its words' hashes have."""
+    parts = -(-sizes // _PART_WORDS)
+    first = np.cumsum(parts) - parts
+    bounds = np.stack([np.repeat(starts, parts) + _PART_WORDS * W.ranges(np.zeros(len(parts), dtype=np.int64), parts), np.repeat(starts + sizes, parts)], axis=1)
+    bounds[:, 1] = np.minimum(bounds[:, 1], bounds[:, 0] + _PART_WORDS)
+    halves = hashes, W.mix(hashes)
+    counters = np.zeros((len(bounds), 32), dtype=np.uint64)
+    for k in range(32):
+        spread = np.append(_SPREAD[(halves[k // 16] >> np.uint64(4 * (k % 16))) & np.uint64(15)], np.uint64(0))
+        counters[:, k] = np.add.reduceat(spread, bounds.ravel())[::2]
+    counts = np.add.reduceat(counters.view(np.uint16).astype(np.int64), first, axis=0)
+    return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.int64)
 
 
 def different_lines(docs: DataFrame, min_words: int) -> DataFrame:
@@ -68,7 +74,7 @@ def different_lines(docs: DataFrame, min_words: int) -> DataFrame:
             words = W.split_words(block, W.ALPHANUMERIC)
             texts, lines, starts, sizes, keys = _lines(words, min_words)
             if len(keys):
-                sim = _simhash(words, starts, sizes)
+                sim = _simhash(words.hashes, starts, sizes)
                 columns = [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(texts)), pa.array(lines.astype(np.int32)), pa.array(sim[:, 0].copy()), pa.array(sim[:, 1].copy())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "sim_a", "sim_b"])
 
@@ -77,7 +83,11 @@ def different_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def occurrences(docs: DataFrame, keys: DataFrame, min_words: int, with_text: bool = False) -> DataFrame:
-    """Where lines of the given ``key`` column may stand: ``key``, and their place or normalised text."""
+    """Where lines of the given ``key`` column may stand: ``key``, and their place or their words.
+
+    Words come as ``plain``, a text with one character for each word, so that an
+    edit distance between two such texts counts words.
+    """
     sieve = Sieve.of(keys)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +99,8 @@ def occurrences(docs: DataFrame, keys: DataFrame, min_words: int, with_text: boo
                 continue
             key = pa.array(hashes[hit].view(np.int64))
             if with_text:
-                spans = zip(starts[hit].tolist(), sizes[hit].tolist(), strict=True)
-                plain = [b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[s : s + n].tolist(), words.ends[s : s + n].tolist(), strict=True)).decode() for s, n in spans]
+                codes = (words.hashes >> np.uint64(44)).astype("<u4") + 0x10000
+                plain = [codes[s : s + n].tobytes().decode("utf-32-le") for s, n in zip(starts[hit].tolist(), sizes[hit].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([key, pa.array(plain, pa.string())], ["key", "plain"])
             else:
                 yield pa.RecordBatch.from_arrays([key, batch.column("doc_id").take(pa.array(texts[hit])), pa.array(lines[hit].astype(np.int32))], ["key", "doc_id", "line"])
