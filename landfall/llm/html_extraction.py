@@ -113,7 +113,7 @@ class _Reader(HTMLParser):
 
 def read_page(html: str | None) -> Page:
     reader = _Reader()
-    reader.feed(html or "")
+    reader.feed(re.sub(r"<[a-zA-Z/!][^<>]*$", "", html or ""))  # a page may end inside a tag
     reader.close()
     reader.end_block()
     return reader.page

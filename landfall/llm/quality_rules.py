@@ -143,7 +143,7 @@ def learn_rules(rows: list, precision: float = 0.97, most: int = 12) -> list[Rul
         return []
     bad = np.array([r["quality"] == 0 for r in rows])
     table = {k: np.array([r[k] for r in rows], dtype=float) for k in FEATURES}
-    held = np.arange(len(rows)) % 3 == 2
+    held = np.random.default_rng(0).random(len(rows)) < 1 / 3
     left, rules = np.ones(len(rows), dtype=bool), []
     while len(rules) < most and (left & ~held & bad).sum() >= 5:
         part = lambda chosen: ({k: v[chosen] for k, v in table.items()}, bad[chosen])
