@@ -14,6 +14,7 @@ RATING_DEFAULT = "Bad"
 # Sale date and time text such as ``1/5/2023`` and ``13:08``; every field may
 # have one or two digits.
 EVENT_TIME_FORMAT = "M/d/yyyy H:m"
+EVENT_TIME_DIGITS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"
 
 # Sale day text such as ``20190105``.
 SALE_DAY_FORMAT = "yyyyMMdd"
@@ -50,8 +51,14 @@ def rating_band(c: str | Column) -> Column:
 
 
 def parse_event_time(date: str | Column, time: str | Column, fmt: str = EVENT_TIME_FORMAT) -> Column:
-    """Timestamp from date and time text; NULL when either is NULL or unparsable."""
+    """Timestamp from date and time text; NULL when either is NULL or unparsable.
+
+    The format alone would let a field have more digits than two, so texts in
+    the default format are checked for that.
+    """
     text = F.concat(_col(date), F.lit(" "), _col(time))
+    if fmt == EVENT_TIME_FORMAT:
+        text = F.when(text.rlike(EVENT_TIME_DIGITS), text)
     return F.try_to_timestamp(text, F.lit(fmt))
 
 

@@ -2,8 +2,8 @@
 
 Every job writes checkpoints and outputs under the folder the cluster names in
 ``spark.checkpoint.dir``. That folder is shared by all executors, so a job can
-be restarted on other machines. Only when the setting is missing (a test or a
-laptop) is a fresh local folder made and registered as the checkpoint folder.
+be restarted on other machines. Only a session on one machine may leave it
+unset; a fresh local folder is then made and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ def work_root(spark: SparkSession) -> str:
         return current.get().rstrip("/")
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="landfall-")
     spark.sparkContext.setCheckpointDir(configured)
     return jsc.getCheckpointDir().get().rstrip("/")
@@ -44,15 +46,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def state_partitions(spark: SparkSession, partitions: int | None = None):
     """Shuffle (and state) partitions for queries that start inside the block.
 
-    A stateful query pins this number in its checkpoint when it first runs. By
-    default the session's value is kept but capped at twice the cluster's cores:
-    more state partitions than that only add per-batch overhead, since every
-    partition's state is loaded and committed each batch. The session's value is
-    restored when the block ends.
+    A stateful query pins this number in its checkpoint when it first runs, for
+    the life of the checkpoint. By default it is the session's value; put a job
+    inside ``with state_partitions(spark, n)`` to choose another for it. The
+    session's value is restored when the block ends.
     """
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    wanted = partitions or min(int(before), 2 * max(1, spark.sparkContext.defaultParallelism))
+    wanted = partitions or int(before)
     spark.conf.set(key, str(wanted))
     try:
         yield wanted
@@ -60,6 +61,12 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set(key, before)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme, so that executors mean the same place."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def local_path(path: str) -> str:
     """The local form of a ``file:`` URI, for code that opens files directly."""
     if path.startswith("file://"):

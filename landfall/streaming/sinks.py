@@ -10,16 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from landfall.schemas import with_field
 
 # Text options that keep leading and trailing spaces of values as they are.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Reads an empty cell as NULL and a quoted empty one as the empty string, as they were written.
+APART = {"nullValue": "\u0000"}
+
 # JSON and CSV timestamps to the microsecond, with the zone offset.
 MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -41,6 +44,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+#: Marks a batch folder whose write has ended; Spark's readers skip such names.
+FINISHED = "_finished"
+
+
+def write_finished(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Write a folder and mark it, so that readers can tell it from a half-written one.
+
+    The mark of an earlier attempt goes first. It doesn't depend on Spark's own
+    success files, which a cluster may have turned off.
+    """
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{folder}/{FINISHED}")
+    fs = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(mark, False)
+    write(folder)
+    fs.create(mark, True).close()
+
+
+#: Stands for the empty string in folder names, where Spark would store it as NULL.
+EMPTY_NAME = "__EMPTY__"
+
+
+def to_folder_key(schema: StructType, key: str) -> Column:
+    """A key as it goes into a folder name: the empty string gets a name of its own.
+
+    Values made of that name only get one more, so every value can be told apart.
+    """
+    if schema[key].dataType != StringType():
+        return F.col(key)
+    return F.when(F.col(key).rlike(f"^({EMPTY_NAME})*$"), F.concat(key, F.lit(EMPTY_NAME))).otherwise(F.col(key)).alias(key)
+
+
+def from_folder_key(schema: StructType, key: str) -> Column:
+    """The key that :func:`to_folder_key` wrote."""
+    if schema[key].dataType != StringType():
+        return F.col(key)
+    shorter = F.substring(key, len(EMPTY_NAME) + 1, F.length(key))
+    return F.when(F.col(key).rlike(f"^({EMPTY_NAME})+$"), shorter).otherwise(F.col(key)).alias(key)
+
+
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -147,16 +190,16 @@ class EpochFolderSink(Sink):
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Write one batch's rows to its folder, replacing an earlier attempt."""
-        batch.write.mode("overwrite").format(self.fmt).save(f"{self.path}/batch_id={epoch_id}")
+        write_finished(batch.sparkSession, f"{self.path}/batch_id={epoch_id}", batch.write.mode("overwrite").format(self.fmt).save)
 
     def attach(self, writer, df):
         self.schema = df.schema
         return writer.foreachBatch(self.write_batch)
 
     def finished_batches(self, spark: SparkSession) -> list[int]:
-        """Batches whose write finished (their folder holds ``_SUCCESS``)."""
+        """Batches whose write finished (their folder is marked)."""
         ids = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, self.path) if n.startswith("batch_id=")]
-        return sorted(i for i in ids if path_exists(spark, f"{self.path}/batch_id={i}/_SUCCESS"))
+        return sorted(i for i in ids if path_exists(spark, f"{self.path}/batch_id={i}/{FINISHED}"))
 
     def latest_batch(self, spark: SparkSession) -> int | None:
         """The highest batch whose write finished."""
@@ -193,7 +236,7 @@ class KeyedSnapshotSink(Sink):
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         def write(b: DataFrame) -> None:
-            (b.repartition(F.col(self.key)).write.mode("overwrite")
+            (b.repartition(F.col(self.key)).withColumn(self.key, to_folder_key(b.schema, self.key)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(self.key).format(self.fmt).save(self.path))
 
@@ -209,7 +252,7 @@ class KeyedSnapshotSink(Sink):
         others = [f for f in self.schema.fields if f.name != self.key]
         key_field = next(f for f in self.schema.fields if f.name == self.key)
         return (spark.read.schema(StructType(others + [key_field])).format(self.fmt)
-                .load(self.path).select(*self.schema.fieldNames()))
+                .load(self.path).withColumn(self.key, from_folder_key(self.schema, self.key)).select(*self.schema.fieldNames()))
 
 
 class EpochCsvSink(Sink):
@@ -225,9 +268,9 @@ class EpochCsvSink(Sink):
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         def write(b: DataFrame) -> None:
-            (compact_output(b, self.num_files).write.mode("overwrite").options(**KEEP_SPACES)
-             .option("header", self.header).option("timestampFormat", MICROS_FORMAT)
-             .csv(f"{self.path}/{epoch_id}"))
+            writer = (compact_output(b, self.num_files).write.mode("overwrite").options(**KEEP_SPACES)
+                      .option("header", self.header).option("timestampFormat", MICROS_FORMAT))
+            write_finished(b.sparkSession, f"{self.path}/{epoch_id}", writer.csv)
 
         _write_once(batch, write)
 
@@ -238,11 +281,11 @@ class EpochCsvSink(Sink):
     def read(self, spark: SparkSession, with_batch: str | None = None) -> DataFrame:
         """Rows of every batch whose write finished; ``with_batch`` adds the batch id."""
         done = [n for n in list_subfolders(spark, self.path)
-                if n.isdigit() and path_exists(spark, f"{self.path}/{n}/_SUCCESS")]
+                if n.isdigit() and path_exists(spark, f"{self.path}/{n}/{FINISHED}")]
         if not done:
             empty = self.schema if not with_batch else with_field(self.schema, with_batch, LongType())
             return _empty(spark, empty)
-        df = (spark.read.schema(self.schema).options(**KEEP_SPACES).option("header", self.header)
+        df = (spark.read.schema(self.schema).options(**KEEP_SPACES, **APART).option("header", self.header)
               .option("timestampFormat", MICROS_FORMAT).csv([f"{self.path}/{n}" for n in sorted(done, key=int)]))
         if with_batch:
             folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
@@ -275,7 +318,7 @@ class RoutedCsvSink(Sink):
 
         def write(b: DataFrame) -> None:
             b = b.hint("rebalance", self.key) if self.split_hot_values else b.repartition(F.col(self.key))
-            (b.write.mode("overwrite")
+            (b.withColumn(self.key, to_folder_key(b.schema, self.key)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").options(**KEEP_SPACES)
              .option("timestampFormat", MICROS_FORMAT)
              .partitionBy(self.key, "batch_id").csv(self.path))
@@ -292,8 +335,8 @@ class RoutedCsvSink(Sink):
         schema = with_field(self.schema, "batch_id", LongType())
         if not path_exists(spark, self.path):
             return _empty(spark, schema)
-        return (spark.read.schema(schema).options(**KEEP_SPACES).option("timestampFormat", MICROS_FORMAT)
-                .csv(self.path))
+        return (spark.read.schema(schema).options(**KEEP_SPACES, **APART).option("timestampFormat", MICROS_FORMAT)
+                .csv(self.path).withColumn(self.key, from_folder_key(self.schema, self.key)))
 
 
 def compact_output(df: DataFrame, num_files: int = 1) -> DataFrame:

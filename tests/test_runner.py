@@ -74,7 +74,7 @@ def test_start_stream_rejects_unknown_mode(spark, tmp_path):
         start_stream(stream, EpochFolderSink(str(tmp_path / "o")), mode="upsert")
 
 
-def test_state_partitions_capped_and_restored(spark):
+def test_state_partitions_are_the_sessions_and_restored(spark):
     from landfall.session import state_partitions
 
     key = "spark.sql.shuffle.partitions"
@@ -82,7 +82,7 @@ def test_state_partitions_capped_and_restored(spark):
     spark.conf.set(key, "200")
     try:
         with state_partitions(spark) as n:
-            assert n == 2 * spark.sparkContext.defaultParallelism
+            assert n == 200
             assert spark.conf.get(key) == str(n)
         assert spark.conf.get(key) == "200"
         with state_partitions(spark, 3) as n:
