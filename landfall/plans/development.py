@@ -143,10 +143,13 @@ def gdp_life_stream_join(
 def life_stream_static_feed(spark: SparkSession, gdp_glob: str, life_drop: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Load GDP as a bounded table from a glob, and stream life rows unchanged.
 
-    Returns the streamed life rows and the static table.
+    The table is read when the job starts and its row count is written to
+    ``static_rows`` in the run folder. Returns the streamed life rows and the
+    static table.
     """
     folder = prepare(spark, "life_stream_static_feed", folder)
     static = gdp_table(spark, gdp_glob)
+    static.agg(F.count("*").alias("rows")).write.mode("overwrite").json(f"{folder}/static_rows")
     return append_to_files(life_stream(spark, life_drop), folder), static
 
 
@@ -207,9 +210,17 @@ def checked_ingest_outputs(spark: SparkSession, folder: str) -> dict[str, DataFr
     }
 
 
-def header_checked_life(spark: SparkSession, folder_of_files: str, *, check: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Life files read by the declared schema, refusing files whose header differs."""
-    return header_checked_scan(spark, folder_of_files, LIFE_EXPECTANCY, check=check)
+def header_checked_life(
+    spark: SparkSession, folder_of_files: str, folder: str | None = None, *, check: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Life files read by the declared schema, refusing files whose header differs.
+
+    The refused files are listed with their headers under ``refused`` in the run folder.
+    """
+    folder = prepare(spark, "header_checked_life", folder)
+    accepted, refused = header_checked_scan(spark, folder_of_files, LIFE_EXPECTANCY, check=check)
+    refused.write.mode("overwrite").json(f"{folder}/refused")
+    return accepted, spark.read.schema(refused.schema).json(f"{folder}/refused")
 
 
 def header_checked_stream(
@@ -221,7 +232,7 @@ def header_checked_stream(
     refused files under the batch id. Returns the accepted rows.
     """
     folder = prepare(spark, "header_checked_stream", folder)
-    raw = raw_stream_scan(spark, life_drop, len(LIFE_EXPECTANCY.fields), max_files=max_files)
+    raw = raw_stream_scan(spark, life_drop, len(LIFE_EXPECTANCY.fields) + 1, max_files=max_files)
     accepted_sink = EpochFolderSink(f"{folder}/accepted", schema=LIFE_EXPECTANCY)
     refused_sink = EpochFolderSink(f"{folder}/refused_files", schema=raw.select(F.col("_file").alias("file_name")).schema)
 

@@ -133,7 +133,7 @@ def city_branch_avg_rating(spark: SparkSession, drop: str, folder: str | None =
 
 
 def daily_avg_unit_price_closed(
-    spark: SparkSession, drop: str, folder: str | None = None, *, delay: str = "2 days", max_files: int | None = 100,
+    spark: SparkSession, drop: str, folder: str | None = None, *, delay: str = "2 days", max_files: int | None = None,
 ) -> DataFrame:
     """Each product line's daily mean unit price, emitted once when the
     watermark on event time closes the day; later rows for a closed day are
@@ -173,11 +173,11 @@ def sales_routed_by_branch(
 ) -> DataFrame:
     """Every sale appended, as headerless CSV, to the folder of its branch.
 
-    A branch's rows of a batch are one file written by one task, so batches are
-    bounded to ``max_files`` files.
+    There are few branches, so a branch with many rows in a batch is split over
+    several writers.
     """
     folder = prepare(spark, "sales_routed_by_branch", folder)
-    sink = RoutedCsvSink("Branch", ["Invoice_ID", "Date", "Total"], f"{folder}/routed")
+    sink = RoutedCsvSink("Branch", ["Invoice_ID", "Date", "Total"], f"{folder}/routed", split_hot_values=True)
     return run_into(sales_stream(spark, drop, max_files), sink, folder, "append").select("Invoice_ID", "Branch", "Date", "Total")
 
 

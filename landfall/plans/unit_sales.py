@@ -19,7 +19,7 @@ from landfall.operators.transforms import project, rename
 from landfall.operators.windows import window_agg
 from landfall.plans.common import complete_result, emitted_rows, prepare, run_into, running_result
 from landfall.schemas import UNIT_SALES
-from landfall.session import local_path, rocksdb_state
+from landfall.session import local_path, qualified, rocksdb_state
 from landfall.sources.files import csv_stream_scan
 from landfall.streaming.runner import run_once
 from landfall.streaming.sinks import (
@@ -105,7 +105,7 @@ def country_weekly_units(spark: SparkSession, drop: str, folder: str | None = No
 
 
 def country_weekly_units_closed(
-    spark: SparkSession, drop: str, folder: str | None = None, *, delay: str = "14 days", max_files: int | None = 100,
+    spark: SparkSession, drop: str, folder: str | None = None, *, delay: str = "14 days", max_files: int | None = None,
 ) -> DataFrame:
     """Each country's weekly window, emitted once when the watermark passes its end.
 
@@ -286,7 +286,7 @@ def foreach_country_counts(spark: SparkSession, drop: str, folder: str | None =
     """
     folder = prepare(spark, "foreach_country_counts", folder)
     counts = count_by(sales_stream(spark, drop, max_files), ["Country_Code"], "count")
-    root = f"{folder}/recorded"
+    root = qualified(spark, f"{folder}/recorded")
     run_once(counts, ForeachRowSink(RowRecorder(root)), mode="complete", checkpoint=f"{folder}/checkpoint")
     batches = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, root) if n.startswith("batch_id=")]
     if not batches:

@@ -8,6 +8,7 @@ an empty string unless ``keep_empty_strings`` is off.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.operators.joins import join_checked
+from landfall.operators.joins import broadcast_if_small, join_checked
 
 # Marker no real cell holds: an unquoted empty cell maps to it and then to NULL,
 # which keeps a quoted empty cell apart as an empty string.
@@ -193,12 +194,12 @@ def header_checked_scan(
     )
     heads = file_headers(spark, path, glob)
     expected = ",".join(schema.fieldNames())
-    refused = heads.where(F.col("header") != F.lit(expected)).select("file_name", "path", "header")
+    refused = heads.where(F.replace("header", F.lit('"'), F.lit("")) != F.lit(expected)).select("file_name", "path", "header")
     if not check:
         return rows.drop("_file"), refused.where(F.lit(False))
-    accepted = join_checked(
-        rows, refused.select(F.col("file_name").alias("_file")), on="_file", how="left_anti"
-    )
+    # Spark's estimate follows the size of the files listed, not of the list, so only the count decides.
+    names = broadcast_if_small(refused.select(F.col("file_name").alias("_file")), max_bytes=sys.maxsize)
+    accepted = rows.join(names, "_file", "left_anti")
     return accepted.drop("_file"), refused
 
 
@@ -217,7 +218,8 @@ def raw_stream_scan(
 def split_by_header(batch: DataFrame, schema: StructType, file_column: str = "_file") -> tuple[DataFrame, DataFrame]:
     """Split a batch of raw lines into typed rows of accepted files and refused files.
 
-    A file is accepted when one of its lines equals the declared column names;
+    A file is accepted when one of its lines equals the declared column names,
+    with no further cell where ``batch`` has one more column than is declared;
     its other lines are cast by position to the declared types (a cell that does
     not parse becomes NULL). Refused files are returned with their names.
     """
@@ -226,6 +228,8 @@ def split_by_header(batch: DataFrame, schema: StructType, file_column: str = "_f
     is_header = F.lit(True)
     for cell, name in zip(cells, names):
         is_header = is_header & F.col(cell).eqNullSafe(F.lit(name))
+    if f"_c{len(names)}" in batch.columns:
+        is_header = is_header & F.col(f"_c{len(names)}").isNull()
     marked = batch.withColumn("_is_header", is_header)
     files = marked.groupBy(file_column).agg(F.max(F.col("_is_header").cast("int")).alias("_ok"))
     accepted_files = files.where("_ok = 1").select(file_column)
