@@ -9,7 +9,7 @@ a text longer than a block is a block of its own and is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,12 +107,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span; equal bytes give equal hashes anywhere."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that hashes byte spans of ``data``; equal bytes give equal hashes anywhere."""
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=_U)
     np.cumsum(_BYTE_VALUE[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte span."""
+    return span_hasher(data)(starts, ends)
 
 
 def split_words(texts: pa.Array, members: np.ndarray, fold: bool = True) -> Words:
