@@ -42,7 +42,7 @@ def test_groups_equal_all_pairs_compared(spark):
 def test_odd_rows_have_defined_groups(spark):
     docs = odd_documents(spark)
     got = sorted((r.doc_id, r.component_id) for r in near_dedup.near_duplicates(docs).collect())
-    assert got == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 4), (6, 6), (7, 7), (8, 4), (9, 9)] or got == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 4), (6, 4), (7, 7), (8, 4), (9, 9)]
+    assert got == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 4), (6, 4), (7, 7), (8, 4), (9, 9)]
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
     kept = near_dedup.keep_one_of_each(docs)
     assert kept.columns == docs.columns

@@ -30,13 +30,15 @@ def test_the_first_of_equal_and_fuzzy_lines_stays(spark):
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert got[0] == f"one\n{line}\ntwo"
     assert got[1] == "three"
-    assert got[3:] if isinstance(got, list) else (got[3], got[4], got[5]) == ("one\ntwo", None, "")
+    assert got[2] in (f"four\n{fuzzy}", "four")  # short lines may miss each other's SimHash blocks
+    assert (got[3], got[4], got[5]) == ("one\ntwo", None, "")
 
 
 def test_similar_simhashes_and_edits_link_lines(spark):
     long = " ".join(f"word{i}" for i in range(200))
     docs = documents(spark, [long, long.replace("word150", "word15x"), " ".join(f"other{i}" for i in range(200))])
-    assert [r.text for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()][1] in ("", long.replace("word150", "word15x"))
+    got = [r.text for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert got == [long, "", " ".join(f"other{i}" for i in range(200))]
 
 
 def test_line_dedup_bears_odd_and_empty_tables(spark):
@@ -50,7 +52,7 @@ def test_line_dedup_bears_odd_and_empty_tables(spark):
 def test_licenses_by_phrase_and_by_notice(spark):
     texts = [
         "Released under the MIT License. Again: under the (MIT) license",
-        "This work, licensed under GNU General Public License version 3.",
+        "This work, licensed under the GNU General Public License version 3.",
         "the mit\nunder license",
         None,
         "",
