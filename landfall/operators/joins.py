@@ -44,45 +44,59 @@ def broadcast_if_small(
     return df
 
 
-# Buckets a streamed side's keys are spread over when the table side is too big
-# to broadcast. Micro-batches run without adaptive skew handling, so a hot key
-# would otherwise land whole in one task.
+# Buckets that the rows of a hot key are spread over.
 SALT_BUCKETS = 16
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
-                buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Equi-join that spreads each key of ``left`` over ``buckets`` tasks.
+def hot_keys(rows: DataFrame, on: Sequence[str], share: float = 0.01) -> DataFrame:
+    """Keys that hold more than ``share`` of the rows of a bounded table.
+
+    There are fewer than ``1 / share`` of them, so the result is always small.
+    """
+    counts = rows.groupBy(*on).count()
+    return counts.where(F.col("count") > F.lit(share * rows.count())).select(*on)
 
-    Each left row gets a bucket from a hash of its whole content, and every right
-    row is copied once per bucket, so each pair still meets exactly once. Works
-    for inner, left outer, left semi and left anti joins.
+
+def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
+                hot: DataFrame | None = None, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Equi-join that spreads the rows of ``hot`` keys over ``buckets`` tasks.
+
+    ``hot`` lists keys of ``left`` as :func:`hot_keys` finds them. A left row with
+    such a key gets a bucket from a hash of its whole content, and right rows with
+    it are copied once per bucket, so each pair still meets exactly once. Rows of
+    all other keys are neither salted nor copied. Works for inner, left outer,
+    left semi and left anti joins.
     """
     if how not in ("inner", "left", "left_outer", "leftouter", "left_semi", "leftsemi", "left_anti", "leftanti"):
         raise ValueError(f"cannot salt a {how} join")
-    salted_left = left.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets).cast("long"))
-    )
-    salted_right = right.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
-    )
-    return salted_left.join(salted_right, list(on) + ["_salt"], how).drop("_salt")
+    if hot is None:
+        return left.join(right, on, how)
+    marked = F.broadcast(hot.select(*on).distinct().withColumn("_hot", F.lit(True)))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets).cast("long"))
+    salted_left = left.join(marked, on, "left").withColumn("_salt", F.when(F.col("_hot"), bucket).otherwise(F.lit(0).cast("long"))).drop("_hot")
+    return salted_left.join(_copied(right, marked, on, buckets), [*on, "_salt"], how).drop("_salt")
+
+
+def _copied(right: DataFrame, marked: DataFrame, on: list[str], buckets: int) -> DataFrame:
+    """One copy of each row per bucket where its key is hot, else the row alone."""
+    last = F.when(F.col("_hot"), F.lit(buckets - 1)).otherwise(F.lit(0)).cast("long")
+    return right.join(marked, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop("_hot")
 
 
 def join_checked(
     left: DataFrame, right: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join a stream or table to a table.
 
     The table is broadcast when its size is proven within the bounds. Otherwise
-    both sides are shuffled on the keys; a streamed left side is salted so a hot
-    key is spread over ``salt_buckets`` tasks.
+    both sides are shuffled on the keys. Micro-batches run without adaptive skew
+    handling; pass a stream's ``hot`` keys to spread them over several tasks.
     """
     small = broadcast_if_small(right, max_rows)
-    if small is not right or not left.isStreaming or salt_buckets <= 1 or not isinstance(on, (str, list)):
+    if small is not right or hot is None:
         return left.join(small, on, how)
-    return salted_join(left, right, [on] if isinstance(on, str) else list(on), how, salt_buckets)
+    return salted_join(left, right, [on] if isinstance(on, str) else list(on), how, hot)
 
 
 def _prefixed(df: DataFrame, prefix: str, clashing: set[str]) -> DataFrame:
@@ -112,16 +126,23 @@ def join_static_condition(
     stream: DataFrame,
     pairs: Sequence[tuple[str, str]],
     cols: Sequence[tuple[str, str, str | None]],
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join on explicit equalities ``static.a == stream.b``, then pick each column by side.
 
     ``cols`` lists ``(side, column, alias)`` with side ``"static"`` or ``"stream"``.
+    ``hot`` lists hot keys of the stream, under the stream's column names.
     """
-    s = broadcast_if_small(static).alias("static")
-    t = stream.alias("stream")
-    condition = [F.col(f"static.`{a}`") == F.col(f"stream.`{b}`") for a, b in pairs]
-    joined = t.join(s, condition, "inner")
-    return joined.select(*[F.col(f"{side}.`{c}`").alias(alias or c) for side, c, alias in cols])
+    keys = [f"_key{i}" for i in range(len(pairs))]
+
+    def side(df: DataFrame, name: str, own: list[str]) -> DataFrame:
+        return df.select(*[F.col(f"`{c}`").alias(k) for k, c in zip(keys, own)], F.struct("*").alias(name))
+
+    left = side(stream, "stream", [b for _, b in pairs])
+    right = side(static, "static", [a for a, _ in pairs])
+    hot = hot.toDF(*keys) if hot is not None else None
+    joined = join_checked(left, right, keys, "inner", hot=hot)
+    return joined.select(*[F.col(f"{name}.`{c}`").alias(alias or c) for name, c, alias in cols])
 
 
 def join_three_way(static: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

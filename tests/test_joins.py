@@ -121,17 +121,31 @@ def test_broadcast_refused_above_byte_bound(spark):
 
 
 def test_salted_join_equals_plain_join_with_hot_key(spark):
-    from landfall.operators.joins import salted_join
+    from landfall.operators.joins import hot_keys, salted_join
 
     # A third of the left rows share one key.
     left = spark.createDataFrame([(i % 3 if i % 3 else 0, i) for i in range(300)] + [(None, 1)], "k int, v int")
     right = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (5, "d"), (None, "e")], "k int, w string")
+    hot = hot_keys(left, ["k"], 0.3)
     for how in ("inner", "left_outer", "left_semi", "left_anti"):
         want = sorted(map(tuple, left.join(right, ["k"], how).collect()), key=repr)
-        got = sorted(map(tuple, salted_join(left, right, ["k"], how, buckets=4).collect()), key=repr)
+        got = sorted(map(tuple, salted_join(left, right, ["k"], how, hot, buckets=4).collect()), key=repr)
         assert got == want, how
 
 
+def test_only_hot_keys_are_spread_and_copied(spark):
+    from pyspark.sql import functions as F
+
+    from landfall.operators.joins import _copied, hot_keys
+
+    left = spark.createDataFrame([(0 if i % 2 else i, i) for i in range(400)], "k int, v int")
+    hot = hot_keys(left, ["k"])
+    assert [r.k for r in hot.collect()] == [0]
+    right = spark.range(400).select(F.col("id").cast("int").alias("k"))
+    copies = {r.k: r["count"] for r in _copied(right, hot.withColumn("_hot", F.lit(True)), ["k"], 8).groupBy("k").count().collect()}
+    assert copies == {k: 8 if k == 0 else 1 for k in range(400)}
+
+
 def test_stream_join_falls_back_to_salted_shuffle(spark, tmp_path):
     from landfall.operators.joins import join_checked
 
@@ -139,7 +153,7 @@ def test_stream_join_falls_back_to_salted_shuffle(spark, tmp_path):
     write_drop(drop, "a.csv", LIFE_HEADER, LIFE, 1000)
     stream = csv_stream_scan(spark, drop, LIFE_EXPECTANCY).select("Country", "Year", "LifeExpectancy")
     gdp = spark.createDataFrame(GDP, GDP_POPULATION).select("Country", "Year", "GDP")
-    joined = join_checked(stream, gdp, ["Country", "Year"], "inner", max_rows=1)
+    joined = join_checked(stream, gdp, ["Country", "Year"], "inner", max_rows=1, hot=gdp.limit(1).select("Country", "Year"))
     got = sorted((tuple(r) for r in append_to_files(joined.select("Country", "Year", "GDP", "LifeExpectancy"),
                                                      str(tmp_path / "run")).collect()), key=str)
     assert got == sorted([
