@@ -48,4 +48,5 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         if now == before:
             break
         before = now
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = links.select("b", "b").distinct()
+    return links.select("a", "b").union(roots).toDF("node", "component")

@@ -59,5 +59,5 @@ def test_match_threshold_follows_similarity():
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {(r.node, r.component) for r in components.connected_components(links, Scratch(spark, "chain")).collect()}
-    assert {g for g in got if g[0] != g[1]} == {(i, 0) for i in range(1, 41)} | {(101, 100)}
+    assert got == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
     assert components.connected_components(links.limit(0), Scratch(spark, "none")).count() == 0

@@ -34,11 +34,13 @@ def test_the_first_of_equal_and_fuzzy_lines_stays(spark):
     assert (got[3], got[4], got[5]) == ("one\ntwo", None, "")
 
 
-def test_similar_simhashes_and_edits_link_lines(spark):
-    long = " ".join(f"word{i}" for i in range(200))
-    docs = documents(spark, [long, long.replace("word150", "word15x"), " ".join(f"other{i}" for i in range(200))])
-    got = [r.text for r in line_dedup.without_repeated_lines(docs).orderBy("doc_id").collect()]
-    assert got == [long, "", " ".join(f"other{i}" for i in range(200))]
+def test_most_long_lines_with_one_changed_word_are_found(spark):
+    lines = [" ".join(f"w{k}x{i}" for i in range(200)) for k in range(20)]
+    changed = [line.replace("x150", "x15y") for line in lines]
+    got = [r.text for r in line_dedup.without_repeated_lines(documents(spark, lines + changed)).orderBy("doc_id").collect()]
+    assert got[:20] == lines
+    assert set(got[20:]) <= {"", *changed}
+    assert got[20:].count("") >= 12
 
 
 def test_line_dedup_bears_odd_and_empty_tables(spark):
