@@ -30,6 +30,8 @@ MIN_WORDS = 5
 SIMILARITY = 0.9
 #: Lines that a bucket's lines are compared with: its most frequent ones.
 HUBS = 8
+#: Lines of which a tenth of the words differ are rarely further apart, of 128 bits.
+FURTHEST = 24
 
 
 def _lines(words: W.Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -112,15 +114,16 @@ def similar_lines(docs: DataFrame, lines: DataFrame, min_words: int, similarity:
     """Pairs ``a``, ``b`` of different lines that share a SimHash block and are similar enough."""
     sims = [F.expr(f"{s} {part}") for s in ("sim_a", "sim_b") for part in ("& 4294967295",)] + [F.shiftrightunsigned(s, 32) for s in ("sim_a", "sim_b")]
     blocks = F.array(*(F.struct(F.lit(k).alias("k"), b.alias("bits")) for k, b in enumerate(sims)))
-    posted = lines.select("key", "n", F.explode(blocks).alias("block"))
+    posted = lines.select("key", "n", "sim_a", "sim_b", F.explode(blocks).alias("block"))
     shared = posted.groupBy("block").agg(F.count("*").alias("lines")).where("lines > 1").select("block")
     posted = scratch.keep(posted.join(shared, "block"))
     order = Window.partitionBy("block").orderBy(F.desc("n"), "key")
     hubs = posted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
     pairs = scratch.keep(
-        posted.select("block", F.col("key").alias("b"))
-        .join(hubs.select("block", F.col("key").alias("a")), "block")
+        posted.select("block", F.col("key").alias("b"), F.col("sim_a").alias("b_1"), F.col("sim_b").alias("b_2"))
+        .join(hubs.select("block", F.col("key").alias("a"), F.col("sim_a").alias("a_1"), F.col("sim_b").alias("a_2")), "block")
         .where("a <> b")
+        .where(F.expr("bit_count(a_1 ^ b_1) + bit_count(a_2 ^ b_2)") <= FURTHEST)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
