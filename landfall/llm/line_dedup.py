@@ -2,10 +2,13 @@
 
 1. Lines of ``MIN_WORDS`` words or more are normalised to their words in lower
    case. Equal ones are one line from here on, so copies never form pairs.
-2. Each different line gets a 128-bit SimHash of its words. Lines
-   that differ in at most three bits share one of four 32-bit blocks, whatever
-   the bits are; lines meet under equal blocks.
-3. Pairs are verified by edit similarity over words, and linked lines form groups.
+2. Lines that are similar enough share a run of ``RUN`` words, whatever the edits
+   are. All runs have one order, rarest first as far as known; as an edit
+   changes at most ``RUN`` of them, two similar lines also share one of their
+   first few. Only those are posted, and lines meet under equal runs.
+3. Lines that meet are sifted by their lengths and by a 128-bit parity of their
+   words, of which an edit turns at most two bits. The rest are verified by edit
+   similarity over words, and linked lines form groups.
 4. Of each group the first occurrence in the corpus stays (the smallest doc_id,
    then the first line); the others are cut out of their documents.
 """
@@ -28,10 +31,13 @@ from landfall.llm.storage import Scratch
 MIN_WORDS = 5
 #: Least share of the longer line's words that need no edit.
 SIMILARITY = 0.9
-#: Lines that a bucket's lines are compared with: its most frequent ones.
+#: Words in a run, where lines are long enough for their edits.
+RUN = 3
+#: Lines that a run's lines are compared with: its most frequent ones.
 HUBS = 8
-#: Lines of which a tenth of the words differ are rarely further apart, of 128 bits.
-FURTHEST = 24
+#: One document of so many shows which runs are common. That sets their order, not what is found.
+SAMPLED = 16
+COMMON_RUNS = 1 << 16
 
 
 def _lines(words: W.Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,41 +53,83 @@ def _lines(words: W.Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.n
     return texts[starts][long], lines[starts][long], starts[long], sizes[long], W.mix(keys[long])
 
 
-#: Four bits, each in a counter of 16 bits.
-_SPREAD = np.array([sum(((n >> k) & 1) << (16 * k) for k in range(4)) for n in range(16)], dtype=np.uint64)
-#: A counter holds the words of one part of a line.
-_PART_WORDS = 1 << 15
+def most_edits(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Edits between a line of each size and the longest line that can be similar to it."""
+    return np.floor((1 - similarity) * np.floor(sizes / similarity + 1e-9) + 1e-9).astype(np.int64)
 
 
-def _simhash(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Two 64-bit words per line: the bits that most of its words' hashes have."""
-    parts = -(-sizes // _PART_WORDS)
-    first = np.cumsum(parts) - parts
-    bounds = np.stack([np.repeat(starts, parts) + _PART_WORDS * W.ranges(np.zeros(len(parts), dtype=np.int64), parts), np.repeat(starts + sizes, parts)], axis=1)
-    bounds[:, 1] = np.minimum(bounds[:, 1], bounds[:, 0] + _PART_WORDS)
-    halves = hashes, W.mix(hashes)
-    counters = np.zeros((len(bounds), 32), dtype=np.uint64)
-    for k in range(32):
-        spread = np.append(_SPREAD[(halves[k // 16] >> np.uint64(4 * (k % 16))) & np.uint64(15)], np.uint64(0))
-        counters[:, k] = np.add.reduceat(spread, bounds.ravel())[::2]
-    counts = np.add.reduceat(counters.view(np.uint16).astype(np.int64), first, axis=0)
-    return np.packbits(2 * counts > sizes[:, None], axis=1).view(np.int64)
+def run_words(min_words: int, similarity: float) -> int:
+    """The longest run, up to ``RUN`` words, that no line can lose all of by its edits."""
+    sizes = np.arange(max(min_words, 1), 1000)
+    edits = most_edits(sizes, similarity)
+    return max(1, min([RUN, *(sizes // (edits + 1))[edits > 0].tolist()]))
 
 
-def different_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each different line: ``key``, how often it stands in the corpus, where first, and its SimHash."""
+def _runs(words: W.Words, starts: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``length`` words in each line, and the number of the line."""
+    counts = np.maximum(sizes - length + 1, 0)
+    at = W.ranges(starts, counts)
+    total = np.zeros(len(at), dtype=np.uint64)
+    for k, factor in enumerate(W.constants(length, 31)):
+        total += words.hashes[at + k] * factor
+    return W.mix(total) >> np.uint64(16), np.repeat(np.arange(len(starts)), counts)
+
+
+def common_runs(docs: DataFrame, min_words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common runs in a sample of documents, ascending, and how often they stand there."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in W.blocks(batches):
+            words = W.split_words(block, W.ALPHANUMERIC)
+            _, _, starts, sizes, _ = _lines(words, min_words)
+            runs, counts = np.unique(_runs(words, starts, sizes, length)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
+    counted = sample.mapInArrow(read, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where("n > 2")
+    found = counted.orderBy(F.desc("n"), "run").limit(COMMON_RUNS).toArrow().sort_by("run")
+    return found["run"].to_numpy().astype(np.uint64), found["n"].to_numpy().astype(np.uint64)
+
+
+def _posts(words: W.Words, starts: np.ndarray, sizes: np.ndarray, length: int, similarity: float, common: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    """Each line's first runs, one more than its edits can change; none if it bears no edit."""
+    edits = most_edits(sizes, similarity)
+    runs, lines = _runs(words, starts, np.where(edits > 0, sizes, 0), length)
+    at, known = W.find(common[0], runs)
+    runs[known] |= np.minimum(common[1][at[known]], np.uint64(0x7FFF)) << np.uint64(48)
+    order = np.lexsort((runs, lines))
+    runs, lines = runs[order], lines[order]
+    place = np.arange(len(lines)) - np.searchsorted(lines, lines)
+    first = place <= length * edits[lines]
+    first[1:] &= (runs[1:] != runs[:-1]) | (lines[1:] != lines[:-1])
+    return W.long_lists(runs[first], np.searchsorted(lines[first], np.arange(len(starts) + 1)))
+
+
+def _parities(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two 64-bit words per line: for each of 128 classes of words, whether the line has an odd number."""
+    bits = np.uint64(1) << (hashes & np.uint64(63))
+    upper = (hashes >> np.uint64(6)) & np.uint64(1) == 1
+    bounds = np.stack([starts, starts + sizes], axis=1).ravel()
+    halves = [np.bitwise_xor.reduceat(np.append(np.where(half, bits, np.uint64(0)), np.uint64(0)), bounds)[::2] for half in (upper, ~upper)]
+    return np.stack(halves, axis=1).view(np.int64)
+
+
+def different_lines(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Each different line: ``key``, how often it stands in the corpus, where first, its size, parities and posted runs."""
+    length = run_words(min_words, similarity)
+    common = common_runs(docs, min_words, length)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in W.blocks(batches):
             words = W.split_words(block, W.ALPHANUMERIC)
             texts, lines, starts, sizes, keys = _lines(words, min_words)
             if len(keys):
-                sim = _simhash(words.hashes, starts, sizes)
-                columns = [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(texts)), pa.array(lines.astype(np.int32)), pa.array(sim[:, 0].copy()), pa.array(sim[:, 1].copy())]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "sim_a", "sim_b"])
+                odd = _parities(words.hashes, starts, sizes)
+                columns = [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(texts)), pa.array(lines.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(odd[:, 0].copy()), pa.array(odd[:, 1].copy()), _posts(words, starts, sizes, length, similarity, common)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "size", "odd_a", "odd_b", "runs"])
 
-    found = docs.select("doc_id", "text").mapInArrow(read, "key long, doc_id long, line int, sim_a long, sim_b long")
-    return found.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"), F.min("sim_a").alias("sim_a"), F.min("sim_b").alias("sim_b"))
+    found = docs.select("doc_id", "text").mapInArrow(read, "key long, doc_id long, line int, size int, odd_a long, odd_b long, runs array<long>")
+    return found.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"), *(F.first(c).alias(c) for c in ("size", "odd_a", "odd_b", "runs")))
 
 
 def occurrences(docs: DataFrame, keys: DataFrame, min_words: int, with_text: bool = False) -> DataFrame:
@@ -110,40 +158,51 @@ def occurrences(docs: DataFrame, keys: DataFrame, min_words: int, with_text: boo
     return docs.select("doc_id", "text").mapInArrow(read, "key long, plain string" if with_text else "key long, doc_id long, line int")
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines that share a SimHash block and are similar enough."""
-    sims = [F.expr(f"{s} {part}") for s in ("sim_a", "sim_b") for part in ("& 4294967295",)] + [F.shiftrightunsigned(s, 32) for s in ("sim_a", "sim_b")]
-    blocks = F.array(*(F.struct(F.lit(k).alias("k"), b.alias("bits")) for k, b in enumerate(sims)))
-    posted = lines.select("key", "n", "sim_a", "sim_b", F.explode(blocks).alias("block"))
-    shared = posted.groupBy("block").agg(F.count("*").alias("lines")).where("lines > 1").select("block")
-    posted = scratch.keep(posted.join(shared, "block"))
-    order = Window.partitionBy("block").orderBy(F.desc("n"), "key")
-    hubs = posted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
-    pairs = scratch.keep(
-        posted.select("block", F.col("key").alias("b"), F.col("sim_a").alias("b_1"), F.col("sim_b").alias("b_2"))
-        .join(hubs.select("block", F.col("key").alias("a"), F.col("sim_a").alias("a_1"), F.col("sim_b").alias("a_2")), "block")
-        .where("a <> b")
-        .where(F.expr("bit_count(a_1 ^ b_1) + bit_count(a_2 ^ b_2)") <= FURTHEST)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def meeting_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Lines under every posted ``run`` that several have, with their ``place`` by frequency."""
+    posted = lines.select("key", F.explode("runs").alias("run"))
+    shared = posted.withColumn("lines", F.count("*").over(Window.partitionBy("run"))).where("lines > 1")
+    order = Window.partitionBy("run").orderBy(F.desc("n"), "key")
+    known = scratch.keep(shared).join(lines.select("key", "n", "size", "odd_a", "odd_b"), "key")
+    return scratch.keep(known.withColumn("place", F.row_number().over(order)))
+
+
+def pairs_within(left: DataFrame, right: DataFrame, similarity: float, apart: str) -> DataFrame:
+    """Pairs ``a``, ``b`` under equal runs for which ``apart`` holds and that sizes and parities don't rule out."""
+    allowed = f"floor({1 - similarity!r}D * greatest(a.size, b.size) + 1e-9)"
+    return (
+        left.alias("a")
+        .join(right.alias("b"), F.expr(f"a.run = b.run and {apart} and abs(a.size - b.size) <= {allowed} and bit_count(a.odd_a ^ b.odd_a) + bit_count(a.odd_b ^ b.odd_b) <= 2 * {allowed}"))
+        .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
         .distinct()
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    plain = occurrences(docs, wanted, min_words, with_text=True).groupBy("key").agg(F.first("plain").alias("plain"))
-    plain = scratch.keep(plain.join(wanted, "key", "left_semi"))
-    allowed = F.floor((1 - similarity) * F.greatest(F.length("a_plain"), F.length("b_plain")) + 1e-9).cast("int")
+
+
+def verified(pairs: DataFrame, plain: DataFrame, similarity: float) -> DataFrame:
+    """Those pairs whose edit similarity over words is enough."""
+    allowed = f"cast(floor({1 - similarity!r}D * greatest(length(a_plain), length(b_plain)) + 1e-9) as int)"
     return (
         pairs.join(plain.select(F.col("key").alias("a"), F.col("plain").alias("a_plain")), "a")
         .join(plain.select(F.col("key").alias("b"), F.col("plain").alias("b_plain")), "b")
-        .where(F.abs(F.length("a_plain") - F.length("b_plain")) <= allowed)
-        .where(F.levenshtein("a_plain", "b_plain") <= allowed)
+        .where(F.expr(f"levenshtein(a_plain, b_plain, {allowed}) >= 0"))
         .select("a", "b")
     )
 
 
+def similar_lines(docs: DataFrame, lines: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
+    """Pairs ``a``, ``b`` of different lines that meet under a run and are similar enough."""
+    met = meeting_lines(lines, scratch)
+    pairs = scratch.keep(pairs_within(met.where(F.col("place") <= HUBS), met, similarity, "a.key <> b.key"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    plain = occurrences(docs, wanted, min_words, with_text=True).groupBy("key").agg(F.first("plain").alias("plain"))
+    plain = scratch.keep(plain.join(wanted, "key", "left_semi"))
+    return verified(pairs, plain, similarity)
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``lines``: the numbers of its lines that stand elsewhere before."""
     scratch = Scratch(docs.sparkSession, "line-dedup")
-    lines = scratch.keep(different_lines(docs, min_words))
+    lines = scratch.keep(different_lines(docs, min_words, similarity))
     groups = connected_components(similar_lines(docs, lines, min_words, similarity, scratch), scratch)
     grouped = lines.join(groups, lines["key"] == groups["node"], "left").where("n > 1 or component is not null").select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))

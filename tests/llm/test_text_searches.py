@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 
 from landfall.llm import decontamination, license_scan, line_dedup
@@ -30,17 +32,27 @@ def test_the_first_of_equal_and_fuzzy_lines_stays(spark):
     got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert got[0] == f"one\n{line}\ntwo"
     assert got[1] == "three"
-    assert got[2] in (f"four\n{fuzzy}", "four")  # short lines may miss each other's SimHash blocks
+    assert got[2] == "four"
     assert (got[3], got[4], got[5]) == ("one\ntwo", None, "")
 
 
-def test_most_long_lines_with_one_changed_word_are_found(spark):
-    lines = [" ".join(f"w{k}x{i}" for i in range(200)) for k in range(20)]
-    changed = [line.replace("x150", "x15y") for line in lines]
+def edited(line, edits, rng):
+    """The line with words replaced, put in or taken out."""
+    words = line.split()
+    for _ in range(edits):
+        at = rng.randrange(len(words))
+        words[at : at + rng.randint(0, 1)] = [f"new{rng.random()}"[:12].replace(".", "")] * rng.randint(0, 1)
+    return " ".join(words)
+
+
+def test_all_lines_within_the_allowed_edits_are_found(spark):
+    rng = random.Random(5)
+    lines = [" ".join(f"w{rng.randrange(500)}" for _ in range(n)) for n in (10, 20, 50, 200) for _ in range(25)]
+    changed = [edited(line, len(line.split()) // 11 or 1, rng) for line in lines]
+    changed = [c if len(c.split()) >= 10 else line.replace(line.split()[4], "other", 1) for c, line in zip(changed, lines, strict=True)]
     got = [r.text for r in line_dedup.without_repeated_lines(documents(spark, lines + changed)).orderBy("doc_id").collect()]
-    assert got[:20] == lines
-    assert set(got[20:]) <= {"", *changed}
-    assert got[20:].count("") >= 12
+    assert got[:100] == lines
+    assert got[100:] == [""] * 100
 
 
 def test_line_dedup_bears_odd_and_empty_tables(spark):
