@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import words as W
 from landfall.llm.components import connected_components
+from landfall.llm.crowds import hub_pairs, open_pairs
 from landfall.llm.sieve import Sieve
 from landfall.llm.storage import Scratch
 
@@ -33,8 +34,6 @@ MIN_WORDS = 5
 SIMILARITY = 0.9
 #: Words in a run, where lines are long enough for their edits.
 RUN = 3
-#: Lines that a run's lines are compared with: its most frequent ones.
-HUBS = 8
 #: One document of so many shows which runs are common. That sets their order, not what is found.
 SAMPLED = 16
 COMMON_RUNS = 1 << 16
@@ -159,29 +158,22 @@ def occurrences(docs: DataFrame, keys: DataFrame, min_words: int, with_text: boo
 
 
 def meeting_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lines under every posted ``run`` that several have, with their ``place`` by frequency."""
-    posted = lines.select("key", F.explode("runs").alias("run"))
-    shared = posted.withColumn("lines", F.count("*").over(Window.partitionBy("run"))).where("lines > 1")
-    order = Window.partitionBy("run").orderBy(F.desc("n"), "key")
-    known = scratch.keep(shared).join(lines.select("key", "n", "size", "odd_a", "odd_b"), "key")
+    """Lines (``node``) under every posted run (``value``) that several have, the most frequent first."""
+    posted = lines.select("key", F.explode("runs").alias("value"))
+    shared = posted.withColumn("holders", F.count("*").over(Window.partitionBy("value"))).where("holders > 1")
+    order = Window.partitionBy("value").orderBy(F.desc("n"), "node")
+    known = scratch.keep(shared).join(lines.select("key", "n", "size", "odd_a", "odd_b"), "key").withColumnRenamed("key", "node")
     return scratch.keep(known.withColumn("place", F.row_number().over(order)))
 
 
-def pairs_within(left: DataFrame, right: DataFrame, similarity: float, apart: str) -> DataFrame:
-    """Pairs ``a``, ``b`` under equal runs for which ``apart`` holds and that sizes and parities don't rule out."""
-    allowed = f"floor({1 - similarity!r}D * greatest(a.size, b.size) + 1e-9)"
-    return (
-        left.alias("a")
-        .join(right.alias("b"), F.expr(f"a.run = b.run and {apart} and abs(a.size - b.size) <= {allowed} and bit_count(a.odd_a ^ b.odd_a) + bit_count(a.odd_b ^ b.odd_b) <= 2 * {allowed}"))
-        .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
-        .distinct()
-    )
-
-
-def verified(pairs: DataFrame, plain: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs whose edit similarity over words is enough."""
+def verified(docs: DataFrame, pairs: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
+    """Those pairs of lines whose edit similarity over words is enough."""
+    pairs = scratch.keep(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    plain = occurrences(docs, wanted, min_words, with_text=True).groupBy("key").agg(F.first("plain").alias("plain"))
+    plain = scratch.keep(plain.join(wanted, "key", "left_semi"))
     allowed = f"cast(floor({1 - similarity!r}D * greatest(length(a_plain), length(b_plain)) + 1e-9) as int)"
-    return (
+    return scratch.keep(
         pairs.join(plain.select(F.col("key").alias("a"), F.col("plain").alias("a_plain")), "a")
         .join(plain.select(F.col("key").alias("b"), F.col("plain").alias("b_plain")), "b")
         .where(F.expr(f"levenshtein(a_plain, b_plain, {allowed}) >= 0"))
@@ -189,21 +181,21 @@ def verified(pairs: DataFrame, plain: DataFrame, similarity: float) -> DataFrame
     )
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines that meet under a run and are similar enough."""
+def similar_groups(docs: DataFrame, lines: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
+    """``node`` and ``component`` of all lines that similar lines link with others."""
     met = meeting_lines(lines, scratch)
-    pairs = scratch.keep(pairs_within(met.where(F.col("place") <= HUBS), met, similarity, "a.key <> b.key"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    plain = occurrences(docs, wanted, min_words, with_text=True).groupBy("key").agg(F.first("plain").alias("plain"))
-    plain = scratch.keep(plain.join(wanted, "key", "left_semi"))
-    return verified(pairs, plain, similarity)
+    allowed = f"floor({1 - similarity!r}D * greatest(a.size, b.size) + 1e-9)"
+    similar = f"abs(a.size - b.size) <= {allowed} and bit_count(a.odd_a ^ b.odd_a) + bit_count(a.odd_b ^ b.odd_b) <= 2 * {allowed}"
+    groups = scratch.keep(connected_components(verified(docs, hub_pairs(met, similar), min_words, similarity, scratch), scratch))
+    more = verified(docs, open_pairs(met, groups, similar), min_words, similarity, scratch)
+    return connected_components(groups.toDF("a", "b").union(more), scratch) if more.take(1) else groups
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``lines``: the numbers of its lines that stand elsewhere before."""
     scratch = Scratch(docs.sparkSession, "line-dedup")
     lines = scratch.keep(different_lines(docs, min_words, similarity))
-    groups = connected_components(similar_lines(docs, lines, min_words, similarity, scratch), scratch)
+    groups = similar_groups(docs, lines, min_words, similarity, scratch)
     grouped = lines.join(groups, lines["key"] == groups["node"], "left").where("n > 1 or component is not null").select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     keepers = scratch.keep(grouped.join(kept, "component").select("key", "kept"))

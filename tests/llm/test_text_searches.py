@@ -55,6 +55,19 @@ def test_all_lines_within_the_allowed_edits_are_found(spark):
     assert got[100:] == [""] * 100
 
 
+def test_similar_lines_far_from_a_crowd_meet(spark):
+    base = [f"w{i}" for i in range(40)]
+
+    def variant(k, places):
+        return " ".join(f"v{k}x{i}" if i in places else w for i, w in enumerate(base))
+
+    # Frequent variants, each unlike all others, and two rare ones that are like each other only.
+    crowd = [variant(k, range(k % 4, 30, 4)) for k in range(12)]
+    pair = [variant(99, range(0, 30, 4)), variant(99, range(0, 33, 4))]
+    got = [r.text for r in line_dedup.without_repeated_lines(documents(spark, [*pair, *crowd, *crowd])).orderBy("doc_id").collect()]
+    assert got == [pair[0], "", *crowd, *[""] * 12]
+
+
 def test_line_dedup_bears_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     got = line_dedup.drop_repeated_lines(docs)
