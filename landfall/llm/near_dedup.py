@@ -12,9 +12,9 @@ shingles. Two documents whose shingle sets are similar agree on many of them:
 4. Pairs with at least ``m`` agreements are confirmed on their full shingle
    sets, and linked documents form groups.
 
-Under a value that very many classes share, all pairs are never formed: each
-class meets the ``HUBS`` classes whose signatures are the most common. Copies
-of one text are all close to its plainest version, so they meet there.
+Under a value that very many classes share, each class first meets the few
+whose signatures are the most common. Classes that this has not put into one
+group are then compared in full.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 
 from landfall.llm import words as W
 from landfall.llm.components import connected_components
+from landfall.llm.crowds import hub_pairs, open_pairs
 from landfall.llm.storage import Scratch
 
 COORDINATES = 32
-HUBS = 8
 #: Share of true pairs, just at the similarity asked for, that the match count may miss.
 MISSED = 0.001
 
@@ -50,6 +50,8 @@ def least_matches(similarity: float, coordinates: int = COORDINATES, missed: flo
 def signatures(docs: DataFrame, shingle_words: int, coordinates: int = COORDINATES) -> DataFrame:
     """Per document: its number of distinct shingles, a 128-bit print of the set, its signature.
 
+    ``low_a`` and ``low_b`` hold four bits of each of the first 32 signature values.
+
     ``docs`` has ``doc_id`` and ``text``. Without words the signature is empty.
     """
     factors, salts = W.constants(coordinates, 21), W.constants(coordinates, 22)
@@ -68,13 +70,16 @@ def signatures(docs: DataFrame, shingle_words: int, coordinates: int = COORDINAT
                 for k in range(coordinates):
                     values[:, k] = np.minimum.reduceat((grams ^ salts[k]) * factors[k], at)
                 values = W.mix(values + salts)
+            low = np.zeros((2, len(sizes)), dtype=np.uint64)
+            for k in range(min(coordinates, 32)):
+                low[k // 16, full] |= (values[:, k] & np.uint64(15)) << np.uint64(4 * (k % 16))
             lists = np.concatenate([[0], np.cumsum(np.where(sizes > 0, coordinates, 0))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)), W.long_lists(values.ravel(), lists)],
-                ["doc_id", "n_shingles", "print_a", "print_b", "signature"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)), W.long_lists(values.ravel(), lists), pa.array(low[0].view(np.int64)), pa.array(low[1].view(np.int64))],
+                ["doc_id", "n_shingles", "print_a", "print_b", "signature", "low_a", "low_b"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, print_a long, print_b long, signature array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, print_a long, print_b long, signature array<long>, low_a long, low_b long")
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -88,12 +93,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(gather, "doc_id long, grams array<long>")
 
 
-def candidate_pairs(classes: DataFrame, matches: int, coordinates: int = COORDINATES) -> DataFrame:
-    """Pairs ``a``, ``b`` of classes that meet under one of their rarest signature values.
-
-    ``classes`` has ``doc_id`` and ``signature``. A value's lists are compared
-    whole up to ``HUBS`` + 1 classes.
-    """
+def meeting_classes(classes: DataFrame, matches: int, coordinates: int = COORDINATES) -> DataFrame:
+    """Classes (``node``) under each of their rarest signature values (``value``) that several have."""
     posted = classes.select("doc_id", F.explode("signature").alias("value"))
     shared = posted.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     spare = coordinates - matches + 1
@@ -107,15 +108,15 @@ def candidate_pairs(classes: DataFrame, matches: int, coordinates: int = COORDIN
         .select("doc_id", "common", F.explode(F.slice("held", 1, F.col("places"))).alias("post"))
         .select("doc_id", "common", F.col("post.value").alias("value"))
     )
-    order = Window.partitionBy("value").orderBy(F.desc("common"), "doc_id")
-    hubs = ranked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
-    return (
-        ranked.select("value", F.col("doc_id").alias("b"))
-        .join(hubs.select("value", F.col("doc_id").alias("a")), "value")
-        .where("a <> b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    each = Window.partitionBy("value")
+    known = ranked.join(classes.select("doc_id", "n_shingles", "low_a", "low_b"), "doc_id").withColumnRenamed("doc_id", "node")
+    return known.withColumns({"place": F.row_number().over(each.orderBy(F.desc("common"), "node")), "holders": F.count("*").over(each)}).where("holders > 1")
+
+
+def may_agree(matches: int, similarity: float, coordinates: int) -> str:
+    """A condition on classes ``a`` and ``b`` that all pairs with enough agreements meet."""
+    differ = [f"bit_count((x | shiftrightunsigned(x, 1) | shiftrightunsigned(x, 2) | shiftrightunsigned(x, 3)) & {0x1111111111111111})".replace("x", f"(a.{c} ^ b.{c})") for c in ("low_a", "low_b")]
+    return f"least(a.n_shingles, b.n_shingles) >= {similarity!r}D * greatest(a.n_shingles, b.n_shingles) and {' + '.join(differ)} <= {coordinates - matches}"
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, coordinates: int = COORDINATES) -> DataFrame:
@@ -134,21 +135,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     matches = least_matches(similarity, coordinates)
     signed = scratch.keep(signatures(docs, shingle_words, coordinates))
     key = ["print_a", "print_b", "n_shingles"]
-    classes = scratch.keep(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
-    pairs = candidate_pairs(classes, matches, coordinates)
+    classes = scratch.keep(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("signature", "low_a", "low_b"))))
+    met = scratch.keep(meeting_classes(classes, matches, coordinates))
     side = classes.select("doc_id", "n_shingles", "signature")
     left, right = (side.select(*(F.col(c).alias(f"{p}_{c}") for c in side.columns)) for p in "ab")
     agreeing = F.aggregate(F.zip_with("a_signature", "b_signature", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
     small, large = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
-    counted = scratch.keep(
-        pairs.join(left, F.col("a") == F.col("a_doc_id"))
-        .join(right, F.col("b") == F.col("b_doc_id"))
-        .where(small >= F.lit(similarity) * large)
-        .where(agreeing >= matches)
-        .select("a", "b")
-    )
-    links = confirm(docs, counted, shingle_words, similarity, scratch)
-    found = connected_components(links, scratch)
+
+    def links(pairs: DataFrame) -> DataFrame:
+        counted = scratch.keep(
+            pairs.join(left, F.col("a") == F.col("a_doc_id"))
+            .join(right, F.col("b") == F.col("b_doc_id"))
+            .where(small >= F.lit(similarity) * large)
+            .where(agreeing >= matches)
+            .select("a", "b")
+        )
+        return scratch.keep(confirm(docs, counted, shingle_words, similarity, scratch))
+
+    similar = may_agree(matches, similarity, coordinates)
+    found = scratch.keep(connected_components(links(hub_pairs(met, similar)), scratch))
+    more = links(open_pairs(met, found, similar))
+    if more.take(1):
+        found = connected_components(found.toDF("a", "b").union(more), scratch)
     labels = (
         classes.select(*key, F.col("doc_id").alias("node"), "copies")
         .join(found, "node", "left")

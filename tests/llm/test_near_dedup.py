@@ -1,7 +1,7 @@
 import random
 import re
 
-from landfall.llm import components, near_dedup
+from landfall.llm import components, crowds, near_dedup
 from landfall.llm.storage import Scratch
 from tests.llm.odd_rows import documents, odd_documents
 
@@ -61,3 +61,24 @@ def test_components_of_a_long_chain(spark):
     got = {(r.node, r.component) for r in components.connected_components(links, Scratch(spark, "chain")).collect()}
     assert got == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
     assert components.connected_components(links.limit(0), Scratch(spark, "none")).count() == 0
+
+
+def test_pairs_far_from_the_hubs_of_a_value_are_formed(spark):
+    posted = spark.createDataFrame([(1, k, k + 1, 30, k // 3) for k in range(30)], "value long, node long, place int, holders long, kind int")
+    groups = spark.createDataFrame([(27, 27), (28, 27)], "node long, component long")
+    met = crowds.hub_pairs(posted, "a.kind = b.kind").union(crowds.open_pairs(posted, groups, "a.kind = b.kind"))
+    wanted = {(a, b) for a in range(30) for b in range(a + 1, 30) if a // 3 == b // 3}
+    assert sorted(tuple(r) for r in met.collect()) == sorted(wanted - {(27, 28)})
+
+
+def test_copies_of_copies_are_one_group(spark):
+    rng = random.Random(8)
+    texts = [[f"w{rng.randrange(5000)}" for _ in range(150)]]
+    for k in range(250):
+        copy = list(rng.choice(texts))
+        for _ in range(3):
+            copy[rng.randrange(150)] = f"c{k}x{rng.randrange(9)}"
+        texts.append(copy)
+    texts = [" ".join(t) for t in texts]
+    got = near_dedup.near_duplicates(documents(spark, texts), 3, 0.85).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in got] == groups_by_hand(texts, 3, 85)
