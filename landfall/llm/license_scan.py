@@ -10,6 +10,9 @@ template's distinct words. The join is exact and rarely looks at a line:
 - A line of fewer words than the template needs is passed over by its length.
 - The template's words before the first shared one are missing for good, so a
   first match far down the order rules the line out by its position.
+
+A notice that is wrapped over lines is found the same way in runs of words that
+cross line breaks, but no blank line, and are about as long as the template.
 """
 
 from __future__ import annotations
@@ -96,6 +99,7 @@ class TemplateIndex:
     def __init__(self, templates: tuple, counts: dict[int, int], contained: float) -> None:
         self.labels = [label for label, _ in templates]
         self.words = [np.array(sorted(set(word_hashes(t).tolist()), key=lambda w: (counts.get(w, 0), w)), dtype=np.uint64) for _, t in templates]
+        self.spans = [ceil(len(word_hashes(t)) / contained) for _, t in templates]
         self.needed = [ceil(contained * len(w) - 1e-9) for w in self.words]
         posts = sorted((int(w), k, i) for k, ws in enumerate(self.words) for i, w in enumerate(ws[: len(ws) - self.needed[k] + 1]))
         self.keys = np.unique(np.array([p[0] for p in posts], dtype=np.uint64))
@@ -122,6 +126,43 @@ class TemplateIndex:
                 found.append((int(start), k, shared / len(self.words[k])))
         return found
 
+    def search_wrapped(self, words: W.Words) -> list[tuple[int, int, float]]:
+        """(First word, template, share contained) for runs over several lines that hold enough of a template.
+
+        A template is passed over where another one explains the same words better.
+        """
+        at, known = W.find(self.keys, words.hashes)
+        hits = np.flatnonzero(known)
+        if not len(hits):
+            return []
+        lines, parts = paragraphs(words)
+        found: dict[tuple[int, int], float] = {}
+        for place, key in zip(hits.tolist(), at[hits].tolist(), strict=True):
+            first, last = np.searchsorted(parts, [parts[place], parts[place] + 1]).tolist()
+            for k, _ in self.posts[key]:
+                span = self.spans[k]
+                low, high = max(first, place - span + 1), min(last, place + span)
+                if lines[low] == lines[high - 1] or np.isin(self.words[k], words.hashes[low:high]).sum() < self.needed[k]:
+                    continue
+                runs = [(s, min(s + span, high)) for s in range(low, place + 1)]
+                shared, start, end = max((int(np.isin(self.words[k], words.hashes[s:e]).sum()), -s, e) for s, e in runs)
+                share = shared / len(self.words[k])
+                if shared < self.needed[k] or lines[-start] == lines[end - 1]:
+                    continue
+                held = self.words[k][np.isin(self.words[k], words.hashes[-start:end])]
+                around = words.hashes[max(first, -start - max(self.spans)) : min(last, end + max(self.spans))]
+                if not any(np.isin(held, other).all() and np.isin(other, around).mean() > share for other in self.words):
+                    found[-start, k] = share
+        return [(start, k, share) for (start, k), share in found.items()]
+
+
+def paragraphs(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending numbers for the line and the paragraph of each word; lines without words part paragraphs."""
+    texts, lines = W.lines_of(words)
+    new = np.ones(len(lines), dtype=bool)
+    new[1:] = (texts[1:] != texts[:-1]) | (lines[1:] > lines[:-1] + 1)
+    return line_numbers(words), np.cumsum(new)
+
 
 def scan_licenses(docs: DataFrame, phrases: tuple = PHRASES, templates: tuple = TEMPLATES, contained: float = CONTAINED) -> DataFrame:
     """The licenses that each row of ``docs`` (``doc_id``, ``text``) names.
@@ -130,7 +171,7 @@ def scan_licenses(docs: DataFrame, phrases: tuple = PHRASES, templates: tuple =
     ``last_word`` (where the first and the last of them start, from 0; else null),
     ``base_labels`` (of phrases), ``labels`` (of phrases and notices; both sorted
     and joined by commas) and ``score``: 1 with a phrase, else the largest share
-    of a notice that a line holds, else 0. Of notices on one line only those with
+    of a notice that a line or a wrapped run of words holds, else 0. Of notices on one line only those with
     the largest share count. Null and empty texts have zeros and empty labels.
     """
     vocabulary = np.unique(np.concatenate([word_hashes(t) for _, t in templates]))
@@ -150,6 +191,9 @@ def scan_licenses(docs: DataFrame, phrases: tuple = PHRASES, templates: tuple =
             for start, held in lines.items():
                 text = int(np.searchsorted(words.firsts, start, side="right")) - 1
                 notices.setdefault(text, set()).update(x for x in held if x[0] == max(held)[0])
+            for start, k, share in index.search_wrapped(words):
+                text = int(np.searchsorted(words.firsts, start, side="right")) - 1
+                notices.setdefault(text, set()).add((share, index.labels[k]))
             rows = []
             for text, n in enumerate(words.counts.tolist()):
                 places, more = base.get(text, []), notices.get(text, set())

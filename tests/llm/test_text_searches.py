@@ -93,6 +93,16 @@ def test_licenses_by_phrase_and_by_notice(spark):
     assert license_scan.scan_licenses(odd_documents(spark)).count() == 11
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    import textwrap
+
+    long = [(label, text) for label, text in license_scan.TEMPLATES if len(text.split()) > 15]
+    wrapped = ["Some code.\n\n" + "\n".join(f" * {x}" for x in textwrap.wrap(text, 50)) + "\nand more" for _, text in long]
+    apart = wrapped[0].replace("\n * ", "\n\n * ")
+    got = [(r.labels, r.score) for r in license_scan.scan_licenses(documents(spark, [*wrapped, apart])).orderBy("doc_id").collect()]
+    assert got == [*((label, 1.0) for label, _ in long), ("", 0.0)]
+
+
 def test_prefix_index_finds_what_comparing_all_words_finds():
     index = license_scan.TemplateIndex((("x", "a b c d e f g h i j"),), {}, 0.8)
     assert index.needed == [8]
