@@ -124,8 +124,13 @@ def split_words(texts: pa.Array, members: np.ndarray, fold: bool = True) -> Word
     """Cut texts into words of the byte class ``members``; ``fold`` lower-cases A-Z first."""
     data, offsets = text_bytes(texts)
     data = (_FOLD if fold else _KEEP)[data]
+    return cut_words(data, offsets, members[data])
+
+
+def cut_words(data: np.ndarray, offsets: np.ndarray, member: np.ndarray) -> Words:
+    """Words of the texts in ``data``: runs of the bytes that ``member`` marks."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = members[data]
+    inside[1:-1] = member
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     full = np.flatnonzero(np.diff(offsets) > 0)
@@ -135,6 +140,24 @@ def split_words(texts: pa.Array, members: np.ndarray, fold: bool = True) -> Word
     return Words(data, hash_spans(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
+def latin_words(texts: pa.Array) -> Words:
+    """Runs of A-Z, a-z and the characters U+00C0 to U+00FF, with only A-Z in lower case."""
+    data, offsets = text_bytes(texts)
+    data = _FOLD[data]
+    # In UTF-8 those characters are the byte 0xC3 and one more.
+    lead = data == 0xC3
+    member = ((data >= 97) & (data <= 122)) | lead
+    member[1:] |= lead[:-1]
+    return cut_words(data, offsets, member)
+
+
+def span_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte spans of ``data`` as an Arrow string column."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[ranges(starts, sizes)])).cast(pa.string())
+
+
 def char_grams(words: Words, chosen: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the ``size``-character runs of the chosen words, and how many each has.
 
