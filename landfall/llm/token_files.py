@@ -20,6 +20,7 @@ and reports it in the list, so what a lost or repeated task has left is never re
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Iterator
@@ -42,22 +43,90 @@ MAGIC = b"LFTOKEN1"
 SAMPLED = 2000
 SHORT = 8192
 DICTIONARY_BYTES = 1 << 16
+#: Bytes of text that are encoded together: the more there are, the more words repeat.
+BLOCK_BYTES = 1 << 21
+#: Bytes that a task may keep of encoded words.
+REMEMBERED = 1 << 27
+_MARKS = ~W.byte_class(b",.;:!?'\"()-")
+_LETTERS = ~W.byte_class(bytes([*range(65, 91), *range(97, 123)]))
 _INDEX = np.dtype([("doc_id", "<i8"), ("end", "<u8"), ("n_tokens", "<u8")])
 _HEADER = len(MAGIC) + 1 + 32
 _TRAILER = 8 + len(MAGIC)
 
 
+class Encoder:
+    """A tokenizer that encodes each different word once and remembers it.
+
+    A byte-level tokenizer first cuts a text into words and encodes each by
+    itself. Where such a cut is certain, words can be encoded apart from their
+    texts with the same result. Tokenizers of another kind get whole texts.
+    """
+
+    def __init__(self, definition: str) -> None:
+        # Spark runs a task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        cutter = parts["pre_tokenizer"] or {}
+        special = pa.array([t["content"] for t in parts["added_tokens"]], pa.large_string())
+        by_words = parts["normalizer"] is None and cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not cutter["add_prefix_space"]
+        self.by_words = by_words and len(word_starts(*W.text_bytes(special))) == len(special)
+        self.known: dict[int, bytes] = {}
+        self.held = 0
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        data, offsets = W.text_bytes(texts)
+        if not self.by_words or not len(data):
+            return [np.frombuffer(ids, dtype="<u4") for ids in self._encoded(texts.to_pylist())]
+        starts = word_starts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        keys, first, place = np.unique(W.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
+        keys = keys.tolist()
+        new = [i for i, key in enumerate(keys) if key not in self.known]
+        at = first[new]
+        for i, ids in zip(new, self._encoded(W.span_strings(data, starts[at], ends[at]).to_pylist()), strict=True):
+            self.known[keys[i]] = ids
+            self.held += len(ids) + 150
+        found = [self.known[key] for key in keys]
+        sizes = np.array([len(ids) for ids in found]) // 4
+        ids = np.frombuffer(b"".join(found), dtype="<u4")[W.ranges((np.cumsum(sizes) - sizes)[place], sizes[place])]
+        total = np.concatenate([[0], np.cumsum(sizes[place])])[np.searchsorted(starts, offsets)]
+        return [ids[a:b] for a, b in zip(total[:-1].tolist(), total[1:].tolist(), strict=True)]
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where a byte-level tokenizer is sure to start a new word.
+
+    That is at each text's start, at a single space between two visible
+    characters, and at a punctuation mark after a letter. Of the characters
+    beyond ASCII only U+00C0 to U+00FF count as visible; others just don't cut.
+    """
+    cut = np.zeros(len(data), dtype=bool)
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    visible = (data > 32) & (data < 127)
+    lead = data == 0xC3
+    ends_visible = visible.copy()
+    ends_visible[1:] |= lead[:-1]
+    cut[1:-1] |= (data[1:-1] == 32) & ends_visible[:-2] & (visible | lead)[2:]
+    cut[1:] |= _MARKS[data[1:]] & _LETTERS[data[:-1]]
+    return np.flatnonzero(cut)
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    # Spark runs a task per core already.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def _ids(texts: pa.Array, definition: str, end_id: int | None) -> Iterator[np.ndarray]:
     last = [] if end_id is None else [end_id]
-    for encoding in _tokenizer(definition).encode_batch_fast(texts.to_pylist(), add_special_tokens=False):
-        yield np.array(encoding.ids + last, dtype=np.uint32)
+    for ids in _encoder(definition).encode(texts):
+        yield np.append(ids, np.array(last, dtype=np.uint32))
 
 
 def _open(path: str) -> tuple[pafs.FileSystem, str]:
@@ -101,7 +170,7 @@ def write_tokens(docs: DataFrame, definition: str, folder: str, end_id: int | No
         out.write(dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = W.blocks(batches)
+        rows = W.blocks(batches, size=BLOCK_BYTES)
         first = next(rows, None)
         if first is None:
             return

@@ -219,8 +219,8 @@ def distinct(values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.nda
     return (np.concatenate(sets) if sets else values[:0]), np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Slices of each batch whose texts hold about ``BLOCK_BYTES``, with those texts."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of each batch whose texts hold about ``size`` bytes, with those texts."""
     for batch in batches:
         texts = large_strings(batch.column(column))
         if not len(texts):
@@ -228,7 +228,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         _, offsets = text_bytes(texts)
         at = 0
         while at < len(texts):
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
             yield batch.slice(at, end - at), texts.slice(at, end - at)
             at = end
 

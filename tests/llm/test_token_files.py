@@ -1,7 +1,9 @@
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,6 +31,19 @@ def test_files_give_every_document_back(spark, definition, tmp_path):
         start += len(ids)
 
 
+def test_words_encoded_apart_give_the_ids_of_whole_texts(definition):
+    rng = random.Random(2)
+    bits = ["word", "Don't", " ", "  ", "\n", "\t", ",", ".", "'s", "'", "é", "ß ", "日本", "\u00a0", "\u3000", "12", "-", "<|endoftext|>", "(a)", "😀", "ÿ", "|", "\x85"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 60))) for _ in range(3000)]
+    encoder = token_files.Encoder(definition)
+    assert encoder.by_words
+    expected = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.large_string()))] == expected
+    encoder.by_words = False
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.large_string()))] == expected
+
+
 def test_single_documents_can_be_read(spark, definition, tmp_path):
     token_files.write_tokens(documents(spark, [f"{PROSE} {i}" for i in range(200)]), definition, str(tmp_path / "t"))
     whole = {r.doc_id: r for r in token_files.read_tokens(spark, str(tmp_path / "t")).collect()}
