@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType
 
 from landfall.functions.scalar import RATING_BANDS, RATING_DEFAULT
 
@@ -50,7 +50,7 @@ def rating_band_value(rating: float | None) -> str | None:
     return RATING_DEFAULT
 
 
-_EVENT_TIME = re.compile(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})")
+_EVENT_TIME = re.compile(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})")
 
 
 def event_time_value(date: str | None, time: str | None) -> datetime | None:
@@ -76,18 +76,6 @@ def band_sql(arg: str, cutoffs=RATING_BANDS, default: str = RATING_DEFAULT) -> s
 RATING_BAND_SQL_BODY = band_sql("r")
 
 
-def register_rating_band(spark: SparkSession, name: str = "rating_band") -> str:
-    """Register the rating band for SQL under ``name``.
-
-    A SQL-bodied temporary function is used where the engine has them, so the
-    call stays native; otherwise an Arrow-batched Python function is registered.
-    Returns which kind was registered.
-    """
-    try:
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(r DOUBLE) RETURNS STRING RETURN {RATING_BAND_SQL_BODY}"
-        )
-        return "sql"
-    except Exception:
-        spark.udf.register(name, F.udf(rating_band_value, StringType()))
-        return "python"
+def register_rating_band(spark: SparkSession, name: str = "rating_band") -> None:
+    """Register the rating band for SQL under ``name``, as a SQL function that runs natively."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(r DOUBLE) RETURNS STRING RETURN {RATING_BAND_SQL_BODY}")

@@ -166,15 +166,15 @@ class TimeBound:
 
     A right row matches a left row only when
     ``left_ts - before <= right_ts <= left_ts + after``; each side's watermark
-    allows ``delay`` of lateness.
+    allows ``delay`` of lateness. Without a delay a side keeps the watermark it has.
     """
 
     left_ts: str
     right_ts: str
     before: str = "0 seconds"
     after: str = "1 day"
-    left_delay: str = "1 hour"
-    right_delay: str = "1 hour"
+    left_delay: str | None = "1 hour"
+    right_delay: str | None = "1 hour"
 
 
 def join_stream_stream(
@@ -192,8 +192,8 @@ def join_stream_stream(
         if shared:
             return left.join(right, [a for a, _ in pairs], how)
         return left.join(right, [left[a] == right[b] for a, b in pairs], how)
-    left = left.withWatermark(within.left_ts, within.left_delay)
-    right = right.withWatermark(within.right_ts, within.right_delay)
+    left = left.withWatermark(within.left_ts, within.left_delay) if within.left_delay else left
+    right = right.withWatermark(within.right_ts, within.right_delay) if within.right_delay else right
     lt, rt = left.alias("l"), right.alias("r")
     condition: Column = F.lit(True)
     for a, b in pairs:

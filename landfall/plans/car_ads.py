@@ -27,7 +27,7 @@ from landfall.plans.common import (
 from landfall.schemas import CAR_ADS
 from landfall.sources.files import csv_stream_scan, rate_limited_scan
 from landfall.streaming.runner import run_once
-from landfall.streaming.sinks import BatchSink, EpochFolderSink, json_file_sink
+from landfall.streaming.sinks import ALL_ROWS, BatchSink, ConsoleSink, EpochFolderSink, captured_console, json_file_sink, last_printed_table
 
 LISTING = ["car", "model", "price", "mileage", "year"]
 
@@ -205,3 +205,17 @@ def make_ad_counts(spark: SparkSession, drop: str, folder: str | None = None, *,
     counts = count_by(ads_stream(spark, drop, max_files), ["car"], "ads")
     result = complete_result(sort_by_keys(counts, ["car"], ascending=False), folder)
     return numbered(result, desc_nulls_last("car"))
+
+
+def year_ad_counts_console(spark: SparkSession, drop: str, folder: str | None = None, *, max_files: int | None = 10) -> DataFrame:
+    """Print the number of ads per model year after every batch, newest year first, whole and unshortened.
+
+    Returns the table printed last, as read from the console, with line numbers.
+    """
+    folder = prepare(spark, "year_ad_counts_console", folder)
+    counts = count_by(ads_stream(spark, drop, max_files), ["year"], "car_count").orderBy(*desc_nulls_last("year"))
+    with captured_console(spark) as printed:
+        run_once(counts, ConsoleSink(ALL_ROWS, truncate=False), mode="complete", checkpoint=f"{folder}/checkpoint")
+        lines = last_printed_table(printed())
+    rows = [(pos, None if year == "NULL" else int(year), int(n)) for pos, (year, n) in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, "pos int, year int, car_count long")

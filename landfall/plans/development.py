@@ -7,9 +7,13 @@ against ``2005`` all count, and a NULL key never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from landfall.functions.udfs import scalar_udf
 from landfall.operators.aggregates import count_and_avg
 from landfall.operators.joins import (
     join_checked,
@@ -20,12 +24,13 @@ from landfall.operators.joins import (
     join_stream_stream,
     join_three_way,
 )
+from landfall.operators.revisions import latest
 from landfall.plans.common import append_to_files, complete_result, emitted_rows, held, prepare
 from landfall.schemas import GDP_POPULATION, LIFE_EXPECTANCY
 from landfall.session import rocksdb_state
 from landfall.sources.files import csv_static_scan, csv_stream_scan, header_checked_scan, raw_stream_scan, split_by_header
 from landfall.streaming.runner import run_once
-from landfall.streaming.sinks import BatchSink, EpochFolderSink
+from landfall.streaming.sinks import BatchSink, EpochFolderSink, SplitSink
 
 KEYS = ["Country", "Year"]
 
@@ -43,9 +48,9 @@ def life_stream(spark: SparkSession, drop: str, max_files: int | None = None, fi
     return csv_stream_scan(spark, drop, LIFE_EXPECTANCY, max_files=max_files, file_column=file_column)
 
 
-def gdp_stream(spark: SparkSession, drop: str, max_files: int | None = None) -> DataFrame:
+def gdp_stream(spark: SparkSession, drop: str, max_files: int | None = None, file_column: str | None = None) -> DataFrame:
     """The GDP drop folder as a stream."""
-    return csv_stream_scan(spark, drop, GDP_POPULATION, max_files=max_files)
+    return csv_stream_scan(spark, drop, GDP_POPULATION, max_files=max_files, file_column=file_column)
 
 
 def status_year_life(life: DataFrame) -> DataFrame:
@@ -247,3 +252,54 @@ def header_checked_stream(
 
     run_once(raw, BatchSink(check), mode="append", checkpoint=f"{folder}/checkpoint")
     return accepted_sink.read_all(spark).drop("batch_id")
+
+
+def _trimmed(text: str) -> Column:
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
+def keyed_rows(rows: DataFrame, *values: Column) -> dict[str, DataFrame]:
+    """``kept``: rows with a country and a year, and the ``values`` asked for. ``rejects``: all others, unchanged."""
+    year = F.nullif(F.regexp_extract(_trimmed("Year"), r"^([0-9]{4})(\.0)?$", 1), F.lit("")).cast("int")
+    tidy = rows.withColumn("_year", year)
+    whole = F.coalesce(F.length("_country") > 0, F.lit(False)) & F.col("_year").isNotNull()
+    return {"kept": tidy.where(whole).select(F.col("_country").alias("country"), F.col("_year").alias("year"), "file", *values), "rejects": tidy.where(~whole).drop("_country", "_year")}
+
+
+def gdp_rows(batch: DataFrame) -> dict[str, DataFrame]:
+    """GDP and population by country and year, and rejected rows."""
+    return keyed_rows(batch, F.col("GDP").alias("gdp"), F.col("Population").alias("population"))
+
+
+def life_rows(batch: DataFrame) -> dict[str, DataFrame]:
+    """Life expectancy and status by country and year, rejected rows, and the rows and names of files set aside."""
+    accepted, aside, files = split_checked_files(batch, "file")
+    return keyed_rows(accepted, F.col("LifeExpectancy").alias("life_expectancy"), F.lower(_trimmed("Status")).alias("status")) | {"aside": aside.drop("_country"), "aside_files": files}
+
+
+def country_year_panel(
+    spark: SparkSession, gdp_drop: str, life_drop: str, clean_country: Callable[[str], str], folder: str | None = None, *, max_files: int | None = None,
+) -> DataFrame:
+    """One row per country and year with the latest values of both feeds.
+
+    ``clean_country`` makes the name that a country goes by from a name as sent. A
+    value comes from the last file that has one. A life-expectancy file that holds
+    GDP data is set aside whole. ``<folder>/gdp`` and ``<folder>/life`` hold the
+    tables ``rejects`` (rows without a country or year), and the latter ``aside`` and
+    ``aside_files``.
+    """
+    folder = prepare(spark, "country_year_panel", folder)
+
+    def clean(name: str | None) -> str | None:
+        return None if name is None else clean_country(name)
+
+    def landed(stream: DataFrame, name: str, split: Callable[[DataFrame], dict[str, DataFrame]]) -> DataFrame:
+        sink = SplitSink(f"{folder}/{name}", split)
+        run_once(scalar_udf(stream, clean, StringType(), "Country", "_country"), sink, checkpoint=f"{folder}/{name}-checkpoint")
+        return sink.read(spark, "kept")
+
+    gdp = landed(gdp_stream(spark, gdp_drop, max_files, "file"), "gdp", gdp_rows)
+    life = landed(life_stream(spark, life_drop, max_files, "file"), "life", life_rows)
+    # Both feeds under one key need no join: a column is NULL in the other feed's rows, which latest() leaves out.
+    both = gdp.unionByName(life, allowMissingColumns=True)
+    return both.groupBy("country", "year").agg(*[latest(c, "file").alias(c) for c in ("gdp", "population", "life_expectancy", "status")])

@@ -10,15 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import TimeBound, join_checked, join_stream_stream
+from landfall.operators.joins import join_checked, join_stream_stream
 from landfall.operators.windows import window_agg
 from landfall.plans.common import append_to_files, complete_result, held, prepare
 from landfall.session import rocksdb_state
 from landfall.sources.files import table_scan, table_stream_scan
 
-# Upper bound, in days, between an order and the shipping of its lines.
-SHIP_WITHIN = "122 days"
-
 
 def events_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Events as a stream, with ``ts`` as a UTC timestamp."""
@@ -70,28 +67,6 @@ def orders_lineitem_stream_join(spark: SparkSession, tables_dir: str, folder: st
         return append_to_files(joined, folder)
 
 
-def orders_lineitem_bounded_join(
-    spark: SparkSession, tables_dir: str, folder: str | None = None, *, within: str = SHIP_WITHIN,
-    delay: str = "1 day",
-) -> DataFrame:
-    """Orders joined to line items shipped within ``within`` of the order date.
-
-    Watermarks on both times let Spark drop orders and lines that can no longer
-    find a partner, so the state stays bounded.
-    """
-    folder = prepare(spark, "orders_lineitem_bounded_join", folder)
-    orders = (table_stream_scan(spark, tables_dir, "orders").select(*ORDER_COLUMNS)
-              .withColumn("order_time", F.col("o_orderdate").cast("timestamp")))
-    lines = (table_stream_scan(spark, tables_dir, "lineitem").select(*LINE_COLUMNS, "l_shipdate")
-             .withColumn("ship_time", F.col("l_shipdate").cast("timestamp")))
-    bound = TimeBound("order_time", "ship_time", before="0 days", after=within, left_delay=delay, right_delay=delay)
-    joined = join_stream_stream(orders, lines, [("o_orderkey", "l_orderkey")], within=bound).select(
-        *ORDER_COLUMNS, "l_linenumber", "l_quantity", "l_extendedprice", "l_shipdate"
-    )
-    with rocksdb_state(spark):
-        return append_to_files(joined, folder)
-
-
 def orders_customer_enrich(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Orders stream enriched with customer name and segment from the customer table."""
     folder = prepare(spark, "orders_customer_enrich", folder)

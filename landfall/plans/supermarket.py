@@ -8,12 +8,17 @@ time get NULL and fall out of time windows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from landfall.functions.scalar import ingestion_time, parse_event_time, rating_band
-from landfall.functions.udfs import register_rating_band
+from landfall.functions.udfs import multi_arg_udf, register_rating_band
 from landfall.operators.aggregates import avg_by_keys, count_and_avg, count_by
+from landfall.operators.revisions import distinct_rows
 from landfall.operators.sorts import sort_by_measure
 from landfall.operators.transforms import derive_column, project, sql_select
 from landfall.operators.windows import derived_time_window_avg, window_agg
@@ -28,7 +33,9 @@ from landfall.plans.common import (
 )
 from landfall.schemas import SUPERMARKET_SALES, SUPERMARKET_SALES_DECLARED
 from landfall.sources.files import csv_stream_scan
-from landfall.streaming.sinks import KeyedSnapshotSink, RoutedCsvSink
+from landfall.session import rocksdb_state
+from landfall.streaming.runner import run_once
+from landfall.streaming.sinks import KeyedSnapshotSink, RoutedCsvSink, SplitSink
 
 RATING_BAND_SQL = (
     "SELECT `Invoice_ID`, Rating, {fn}(Rating) AS Comments FROM supermarket_sales_stream"
@@ -197,3 +204,24 @@ def line_daily_avg_unit_price(spark: SparkSession, drop: str, folder: str | None
         sales_stream(spark, drop), "Date", "Time", "1 day", ["Product_line"], "Unit_price", "avg_unit_price"
     )
     return complete_result(daily, folder)
+
+
+def timed_and_rejected(sales: DataFrame) -> dict[str, DataFrame]:
+    """Sales with a ``sale_time``, and the whole rows of those without."""
+    return {"sales": sales.where("sale_time is not null").select("sale_time", "Branch", "Total"), "rejects": sales.where("sale_time is null").drop("sale_time")}
+
+
+def branch_daily_revenue(
+    spark: SparkSession, drop: str, sale_time: Callable[[str | None, str | None], datetime | None], folder: str | None = None, *, max_files: int | None = None,
+) -> DataFrame:
+    """Sales and revenue per branch and day. A sale that is sent again counts once, however late.
+
+    ``sale_time`` makes the time of a sale from its date and time texts, or None.
+    Sales without a time go to the table ``rejects`` under ``<folder>/outputs``.
+    """
+    folder = prepare(spark, "branch_daily_revenue", folder)
+    different = distinct_rows(sales_stream(spark, drop, max_files), SUPERMARKET_SALES.fieldNames())
+    sink = SplitSink(f"{folder}/outputs", timed_and_rejected)
+    with rocksdb_state(spark):
+        run_once(multi_arg_udf(different, sale_time, TimestampType(), ["Date", "Time"], "sale_time"), sink, checkpoint=f"{folder}/checkpoint")
+    return window_agg(sink.read(spark, "sales"), "sale_time", "1 day", ["Branch"], [F.count("*").alias("sales"), F.sum("Total").alias("revenue")])

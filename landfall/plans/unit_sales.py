@@ -29,6 +29,7 @@ from landfall.streaming.sinks import (
     ForeachRowSink,
     KeyedSnapshotSink,
     RoutedCsvSink,
+    SplitSink,
     json_file_sink,
     list_subfolders,
 )
@@ -292,3 +293,30 @@ def foreach_country_counts(spark: SparkSession, drop: str, folder: str | None =
     if not batches:
         return spark.createDataFrame([], _RECORD_SCHEMA)
     return spark.read.schema(_RECORD_SCHEMA).json(f"{root}/batch_id={max(batches)}").distinct()
+
+
+def clean_sales(sales: DataFrame) -> dict[str, DataFrame]:
+    """``store``: sales with a real day and tidy codes, and their month. ``rejects``: all other rows, unchanged."""
+    day = F.coalesce(*[F.when(F.col("Date").rlike(digits), parse_day("Date", form)) for digits, form in (("^[0-9]{8}$", "yyyyMMdd"), ("^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"))])
+    dated = sales.withColumn("sale_day", day.cast("date"))
+    store = dated.where("sale_day is not null").select(
+        "sale_day",
+        F.regexp_replace(F.trim("Article_ID"), "^0+(?=(?s:.))", "").alias("article_id"),
+        F.upper(F.trim("Country_Code")).alias("country_code"),
+        F.col("Sold_Units").alias("sold_units"),
+        F.date_format("sale_day", "yyyy-MM").alias("sale_month"),
+    )
+    return {"store": store, "rejects": dated.where("sale_day is null").drop("sale_day")}
+
+
+def unit_sales_clean_store(spark: SparkSession, drop: str, folder: str | None = None, *, max_files: int | None = None) -> DataFrame:
+    """Load the sales files into a store with one folder per sale month, and return the whole store.
+
+    Rows without a real day go to ``rejects`` beside it. Calling it again with the
+    same ``folder`` loads what has landed since; a batch that was stopped half-way
+    is written anew, so no row is lost or doubled.
+    """
+    folder = prepare(spark, "unit_sales_clean_store", folder)
+    sink = SplitSink(f"{folder}/outputs", clean_sales, folders={"store": "sale_month"})
+    run_once(sales_stream(spark, drop, max_files), sink, checkpoint=f"{folder}/checkpoint")
+    return sink.read(spark, "store").drop("sale_month")

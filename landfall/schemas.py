@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -20,7 +21,7 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, kind, True) for name, kind in fields])
 
 
-S, D, I, TS = StringType(), DoubleType(), IntegerType(), TimestampType()
+S, D, I, L, TS = StringType(), DoubleType(), IntegerType(), LongType(), TimestampType()
 
 # Daily units sold per article and country.
 UNIT_SALES = _schema(("Date", S), ("Article_ID", S), ("Country_Code", S), ("Sold_Units", I))
@@ -60,6 +61,13 @@ GDP_POPULATION = _schema(("Country", S), ("Year", S), ("GDP", D), ("Population",
 # Life expectancy per country and year.
 LIFE_EXPECTANCY = _schema(("Country", S), ("Year", S), ("Status", S), ("LifeExpectancy", D))
 
+# Orders, and the shipped lines of orders, as they arrive.
+ORDER_FEED = _schema(("order_key", L), ("cust_key", L), ("ordered_at", TS), ("total_price", D))
+ORDER_LINE_FEED = _schema(("order_key", L), ("line_number", I), ("quantity", D), ("extended_price", D), ("shipped_at", TS))
+
+# What the users of an application do.
+EVENT_FEED = _schema(("event_id", L), ("ts", TS), ("user_id", L), ("event_type", S), ("value", D))
+
 BY_TABLE = {
     "unit_sales": UNIT_SALES,
     "car_ads": CAR_ADS,
@@ -67,6 +75,9 @@ BY_TABLE = {
     "supermarket_sales": SUPERMARKET_SALES,
     "gdp_population": GDP_POPULATION,
     "life_expectancy": LIFE_EXPECTANCY,
+    "order_feed": ORDER_FEED,
+    "order_line_feed": ORDER_LINE_FEED,
+    "event_feed": EVENT_FEED,
 }
 
 

@@ -8,7 +8,8 @@ batch leaves one copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,36 @@ class ConsoleSink(Sink):
         return writer.format("console").option("numRows", self.num_rows).option("truncate", self.truncate)
 
 
+#: More rows than a console table can have.
+ALL_ROWS = 2**31 - 2
+
+
+@contextmanager
+def captured_console(spark: SparkSession) -> Iterator[Callable[[], str]]:
+    """Keep what queries started inside the block print, and print it all the same.
+
+    Yields a function that returns the text so far.
+    """
+    jvm = spark.sparkContext._jvm
+    console = getattr(getattr(jvm.scala, "Console$"), "MODULE$")
+    before, kept = console.out(), jvm.java.io.ByteArrayOutputStream()
+    both = jvm.org.apache.commons.io.output.TeeOutputStream(before, kept)
+    console.setOutDirect(jvm.java.io.PrintStream(both, True, "UTF-8"))
+    try:
+        yield lambda: kept.toString("UTF-8")
+    finally:
+        console.setOutDirect(before)
+
+
+def last_printed_table(text: str) -> list[list[str]]:
+    """The cells of the table printed last, row by row, without its header."""
+    lines = text.splitlines()
+    rules = [i for i, line in enumerate(lines) if line.startswith("+-")]
+    if not rules:
+        return []
+    return [[cell.strip() for cell in line[1:-1].split("|")] for line in lines[rules[-2] + 1 : rules[-1]]]
+
+
 class FileSink(Sink):
     """Appends each batch as files (Parquet, JSON lines or CSV), exactly once."""
 
@@ -221,6 +252,48 @@ class EpochFolderSink(Sink):
         paths = [f"{self.path}/batch_id={i}" for i in done]
         return spark.read.schema(schema).option("basePath", self.path).format(self.fmt).load(paths)
 
+class SplitSink(Sink):
+    """Splits each batch into several tables that always agree with each other.
+
+    ``split`` turns a batch into named DataFrames, which are written below
+    ``<path>/<name>``; ``folders`` names a column that gives a table one folder per
+    value. A batch counts only once all its tables are written. Readers leave out
+    what an unfinished batch has written, and its replay overwrites just that.
+    """
+
+    def __init__(self, path: str, split: Callable[[DataFrame], dict[str, DataFrame]], folders: dict[str, str] | None = None):
+        self.path, self.split, self.folders = path, split, folders or {}
+        self.schemas: dict[str, StructType] = {}
+
+    def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        def write(b: DataFrame) -> None:
+            for name, rows in self.split(b).items():
+                columns = [self.folders[name], "batch_id"] if name in self.folders else ["batch_id"]
+                if name in self.folders:
+                    # A task per folder and no more files than needed; a folder with many rows is split over several.
+                    rows = rows.hint("rebalance", self.folders[name])
+                (rows.withColumn("batch_id", F.lit(epoch_id).cast(LongType())).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(f"{self.path}/{name}"))
+
+        _write_once(batch, write)
+        write_finished(batch.sparkSession, f"{self.path}/{FINISHED}/{epoch_id}", lambda folder: None)
+
+    def attach(self, writer, df):
+        none = _empty(df.sparkSession, df.schema)
+        self.schemas = {name: rows.schema for name, rows in self.split(none).items()}
+        return writer.foreachBatch(self.write_batch)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """The rows of one table from all batches up to the last finished one."""
+        # Without a running query the files tell the schema.
+        known = name in self.schemas or not path_exists(spark, f"{self.path}/{name}")
+        schema = self.schemas[name] if known else spark.read.parquet(f"{self.path}/{name}").drop("batch_id").schema
+        done = [int(n) for n in list_subfolders(spark, f"{self.path}/{FINISHED}")]
+        if not done or not path_exists(spark, f"{self.path}/{name}"):
+            return _empty(spark, schema)
+        # Batches finish in the order of their ids.
+        rows = spark.read.schema(with_field(schema, "batch_id", LongType())).parquet(f"{self.path}/{name}")
+        return rows.where(F.col("batch_id") <= max(done)).select(*schema.fieldNames())
 
 
 class KeyedSnapshotSink(Sink):

@@ -97,7 +97,7 @@ def test_python_function_registered_for_sql(spark):
 
 
 def test_registered_band_runs_natively(spark):
-    assert register_rating_band(spark, "band_native_for_test") == "sql"
+    register_rating_band(spark, "band_native_for_test")
     _ratings(spark).createOrReplaceTempView("ratings_native_for_test")
     plan = spark.sql("SELECT band_native_for_test(r) FROM ratings_native_for_test")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan

@@ -118,23 +118,3 @@ def test_console_preview_shows_at_most_n_rows_per_batch(spark, tmp_path):
         per_batch[r.batch_id] += 1
     assert sorted(per_batch) == [0, 1, 2] and all(n == 3 for n in per_batch.values())
     assert all((r.Date, r.Article_ID, r.Country_Code, r.Sold_Units) in set(rows) for r in shown)
-
-
-def test_bounded_join_matches_brute_force(spark, tmp_path):
-    from landfall.plans.events import orders_lineitem_bounded_join
-
-    rnd = random.Random(11)
-    base = datetime(1995, 1, 1)
-    orders = [(k, k % 7, 1.0, base + timedelta(days=rnd.randint(0, 400))) for k in range(1, 81)]
-    lines = [(rnd.randint(1, 90), n, float(n), 2.0, base + timedelta(days=rnd.randint(0, 600))) for n in range(300)]
-    folder = str(tmp_path / "tables")
-    spark.createDataFrame(orders, "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderdate timestamp_ntz") \
-        .coalesce(1).write.parquet(f"{folder}/orders.parquet")
-    spark.createDataFrame(lines, "l_orderkey bigint, l_linenumber int, l_quantity double, l_extendedprice double, l_shipdate timestamp_ntz") \
-        .coalesce(1).write.parquet(f"{folder}/lineitem.parquet")
-    got = sorted((r.o_orderkey, r.l_linenumber) for r in
-                 orders_lineitem_bounded_join(spark, folder, str(tmp_path / "run"), within="122 days").collect())
-    by_key = {o[0]: o[3] for o in orders}
-    want = sorted((l[0], l[1]) for l in lines
-                  if l[0] in by_key and by_key[l[0]] <= l[4] <= by_key[l[0]] + timedelta(days=122))
-    assert got == want
