@@ -197,12 +197,12 @@ def fit(pages: int = 500, seed: int = 3) -> tuple[BoostedTrees, dict[str, float]
 
 
 def main_texts(pages: list[str | None], model: tuple[BoostedTrees, dict[str, float]]) -> list[str]:
-    """The main text of each page: its blocks in page order, joined by line breaks."""
+    """The main text of each page: its blocks in page order, with an empty line between them."""
     trees, token_odds = model
     read = [read_page(html) for html in pages]
     odds = trees.odds(np.concatenate([features(p, token_odds) for p in read])) if read else np.zeros(0)
     ends = np.cumsum([len(p.parents) for p in read])
-    return ["\n".join(decode(p, odds[end - len(p.parents) : end])) for p, end in zip(read, ends, strict=True)]
+    return ["\n\n".join(decode(p, odds[end - len(p.parents) : end])) for p, end in zip(read, ends, strict=True)]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def test_articles_of_unseen_layouts(page_model):
     for _ in range(100):
         layouts.main = set()
         page = layouts.page()
-        got = set(html_extraction.main_texts([page], page_model)[0].split("\n"))
+        got = set(html_extraction.main_texts([page], page_model)[0].split("\n\n"))
         right += len(got & layouts.main)
         wrong += len(got ^ layouts.main)
     assert wrong < 0.05 * right
@@ -78,11 +78,13 @@ def test_articles_of_unseen_layouts(page_model):
 def test_page_text_is_decoded_and_joined(page_model):
     body = "<nav><ul><li><a href=/>Home</a></li><li><a href=/b>News</a></li></ul></nav><article><h1>A  title</h1><p>Fish &amp; chips,\n <b>hot</b> and fresh. They are sold here every day.<p>Second&nbsp;one, with more to say.</article><script>var t='</p>';</script><footer>&copy; us</footer>"
     texts = html_extraction.main_texts([body, None, "", "<p", "<script>x"], page_model)
-    assert texts == ["A title\nFish & chips, hot and fresh. They are sold here every day.\nSecond one, with more to say.", "", "", "", ""]
+    assert texts == ["A title\n\nFish & chips, hot and fresh. They are sold here every day.\n\nSecond one, with more to say.", "", "", "", ""]
 
 
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 0), (1, "u", None, 0), (2, None, "<article><p>Some words here, and more.</p></article>", 0)], "page_id long, url string, html string, text int")
+    blocks = spark.createDataFrame([(1, "u", "<article><h1>On fish</h1><p>Fish is sold here, fresh every day.</p><p>Chips are sold too, all day long.</p></article>")], "page_id long, url string, html string")
+    assert html_extraction.extract_text(blocks).first() == (1, "u", "On fish\n\nFish is sold here, fresh every day.\n\nChips are sold too, all day long.", 79)
     assert sorted(r.n_chars for r in html_extraction.extract_text(pages).collect())[:2] == [0, 0]
     assert html_extraction.extract_text(pages.limit(0)).count() == 0
 
