@@ -2,8 +2,8 @@
 
 NULL keys never match. A table side is broadcast only after its row count is
 counted against one bound and Spark's size estimate checked against another;
-above either, the join shuffles both sides on the keys, and a streamed side is
-salted so that a hot key is spread over several tasks. Stream-stream joins hold
+above either, the join shuffles both sides on the keys, and rows of the keys
+that a caller names as ``hot`` are salted, which spreads them over several tasks. Stream-stream joins hold
 both sides in state; ``within`` adds watermarks and a time bound so that state
 can be dropped.
 """
@@ -105,20 +105,20 @@ def _prefixed(df: DataFrame, prefix: str, clashing: set[str]) -> DataFrame:
 
 def join_static_single_key(
     static: DataFrame, stream: DataFrame, key: str,
-    static_prefix: str = "static_", stream_prefix: str = "stream_",
+    static_prefix: str = "static_", stream_prefix: str = "stream_", hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join on one key; clashing non-key columns get a prefix per side."""
     clashing = (set(static.columns) & set(stream.columns)) - {key}
     left = _prefixed(static, static_prefix, clashing)
     right = _prefixed(stream, stream_prefix, clashing)
-    return join_checked(right, left, [key], "inner").select(
+    return join_checked(right, left, [key], "inner", hot=hot).select(
         key, *[c for c in left.columns if c != key], *[c for c in right.columns if c != key]
     )
 
 
-def join_static_composite(static: DataFrame, stream: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_static_composite(static: DataFrame, stream: DataFrame, keys: Sequence[str], how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
     """Join on several keys, keeping one copy of them."""
-    return join_checked(stream, static, list(keys), how)
+    return join_checked(stream, static, list(keys), how, hot=hot)
 
 
 def join_static_condition(
@@ -145,19 +145,19 @@ def join_static_condition(
     return joined.select(*[F.col(f"{name}.`{c}`").alias(alias or c) for name, c, alias in cols])
 
 
-def join_three_way(static: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_three_way(static: DataFrame, left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
     """Join a table to one stream projection, then the result to another.
 
     The first join is stateless; the second joins two streams and keeps both in
     state, so partners from later batches still match.
     """
-    first = join_checked(left, static, list(keys), "inner")
+    first = join_checked(left, static, list(keys), "inner", hot=hot)
     return first.join(right, list(keys), "inner")
 
 
-def join_static_left_outer(stream: DataFrame, static: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_static_left_outer(stream: DataFrame, static: DataFrame, keys: Sequence[str], hot: DataFrame | None = None) -> DataFrame:
     """Keep every stream row, NULL-padded where the table has no match."""
-    return join_checked(stream, static, list(keys), "left_outer")
+    return join_checked(stream, static, list(keys), "left_outer", hot=hot)
 
 
 @dataclass(frozen=True)

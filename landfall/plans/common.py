@@ -43,7 +43,7 @@ def append_to_files(df: DataFrame, folder: str, *, fmt: str = "parquet", trigger
 
 def complete_result(df: DataFrame, folder: str, *, trigger: str | None = "available_now") -> DataFrame:
     """Run a streaming aggregate in complete mode and return its final result."""
-    sink = EpochFolderSink(f"{folder}/result")
+    sink = EpochFolderSink(f"{folder}/result", latest_only=True)
     run_once(df, sink, mode="complete", checkpoint=f"{folder}/checkpoint", trigger=trigger)
     return sink.read(df.sparkSession)
 

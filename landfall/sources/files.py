@@ -208,17 +208,18 @@ def raw_stream_scan(
 ) -> DataFrame:
     """Stream a drop folder as ``width`` text cells per line, header lines included.
 
-    Columns are ``_c0`` .. ``_c{width-1}``; ``file_column`` names each line's file.
+    Columns are ``_c0`` .. ``_c{width-1}``; ``file_column`` names each line's file and
+    ``_block`` is where the part of the file starts that a line was read from.
     """
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    return csv_stream_scan(spark, path, schema, max_files=max_files, file_column=file_column,
-                           options={"header": "false"})
+    lines = csv_stream_scan(spark, path, schema, max_files=max_files, file_column=file_column, options={"header": "false"})
+    return lines.withColumn("_block", F.col("_metadata.file_block_start"))
 
 
 def split_by_header(batch: DataFrame, schema: StructType, file_column: str = "_file") -> tuple[DataFrame, DataFrame]:
-    """Split a batch of raw lines into typed rows of accepted files and refused files.
+    """Split a batch of :func:`raw_stream_scan` into typed rows of accepted files and refused files.
 
-    A file is accepted when one of its lines equals the declared column names,
+    A file is accepted when its first line equals the declared column names,
     with no further cell where ``batch`` has one more column than is declared;
     its other lines are cast by position to the declared types (a cell that does
     not parse becomes NULL). Refused files are returned with their names.
@@ -230,11 +231,12 @@ def split_by_header(batch: DataFrame, schema: StructType, file_column: str = "_f
         is_header = is_header & F.col(cell).eqNullSafe(F.lit(name))
     if f"_c{len(names)}" in batch.columns:
         is_header = is_header & F.col(f"_c{len(names)}").isNull()
-    marked = batch.withColumn("_is_header", is_header)
-    files = marked.groupBy(file_column).agg(F.max(F.col("_is_header").cast("int")).alias("_ok"))
-    accepted_files = files.where("_ok = 1").select(file_column)
-    refused = files.where("_ok = 0").select(F.col(file_column).alias("file_name"))
-    lines = join_checked(marked.where(~F.col("_is_header")), accepted_files, file_column, "left_semi")
+    # Lines keep their order within a task, and the first one stands in the block at 0.
+    numbered = batch.withColumn("_line", F.monotonically_increasing_id()).withColumn("_is_header", is_header)
+    heads = numbered.where("_block = 0").groupBy(file_column).agg(F.min(F.struct("_line", "_is_header")).alias("_first"))
+    accepted_files = heads.where("_first._is_header").select(file_column, F.col("_first._line").alias("_head"))
+    refused = heads.where("not _first._is_header").select(F.col(file_column).alias("file_name"))
+    lines = join_checked(numbered, accepted_files, file_column).where("_line <> _head")
     typed = lines.select(*[F.col(c).try_cast(f.dataType).alias(f.name) for c, f in zip(cells, schema.fields)],
                          F.col(file_column))
     return typed, refused

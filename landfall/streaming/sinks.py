@@ -212,16 +212,24 @@ class EpochFolderSink(Sink):
 
     In complete mode the highest folder holds the current result (``read``); in
     append or update mode all folders together hold every emitted row
-    (``read_all``).
+    (``read_all``). With ``latest_only`` a finished batch removes the results that this
+    sink wrote before, but for the last one, which a reader may have open.
     """
 
-    def __init__(self, path: str, fmt: str = "parquet", schema: StructType | None = None):
-        self.path, self.fmt = path, fmt
+    def __init__(self, path: str, fmt: str = "parquet", schema: StructType | None = None, latest_only: bool = False):
+        self.path, self.fmt, self.latest_only = path, fmt, latest_only
         self.schema: StructType | None = schema
+        self.written: list[str] = []
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """Write one batch's rows to its folder, replacing an earlier attempt."""
-        write_finished(batch.sparkSession, f"{self.path}/batch_id={epoch_id}", batch.write.mode("overwrite").format(self.fmt).save)
+        folder = f"{self.path}/batch_id={epoch_id}"
+        write_finished(batch.sparkSession, folder, batch.write.mode("overwrite").format(self.fmt).save)
+        if self.latest_only:
+            self.written = [f for f in self.written if f != folder] + [folder]
+            while len(self.written) > 2:
+                path = batch.sparkSession._jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
+                path.getFileSystem(batch.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
     def attach(self, writer, df):
         self.schema = df.schema

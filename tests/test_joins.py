@@ -177,3 +177,24 @@ def test_condition_join_picks_columns_by_side(spark):
         ("Aland", "2005", 10.0, 80.0), ("Aland", "2005", 11.0, 80.0),
         ("Borva", "2006", 20.0, 60.0), ("Borva", "2006", 20.0, 61.0),
     ], key=str)
+
+
+def test_all_table_joins_spread_hot_keys_of_big_tables(spark, monkeypatch):
+    from landfall.operators import joins
+
+    # Takes every table for one that is too big to broadcast.
+    monkeypatch.setattr(joins, "broadcast_if_small", lambda df, *bounds: df)
+    stream = spark.createDataFrame([(0 if i % 3 else i, i) for i in range(300)], "k int, v int")
+    table = spark.createDataFrame([(i, i * 2) for i in range(0, 200, 3)], "k int, w int")
+    hot = joins.hot_keys(stream, ["k"])
+    assert [r.k for r in hot.collect()] == [0]
+    calls = {
+        "single": lambda **kw: joins.join_static_single_key(table, stream, "k", **kw),
+        "composite": lambda **kw: joins.join_static_composite(table, stream, ["k"], **kw),
+        "condition": lambda **kw: joins.join_static_condition(table, stream, [("k", "k")], [("stream", "v", None), ("static", "w", None)], **kw),
+        "three_way": lambda **kw: joins.join_three_way(table, stream, stream.limit(5).withColumnRenamed("v", "u"), ["k"], **kw),
+        "left_outer": lambda **kw: joins.join_static_left_outer(stream, table, ["k"], **kw),
+    }
+    for name, call in calls.items():
+        assert sorted(call(hot=hot).collect(), key=repr) == sorted(call().collect(), key=repr), name
+        assert "_salt" in call(hot=hot)._jdf.queryExecution().optimizedPlan().toString(), name

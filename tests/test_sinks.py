@@ -196,3 +196,15 @@ def test_compact_output_writes_exactly_n_files_per_batch(spark, tmp_path):
     for batch in sorted(os.listdir(os.path.join(run, "batches"))):
         files = [f for f in os.listdir(os.path.join(run, "batches", batch)) if f.endswith(".csv")]
         assert len(files) == 3, batch
+
+
+def test_superseded_results_are_removed(spark, tmp_path):
+    from landfall.streaming.sinks import EpochFolderSink
+
+    rows = spark.range(3)
+    (tmp_path / "r/batch_id=0").mkdir(parents=True)  # left by an earlier run, so it stays
+    sink = EpochFolderSink(str(tmp_path / "r"), schema=rows.schema, latest_only=True)
+    for epoch in (1, 2, 2, 3, 4):
+        sink.write_batch(rows.limit(epoch), epoch)
+    assert sorted(p.name for p in (tmp_path / "r").iterdir()) == ["batch_id=0", "batch_id=3", "batch_id=4"]
+    assert sink.read(spark).count() == 3

@@ -93,3 +93,16 @@ def test_stream_header_check_refuses_files(spark, tmp_path):
     assert rows[1] == ("B", "2001", None, None)
     assert rows[2][:3] == ("D", " 2005", " developing") and rows[2][3] != rows[2][3]
     assert [r.file_name for r in spark.read.parquet(f"{run}/refused_files").collect()] == ["b.csv"]
+
+
+def test_only_the_first_line_can_be_the_header(spark, tmp_path):
+    from landfall.plans.development import header_checked_stream
+
+    drop = tmp_path / "life"
+    drop.mkdir()
+    header = ",".join(LIFE_EXPECTANCY.fieldNames())
+    (drop / "late.csv").write_text(f"Osk,2005,Developed,70\n{header}\nOsk,2006,Developed,71\n")
+    (drop / "twice.csv").write_text(f"{header}\nPell,2005,Developed,80\n{header}\n")
+    got = header_checked_stream(spark, str(drop), str(tmp_path / "run"))
+    assert sorted((r.Country, r.LifeExpectancy) for r in got.collect()) == [("Country", None), ("Pell", 80.0)]
+    assert [r.file_name for r in spark.read.parquet(str(tmp_path / "run/refused_files")).collect()] == ["late.csv"]
