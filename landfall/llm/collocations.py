@@ -38,6 +38,10 @@ COVERED = 80
 TOP = 2000
 #: Counters that a merged summary should need at most; it sets the number of hash partitions.
 COUNTERS = 1 << 18
+#: Bytes of text that are read together: the more there are, the more sequences repeat.
+BLOCK_BYTES = 1 << 20
+#: Parts in which a language's phrases are ranked first.
+RANKED_APART = 64
 #: Occurrences that a task gathers for one summary.
 GATHERED = 1 << 22
 
@@ -153,7 +157,7 @@ def frequent_keys(docs: DataFrame, sizes: range, threshold: int, pairs: Sieve |
             return pa.RecordBatch.from_arrays(columns, ["part", "mass", "keys", "counts"])
 
         size = 0
-        for batch, texts in W.blocks(batches):
+        for batch, texts in W.blocks(batches, size=BLOCK_BYTES):
             for _, _, _, keys in _found(batch, texts, sizes, pairs):
                 gathered.append(keys)
                 size += len(keys)
@@ -198,7 +202,7 @@ def exact_counts(docs: DataFrame, sizes: range, threshold: int, survivors: Sieve
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> Iterator[tuple[np.ndarray, np.ndarray, pa.Table]]:
-            for batch, texts in W.blocks(batches):
+            for batch, texts in W.blocks(batches, size=BLOCK_BYTES):
                 plain = spans = None
                 for found, size, first, keys in _found(batch, texts, sizes, pairs):
                     words = found.words
@@ -286,8 +290,12 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     counts = frequent_phrases(texts, max_words, min_count, scratch)
     firm = scored(counts).join(covered(counts, covered_percent), ["lang", "phrase"], "left_anti")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = firm.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # However many phrases a language has, only the best of a fixed number of parts meet in one task.
+    parts = [["lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_APART))], ["lang"]]
+    best = firm
+    for part in parts:
+        order = Window.partitionBy(*part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("size = 0").select("lang", "n")
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 

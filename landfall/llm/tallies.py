@@ -7,8 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Distinct entries that a task holds before it hands them on.
-HELD = 1 << 19
+#: Entries that a task holds. Were it less than the frequent ones of a task, they would be handed on again and again.
+HELD = 1 << 21
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray, pa.Table]]) -> tuple[np.ndarray, np.ndarray, pa.Table]:

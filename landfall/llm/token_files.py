@@ -137,7 +137,10 @@ def _open(path: str) -> tuple[pafs.FileSystem, str]:
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int | None, id_bytes: int) -> bytes:
     """A dictionary for the ids of short documents, from at most ``SAMPLED`` of them, chosen by a hash of their id."""
-    short = docs.where(F.octet_length("text").between(1, SHORT)).select("doc_id", "text")
+    # A share that gives a few times as many as needed keeps the task that picks them small.
+    share = min(1.0, 10 * SAMPLED / max(docs.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40)))
+    short = docs.where(drawn & F.octet_length("text").between(1, SHORT)).select("doc_id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in W.blocks(batches):
