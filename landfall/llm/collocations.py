@@ -8,8 +8,8 @@ frequent ones are found in two passes:
    Misra-Gries summary. Its capacity exceeds the partition's mass (the number of
    occurrences) divided by the threshold, so every sequence that reaches the
    threshold survives, whatever the order of merging.
-2. The survivors are counted exactly in a second reading of the texts, and those
-   below the threshold go.
+2. The survivors are counted exactly in a second reading of the texts, again added
+   up within tasks and then by hash partition, and those below the threshold go.
 
 Words and word pairs come first. A longer sequence can only be frequent if all
 pairs in it are, so no others are summarised.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from landfall.llm import words as W
 from landfall.llm.sieve import Sieve
 from landfall.llm.storage import Scratch
-from landfall.llm.tallies import tallied
+from landfall.llm.tallies import merged, tallied
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -194,7 +194,7 @@ def frequent_keys(docs: DataFrame, sizes: range, threshold: int, pairs: Sieve |
     return dealt.mapInArrow(merge, "key long")
 
 
-def exact_counts(docs: DataFrame, sizes: range, threshold: int, survivors: Sieve, pairs: Sieve | None) -> DataFrame:
+def exact_counts(docs: DataFrame, sizes: range, threshold: int, survivors: Sieve, pairs: Sieve | None, parts_bits: int) -> DataFrame:
     """``lang``, ``phrase`` (words parted by a space), ``size``, ``key`` and ``n`` of all frequent sequences.
 
     With single words among the ``sizes``, the empty phrase counts all words of a language.
@@ -220,10 +220,44 @@ def exact_counts(docs: DataFrame, sizes: range, threshold: int, survivors: Sieve
                     yield keys, counts, pa.table({"lang": found.langs.take(pa.array(found.text[at])), "phrase": phrase, "size": pa.array(np.full(len(at), size, np.int32)), "key": pa.array(keys.view(np.int64))})
 
         for rows in tallied(parts()):
-            yield rows.set_column(0, "lang", rows.column("lang").cast(pa.string()))
+            rows = rows.set_column(0, "lang", rows.column("lang").cast(pa.string()))
+            part = (rows.column("key").to_numpy().view(np.uint64) >> np.uint64(64 - parts_bits)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            rows = pa.Table.from_batches([rows]).take(pa.array(order)).combine_chunks()
+            used, starts = np.unique(part[order], return_index=True)
+            packed = [_as_bytes(rows.slice(a, b - a)) for a, b in zip(starts.tolist(), [*starts.tolist()[1:], len(part)], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packed, pa.binary())], ["part", "entries"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, waiting = None, []
+
+        def frequent() -> Iterator[pa.RecordBatch]:
+            if waiting:
+                _, counts, columns = merged(waiting)
+                whole = columns.append_column("n", pa.array(counts))
+                keep = (counts >= threshold) | (whole["size"].to_numpy() == 0)
+                yield from whole.filter(pa.array(keep)).combine_chunks().to_batches()
 
-    counted = docs.mapInArrow(read, "lang string, phrase string, size int, key long, n long").groupBy("lang", "phrase", "size", "key").agg(F.sum("n").alias("n"))
-    return counted.where((F.col("n") >= threshold) | (F.col("size") == 0))
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["part"] != part:
+                    yield from frequent()
+                    part, waiting = row["part"], []
+                entries = pa.ipc.open_stream(row["entries"]).read_all()
+                waiting.append((entries["key"].to_numpy(), entries["n"].to_numpy(), entries.drop_columns(["n"])))
+                if len(waiting) > 64:
+                    waiting = [merged(waiting)]
+        yield from frequent()
+
+    dealt = docs.mapInArrow(read, "part int, entries binary").repartition("part").sortWithinPartitions("part")
+    return dealt.mapInArrow(add_up, "lang string, phrase string, size int, key long, n long")
+
+
+def _as_bytes(table: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema) as stream:
+        stream.write_table(table)
+    return out.getvalue().to_pybytes()
 
 
 def frequent_phrases(docs: DataFrame, max_words: int, threshold: int, scratch: Scratch) -> DataFrame:
@@ -234,7 +268,7 @@ def frequent_phrases(docs: DataFrame, max_words: int, threshold: int, scratch: S
 
     def pass_over(sizes: range, pairs: Sieve | None) -> DataFrame:
         survivors = Sieve.of(frequent_keys(docs, sizes, threshold, pairs, parts_bits))
-        return scratch.keep(exact_counts(docs, sizes, threshold, survivors, pairs))
+        return scratch.keep(exact_counts(docs, sizes, threshold, survivors, pairs, parts_bits))
 
     short = pass_over(range(1, 3), None)
     if max_words < 3:

@@ -7,11 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Entries that a task holds. Were it less than the frequent ones of a task, they would be handed on again and again.
-HELD = 1 << 21
+#: Entries that a task holds before it hands them on.
+HELD = 1 << 19
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray, pa.Table]]) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+def merged(parts: list[tuple[np.ndarray, np.ndarray, pa.Table]]) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """One entry for each key, with the sum of its counts."""
     keys, first, place = np.unique(np.concatenate([p[0] for p in parts]), return_index=True, return_inverse=True)
     counts = np.zeros(len(keys), dtype=np.int64)
     np.add.at(counts, place, np.concatenate([p[1] for p in parts]))
@@ -35,11 +36,11 @@ def tallied(parts: Iterator[tuple[np.ndarray, np.ndarray, pa.Table]], held: int
         waiting.append(part)
         size += len(part[0])
         if size > held:
-            waiting = [_merged(waiting)]
+            waiting = [merged(waiting)]
             size = len(waiting[0][0])
             if size > held // 2:
                 yield from hand_on()
                 waiting, size = [], 0
     if size:
-        waiting = [_merged(waiting)]
+        waiting = [merged(waiting)]
         yield from hand_on()
