@@ -7,7 +7,7 @@ left to compare, and those are compared in full.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Nodes that a value's nodes are compared with first.
@@ -25,6 +25,27 @@ def hub_pairs(posted: DataFrame, similar: str) -> DataFrame:
     return _ordered(posted.where(F.col("place") <= HUBS).alias("a").join(posted.alias("b"), F.expr(f"a.value = b.value and a.place < b.place and {similar}")))
 
 
+def near_hubs(posted: DataFrame, order: list[Column], compared: list[str], similar: str) -> DataFrame:
+    """Adds each node's ``place`` under its value, and ``near``: the hubs before it that are similar to it.
+
+    This finds what ``hub_pairs`` finds while the rows of a value are read in
+    ``order``, without a join. ``similar`` uses the columns ``compared`` only.
+    """
+    each = Window.partitionBy("value").orderBy(*order)
+    placed = posted.withColumn("place", F.row_number().over(each))
+    hub = F.when(F.col("place") <= HUBS, F.struct("node", *compared))
+    earlier = F.collect_list(hub).over(each.rowsBetween(Window.unboundedPreceding, -1))
+    near = F.expr(f"transform(filter(hubs, a -> {similar}), a -> a.node)")
+    return placed.withColumns({"hubs": earlier, "b": F.struct(*compared)}).withColumn("near", near).drop("hubs", "b")
+
+
+def open_values(posted: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of crowded values whose nodes ``groups`` has not all put into one component."""
+    crowded = posted.where(F.col("holders") > HUBS + 1).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    each = Window.partitionBy("value")
+    return crowded.withColumns({"low": F.min("component").over(each), "high": F.max("component").over(each)}).where("low < high").select(*posted.columns)
+
+
 def open_pairs(posted: DataFrame, groups: DataFrame, similar: str) -> DataFrame:
     """All other pairs of a value's nodes, but for those that ``groups`` (``node``, ``component``) joins already."""
     crowded = posted.where((F.col("holders") > HUBS + 1) & (F.col("place") > HUBS)).join(groups, "node", "left")

@@ -3,9 +3,10 @@
 1. Lines of ``MIN_WORDS`` words or more are normalised to their words in lower
    case. Equal ones are one line from here on, so copies never form pairs.
 2. Lines that are similar enough share a run of ``RUN`` words, whatever the edits
-   are. All runs have one order, rarest first as far as known; as an edit
-   changes at most ``RUN`` of them, two similar lines also share one of their
-   first few. Only those are posted, and lines meet under equal runs.
+   are. All runs have one order, rarest first as far as known. Each line posts
+   its first runs, up to where one more of them stand apart than it can bear
+   edits: no edit changes two runs that stand apart, so two similar lines also
+   share a posted run. Lines meet under equal runs.
 3. Lines that meet are sifted by their lengths and by a 128-bit parity of their
    words, of which an edit turns at most two bits. The rest are verified by edit
    similarity over words, and linked lines form groups.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import words as W
 from landfall.llm.components import connected_components
-from landfall.llm.crowds import hub_pairs, open_pairs
+from landfall.llm.crowds import near_hubs, open_pairs, open_values
 from landfall.llm.sieve import Sieve
 from landfall.llm.storage import Scratch
 
@@ -74,6 +75,17 @@ def _runs(words: W.Words, starts: np.ndarray, sizes: np.ndarray, length: int) ->
     return W.mix(total) >> np.uint64(16), np.repeat(np.arange(len(starts)), counts)
 
 
+def _apart(runs: np.ndarray, lines: np.ndarray, length: int) -> np.ndarray:
+    """Marks runs that come before all runs they overlap, so that no two marked ones share a word."""
+    least = np.ones(len(runs), dtype=bool)
+    for d in range(1, length):
+        other = lines[d:] != lines[:-d]
+        earlier = runs[:-d] <= runs[d:]
+        least[:-d] &= other | earlier
+        least[d:] &= other | ~earlier
+    return least
+
+
 def common_runs(docs: DataFrame, min_words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common runs in a sample of documents, ascending, and how often they stand there."""
 
@@ -91,15 +103,17 @@ def common_runs(docs: DataFrame, min_words: int, length: int) -> tuple[np.ndarra
 
 
 def _posts(words: W.Words, starts: np.ndarray, sizes: np.ndarray, length: int, similarity: float, common: tuple[np.ndarray, np.ndarray]) -> pa.Array:
-    """Each line's first runs, one more than its edits can change; none if it bears no edit."""
+    """Each line's first runs, as many as its edits can't all change; none if it bears no edit."""
     edits = most_edits(sizes, similarity)
     runs, lines = _runs(words, starts, np.where(edits > 0, sizes, 0), length)
     at, known = W.find(common[0], runs)
     runs[known] |= np.minimum(common[1][at[known]], np.uint64(0x7FFF)) << np.uint64(48)
+    apart = _apart(runs, lines, length)
     order = np.lexsort((runs, lines))
     runs, lines = runs[order], lines[order]
-    place = np.arange(len(lines)) - np.searchsorted(lines, lines)
-    first = place <= length * edits[lines]
+    before = np.concatenate([[0], np.cumsum(apart[order])])
+    start = np.searchsorted(lines, np.arange(len(starts)))[lines]
+    first = (before[:-1] - before[start] <= edits[lines]) & (np.arange(len(lines)) - start <= length * edits[lines])
     first[1:] &= (runs[1:] != runs[:-1]) | (lines[1:] != lines[:-1])
     return W.long_lists(runs[first], np.searchsorted(lines[first], np.arange(len(starts) + 1)))
 
@@ -157,13 +171,15 @@ def occurrences(docs: DataFrame, keys: DataFrame, min_words: int, with_text: boo
     return docs.select("doc_id", "text").mapInArrow(read, "key long, plain string" if with_text else "key long, doc_id long, line int")
 
 
-def meeting_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lines (``node``) under every posted run (``value``) that several have, the most frequent first."""
+def meeting_lines(lines: DataFrame, similar: str) -> DataFrame:
+    """Lines (``node``) under every posted run (``value``) that several have, the most frequent first.
+
+    ``near`` lists those of the run's hubs that are ``similar`` to the line.
+    """
     posted = lines.select("key", F.explode("runs").alias("value"))
     shared = posted.withColumn("holders", F.count("*").over(Window.partitionBy("value"))).where("holders > 1")
-    order = Window.partitionBy("value").orderBy(F.desc("n"), "node")
-    known = scratch.keep(shared).join(lines.select("key", "n", "size", "odd_a", "odd_b"), "key").withColumnRenamed("key", "node")
-    return scratch.keep(known.withColumn("place", F.row_number().over(order)))
+    known = shared.join(lines.select("key", "n", "size", "odd_a", "odd_b"), "key").withColumnRenamed("key", "node")
+    return near_hubs(known, [F.desc("n"), F.col("node")], ["size", "odd_a", "odd_b"], similar).drop("n")
 
 
 def verified(docs: DataFrame, pairs: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
@@ -183,11 +199,12 @@ def verified(docs: DataFrame, pairs: DataFrame, min_words: int, similarity: floa
 
 def similar_groups(docs: DataFrame, lines: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` of all lines that similar lines link with others."""
-    met = meeting_lines(lines, scratch)
     allowed = f"floor({1 - similarity!r}D * greatest(a.size, b.size) + 1e-9)"
     similar = f"abs(a.size - b.size) <= {allowed} and bit_count(a.odd_a ^ b.odd_a) + bit_count(a.odd_b ^ b.odd_b) <= 2 * {allowed}"
-    groups = scratch.keep(connected_components(verified(docs, hub_pairs(met, similar), min_words, similarity, scratch), scratch))
-    more = verified(docs, open_pairs(met, groups, similar), min_words, similarity, scratch)
+    met = scratch.keep(meeting_lines(lines, similar))
+    hubs = met.select(F.explode("near").alias("a"), F.col("node").alias("b")).distinct()
+    groups = scratch.keep(connected_components(verified(docs, hubs, min_words, similarity, scratch), scratch))
+    more = verified(docs, open_pairs(open_values(met.drop("near"), groups), groups, similar), min_words, similarity, scratch)
     return connected_components(groups.toDF("a", "b").union(more), scratch) if more.take(1) else groups
 
 
