@@ -36,7 +36,7 @@ SIMILARITY = 0.9
 #: Words in a run, where lines are long enough for their edits.
 RUN = 3
 #: One document of so many shows which runs are common. That sets their order, not what is found.
-SAMPLED = 16
+SAMPLED = 64
 COMMON_RUNS = 1 << 16
 
 
@@ -86,6 +86,16 @@ def _apart(runs: np.ndarray, lines: np.ndarray, length: int) -> np.ndarray:
     return least
 
 
+def _ranked(runs: np.ndarray, lines: np.ndarray, places: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Sets ``found`` to the run at each line's place in ascending order, from 0, or its last; returns which lines have that many."""
+    order = np.lexsort((runs, lines))
+    bounds = np.searchsorted(lines[order], np.arange(len(places) + 1))
+    counts = np.diff(bounds)
+    some = counts > 0
+    found[some] = runs[order[bounds[:-1][some] + np.minimum(places, counts - 1)[some]]]
+    return counts > places
+
+
 def common_runs(docs: DataFrame, min_words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common runs in a sample of documents, ascending, and how often they stand there."""
 
@@ -108,14 +118,18 @@ def _posts(words: W.Words, starts: np.ndarray, sizes: np.ndarray, length: int, s
     runs, lines = _runs(words, starts, np.where(edits > 0, sizes, 0), length)
     at, known = W.find(common[0], runs)
     runs[known] |= np.minimum(common[1][at[known]], np.uint64(0x7FFF)) << np.uint64(48)
-    apart = _apart(runs, lines, length)
+    apart = np.flatnonzero(_apart(runs, lines, length))
+    last = np.zeros(len(starts), dtype=np.uint64)
+    enough = _ranked(runs[apart], lines[apart], edits, last)
+    few = np.flatnonzero(~enough[lines])
+    _ranked(runs[few], lines[few], length * edits, last)
+    first = np.flatnonzero(runs <= last[lines])
+    runs, lines = runs[first], lines[first]
     order = np.lexsort((runs, lines))
     runs, lines = runs[order], lines[order]
-    before = np.concatenate([[0], np.cumsum(apart[order])])
-    start = np.searchsorted(lines, np.arange(len(starts)))[lines]
-    first = (before[:-1] - before[start] <= edits[lines]) & (np.arange(len(lines)) - start <= length * edits[lines])
-    first[1:] &= (runs[1:] != runs[:-1]) | (lines[1:] != lines[:-1])
-    return W.long_lists(runs[first], np.searchsorted(lines[first], np.arange(len(starts) + 1)))
+    new = np.ones(len(runs), dtype=bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (lines[1:] != lines[:-1])
+    return W.long_lists(runs[new], np.searchsorted(lines[new], np.arange(len(starts) + 1)))
 
 
 def _parities(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -127,8 +141,16 @@ def _parities(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return np.stack(halves, axis=1).view(np.int64)
 
 
-def different_lines(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """Each different line: ``key``, how often it stands in the corpus, where first, its size, parities and posted runs."""
+def _plain(words: W.Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each line as a text with one character for each word, so that an edit distance between two such texts counts words."""
+    codes = (words.hashes >> np.uint64(44)).astype(np.uint32) + np.uint32(0x10000)
+    # All these characters take four bytes in UTF-8.
+    parts = [(codes >> np.uint32(shift)) & np.uint32(mask) | np.uint32(lead) for shift, mask, lead in ((18, 7, 0xF0), (12, 63, 0x80), (6, 63, 0x80), (0, 63, 0x80))]
+    return W.span_strings(np.stack(parts, axis=1).astype(np.uint8).ravel(), 4 * starts, 4 * (starts + sizes))
+
+
+def all_lines(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Each line that is long enough: ``key``, where it stands, its size, parities, posted runs and ``plain`` words."""
     length = run_words(min_words, similarity)
     common = common_runs(docs, min_words, length)
 
@@ -138,37 +160,26 @@ def different_lines(docs: DataFrame, min_words: int, similarity: float) -> DataF
             texts, lines, starts, sizes, keys = _lines(words, min_words)
             if len(keys):
                 odd = _parities(words.hashes, starts, sizes)
-                columns = [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(texts)), pa.array(lines.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(odd[:, 0].copy()), pa.array(odd[:, 1].copy()), _posts(words, starts, sizes, length, similarity, common)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "size", "odd_a", "odd_b", "runs"])
+                columns = [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(texts)), pa.array(lines.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(odd[:, 0].copy()), pa.array(odd[:, 1].copy()), _posts(words, starts, sizes, length, similarity, common), _plain(words, starts, sizes)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "size", "odd_a", "odd_b", "runs", "plain"])
 
-    found = docs.select("doc_id", "text").mapInArrow(read, "key long, doc_id long, line int, size int, odd_a long, odd_b long, runs array<long>")
-    return found.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"), *(F.first(c).alias(c) for c in ("size", "odd_a", "odd_b", "runs")))
+    return docs.select("doc_id", "text").mapInArrow(read, "key long, doc_id long, line int, size int, odd_a long, odd_b long, runs array<long>, plain string")
 
 
-def occurrences(docs: DataFrame, keys: DataFrame, min_words: int, with_text: bool = False) -> DataFrame:
-    """Where lines of the given ``key`` column may stand: ``key``, and their place or their words.
+def different_lines(found: DataFrame) -> DataFrame:
+    """Each different line once: ``key``, how often it stands in the corpus, where first, its size, parities and posted runs."""
+    return found.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"), *(F.first(c).alias(c) for c in ("size", "odd_a", "odd_b", "runs")))
 
-    Words come as ``plain``, a text with one character for each word, so that an
-    edit distance between two such texts counts words.
-    """
+
+def sifted(found: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``found`` that may have one of the given keys, so that few are shuffled to meet them."""
     sieve = Sieve.of(keys)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, block in W.blocks(batches):
-            words = W.split_words(block, W.ALPHANUMERIC)
-            texts, lines, starts, sizes, hashes = _lines(words, min_words)
-            hit = np.flatnonzero(sieve.passes(hashes))
-            if not len(hit):
-                continue
-            key = pa.array(hashes[hit].view(np.int64))
-            if with_text:
-                codes = (words.hashes >> np.uint64(44)).astype("<u4") + 0x10000
-                plain = [codes[s : s + n].tobytes().decode("utf-32-le") for s, n in zip(starts[hit].tolist(), sizes[hit].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([key, pa.array(plain, pa.string())], ["key", "plain"])
-            else:
-                yield pa.RecordBatch.from_arrays([key, batch.column("doc_id").take(pa.array(texts[hit])), pa.array(lines[hit].astype(np.int32))], ["key", "doc_id", "line"])
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sieve.passes(batch.column("key").to_numpy().view(np.uint64))))
 
-    return docs.select("doc_id", "text").mapInArrow(read, "key long, plain string" if with_text else "key long, doc_id long, line int")
+    return found.mapInArrow(sift, found.schema)
 
 
 def meeting_lines(lines: DataFrame, similar: str) -> DataFrame:
@@ -182,11 +193,11 @@ def meeting_lines(lines: DataFrame, similar: str) -> DataFrame:
     return near_hubs(known, [F.desc("n"), F.col("node")], ["size", "odd_a", "odd_b"], similar).drop("n")
 
 
-def verified(docs: DataFrame, pairs: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
+def verified(found: DataFrame, pairs: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Those pairs of lines whose edit similarity over words is enough."""
     pairs = scratch.keep(pairs)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    plain = occurrences(docs, wanted, min_words, with_text=True).groupBy("key").agg(F.first("plain").alias("plain"))
+    plain = sifted(found.select("key", "plain"), wanted).groupBy("key").agg(F.first("plain").alias("plain"))
     plain = scratch.keep(plain.join(wanted, "key", "left_semi"))
     allowed = f"cast(floor({1 - similarity!r}D * greatest(length(a_plain), length(b_plain)) + 1e-9) as int)"
     return scratch.keep(
@@ -197,26 +208,27 @@ def verified(docs: DataFrame, pairs: DataFrame, min_words: int, similarity: floa
     )
 
 
-def similar_groups(docs: DataFrame, lines: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
+def similar_groups(found: DataFrame, lines: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` of all lines that similar lines link with others."""
     allowed = f"floor({1 - similarity!r}D * greatest(a.size, b.size) + 1e-9)"
     similar = f"abs(a.size - b.size) <= {allowed} and bit_count(a.odd_a ^ b.odd_a) + bit_count(a.odd_b ^ b.odd_b) <= 2 * {allowed}"
     met = scratch.keep(meeting_lines(lines, similar))
     hubs = met.select(F.explode("near").alias("a"), F.col("node").alias("b")).distinct()
-    groups = scratch.keep(connected_components(verified(docs, hubs, min_words, similarity, scratch), scratch))
-    more = verified(docs, open_pairs(open_values(met.drop("near"), groups), groups, similar), min_words, similarity, scratch)
+    groups = scratch.keep(connected_components(verified(found, hubs, similarity, scratch), scratch))
+    more = verified(found, open_pairs(open_values(met.drop("near"), groups), groups, similar), similarity, scratch)
     return connected_components(groups.toDF("a", "b").union(more), scratch) if more.take(1) else groups
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``lines``: the numbers of its lines that stand elsewhere before."""
     scratch = Scratch(docs.sparkSession, "line-dedup")
-    lines = scratch.keep(different_lines(docs, min_words, similarity))
-    groups = similar_groups(docs, lines, min_words, similarity, scratch)
+    found = scratch.keep(all_lines(docs, min_words, similarity))
+    lines = scratch.keep(different_lines(found))
+    groups = similar_groups(found, lines, similarity, scratch)
     grouped = lines.join(groups, lines["key"] == groups["node"], "left").where("n > 1 or component is not null").select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     keepers = scratch.keep(grouped.join(kept, "component").select("key", "kept"))
-    again = occurrences(docs, keepers.select("key"), min_words).join(keepers, "key").where(F.struct("doc_id", "line") != F.col("kept"))
+    again = sifted(found.select("key", "doc_id", "line"), keepers.select("key")).join(keepers, "key").where(F.struct("doc_id", "line") != F.col("kept"))
     return scratch.keep(again.groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
