@@ -149,8 +149,13 @@ def _plain(words: W.Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return W.span_strings(np.stack(parts, axis=1).astype(np.uint8).ravel(), 4 * starts, 4 * (starts + sizes))
 
 
+def _short(words: W.Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The same in one byte for each word. Different words may look equal, so a distance is never above the true one."""
+    return W.span_strings((words.hashes >> np.uint64(57)).astype(np.uint8), starts, starts + sizes)
+
+
 def all_lines(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """Each line that is long enough: ``key``, where it stands, its size, parities, posted runs and ``plain`` words."""
+    """Each line that is long enough: ``key``, where it stands, its size, parities, posted runs, and its words as ``plain`` and ``short`` texts."""
     length = run_words(min_words, similarity)
     common = common_runs(docs, min_words, length)
 
@@ -160,10 +165,10 @@ def all_lines(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
             texts, lines, starts, sizes, keys = _lines(words, min_words)
             if len(keys):
                 odd = _parities(words.hashes, starts, sizes)
-                columns = [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(texts)), pa.array(lines.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(odd[:, 0].copy()), pa.array(odd[:, 1].copy()), _posts(words, starts, sizes, length, similarity, common), _plain(words, starts, sizes)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "size", "odd_a", "odd_b", "runs", "plain"])
+                columns = [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(texts)), pa.array(lines.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(odd[:, 0].copy()), pa.array(odd[:, 1].copy()), _posts(words, starts, sizes, length, similarity, common), _plain(words, starts, sizes), _short(words, starts, sizes)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "size", "odd_a", "odd_b", "runs", "plain", "short"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "key long, doc_id long, line int, size int, odd_a long, odd_b long, runs array<long>, plain string")
+    return docs.select("doc_id", "text").mapInArrow(read, "key long, doc_id long, line int, size int, odd_a long, odd_b long, runs array<long>, plain string, short string")
 
 
 def different_lines(found: DataFrame) -> DataFrame:
@@ -215,7 +220,12 @@ def similar_groups(found: DataFrame, lines: DataFrame, similarity: float, scratc
     met = scratch.keep(meeting_lines(lines, similar))
     hubs = met.select(F.explode("near").alias("a"), F.col("node").alias("b")).distinct()
     groups = scratch.keep(connected_components(verified(found, hubs, similarity, scratch), scratch))
-    more = verified(found, open_pairs(open_values(met.drop("near"), groups), groups, similar), similarity, scratch)
+    left = scratch.keep(open_values(met.drop("near"), groups))
+    short = sifted(found.select("key", "short"), left.select("node")).groupBy("key").agg(F.first("short").alias("short"))
+    known = left.join(short.withColumnRenamed("key", "node"), "node")
+    # Many lines of a crowd are only just too different, so their words are compared before pairs are formed.
+    close = f"{similar} and levenshtein(a.short, b.short, cast({allowed} as int)) >= 0"
+    more = verified(found, open_pairs(known, groups, close), similarity, scratch)
     return connected_components(groups.toDF("a", "b").union(more), scratch) if more.take(1) else groups
 
 
@@ -232,30 +242,31 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: floa
     return scratch.keep(again.groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with repeated lines cut out of ``text``, and a column ``_removed`` that counts them.
+def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY, removed: str = "_removed") -> DataFrame:
+    """``docs`` with repeated lines cut out of ``text``, and a last column, named ``removed``, that counts them.
 
     Lines are parted by \\\\n. All other columns and untouched texts stay as they are;
     a null text stays null. Rows of the same doc_id and text are one document,
-    so both keep the same lines.
+    so both keep the same lines. An empty table gives an empty result.
     """
-    again = repeated_lines(docs, min_words, similarity).select(F.col("doc_id").alias("_again"), F.col("lines").alias("_lines"))
+    again = repeated_lines(docs, min_words, similarity)
+    lines = again["lines"]
 
     def rest(parts: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_lines"))
+        left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), lines)
         return F.array_join(F.transform(left, lambda i: F.get(parts, i)), "\n")
 
     # The one-element array makes the split text a variable, so it is split once and not for every line.
-    cut = F.get(F.transform(F.array(F.split("text", "\n")), rest), 0)
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(cut)
-    joined = docs.join(again, docs["doc_id"] == again["_again"], "left")
-    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns), F.coalesce(F.size("_lines"), F.lit(0)).alias("_removed"))
+    cut = F.get(F.transform(F.array(F.split(docs["text"], "\n")), rest), 0)
+    text = F.when(lines.isNull(), docs["text"]).otherwise(cut)
+    joined = docs.join(again, docs["doc_id"] == again["doc_id"], "left")
+    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns), F.when(lines.isNull(), 0).otherwise(F.size(lines)).alias(removed))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's ``text`` without repeated lines, and how many were cut."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return without_repeated_lines(docs).withColumnRenamed("_removed", "n_removed")
+    return without_repeated_lines(docs, removed="n_removed")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -264,7 +275,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity:
     Documents that have lost every word are dropped, as all they said stands
     elsewhere. ``n_chars``, where there is such a column, follows the new text.
     """
-    cut = without_repeated_lines(docs, min_words, similarity)
-    rest = cut.where((F.col("_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    removed = "_".join(["removed", *docs.columns])  # longer than any column's name, so it is none of them
+    cut = without_repeated_lines(docs, min_words, similarity, removed)
+    rest = cut.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     sized = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else rest
     return sized.select(*docs.columns)

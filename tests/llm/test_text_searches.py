@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from landfall.llm import decontamination, license_scan, line_dedup
 from tests.llm.odd_rows import PROSE, documents, odd_documents
@@ -69,7 +70,7 @@ def test_similar_lines_far_from_a_crowd_meet(spark):
 
 
 def test_line_dedup_bears_odd_and_empty_tables(spark):
-    docs = odd_documents(spark)
+    docs = odd_documents(spark).withColumns({c: F.lit("own") for c in ("lines", "_lines", "_removed", "removed", "short")})
     got = line_dedup.drop_repeated_lines(docs)
     assert got.columns == docs.columns
     assert sorted(r.doc_id for r in got.collect()) == [0, 1, 2, 3, 4, 4, 7, 8, 9]
