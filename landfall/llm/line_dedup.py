@@ -154,8 +154,8 @@ def _short(words: W.Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return W.span_strings((words.hashes >> np.uint64(57)).astype(np.uint8), starts, starts + sizes)
 
 
-def all_lines(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
-    """Each line that is long enough: ``key``, where it stands, its size, parities, posted runs, and its words as ``plain`` and ``short`` texts."""
+def different_lines(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Each different line: ``key``, how often it stands in the corpus, where first, its size, parities and posted runs."""
     length = run_words(min_words, similarity)
     common = common_runs(docs, min_words, length)
 
@@ -165,26 +165,39 @@ def all_lines(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
             texts, lines, starts, sizes, keys = _lines(words, min_words)
             if len(keys):
                 odd = _parities(words.hashes, starts, sizes)
-                columns = [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(texts)), pa.array(lines.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(odd[:, 0].copy()), pa.array(odd[:, 1].copy()), _posts(words, starts, sizes, length, similarity, common), _plain(words, starts, sizes), _short(words, starts, sizes)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "size", "odd_a", "odd_b", "runs", "plain", "short"])
+                columns = [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(texts)), pa.array(lines.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(odd[:, 0].copy()), pa.array(odd[:, 1].copy()), _posts(words, starts, sizes, length, similarity, common)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "line", "size", "odd_a", "odd_b", "runs"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "key long, doc_id long, line int, size int, odd_a long, odd_b long, runs array<long>, plain string, short string")
-
-
-def different_lines(found: DataFrame) -> DataFrame:
-    """Each different line once: ``key``, how often it stands in the corpus, where first, its size, parities and posted runs."""
+    found = docs.select("doc_id", "text").mapInArrow(read, "key long, doc_id long, line int, size int, odd_a long, odd_b long, runs array<long>")
     return found.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"), *(F.first(c).alias(c) for c in ("size", "odd_a", "odd_b", "runs")))
 
 
-def sifted(found: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``found`` that may have one of the given keys, so that few are shuffled to meet them."""
+def occurrences(docs: DataFrame, keys: DataFrame, min_words: int, with_words: bool = False) -> DataFrame:
+    """Where lines of the given ``key`` column may stand: ``key``, and their place or their words, ``plain`` and ``short``."""
     sieve = Sieve.of(keys)
+    names = ["key", "plain", "short"] if with_words else ["key", "doc_id", "line"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, block in W.blocks(batches):
+            words = W.split_words(block, W.ALPHANUMERIC)
+            texts, lines, starts, sizes, hashes = _lines(words, min_words)
+            hit = np.flatnonzero(sieve.passes(hashes))
+            if not len(hit):
+                continue
+            if with_words:
+                found = [_plain(words, starts[hit], sizes[hit]), _short(words, starts[hit], sizes[hit])]
+            else:
+                found = [batch.column("doc_id").take(pa.array(texts[hit])), pa.array(lines[hit].astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[hit].view(np.int64)), *found], names)
+
+    return docs.select("doc_id", "text").mapInArrow(read, "key long, plain string, short string" if with_words else "key long, doc_id long, line int")
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(sieve.passes(batch.column("key").to_numpy().view(np.uint64))))
 
-    return found.mapInArrow(sift, found.schema)
+def line_words(docs: DataFrame, keys: DataFrame, min_words: int) -> DataFrame:
+    """The words of each line in the ``key`` column, once."""
+    wanted = keys.distinct()
+    found = occurrences(docs, wanted, min_words, with_words=True).groupBy("key").agg(F.first("plain").alias("plain"), F.first("short").alias("short"))
+    return found.join(wanted, "key", "left_semi")
 
 
 def meeting_lines(lines: DataFrame, similar: str) -> DataFrame:
@@ -198,12 +211,8 @@ def meeting_lines(lines: DataFrame, similar: str) -> DataFrame:
     return near_hubs(known, [F.desc("n"), F.col("node")], ["size", "odd_a", "odd_b"], similar).drop("n")
 
 
-def verified(found: DataFrame, pairs: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+def verified(pairs: DataFrame, plain: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Those pairs of lines whose edit similarity over words is enough."""
-    pairs = scratch.keep(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    plain = sifted(found.select("key", "plain"), wanted).groupBy("key").agg(F.first("plain").alias("plain"))
-    plain = scratch.keep(plain.join(wanted, "key", "left_semi"))
     allowed = f"cast(floor({1 - similarity!r}D * greatest(length(a_plain), length(b_plain)) + 1e-9) as int)"
     return scratch.keep(
         pairs.join(plain.select(F.col("key").alias("a"), F.col("plain").alias("a_plain")), "a")
@@ -213,32 +222,32 @@ def verified(found: DataFrame, pairs: DataFrame, similarity: float, scratch: Scr
     )
 
 
-def similar_groups(found: DataFrame, lines: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+def similar_groups(docs: DataFrame, lines: DataFrame, min_words: int, similarity: float, scratch: Scratch) -> DataFrame:
     """``node`` and ``component`` of all lines that similar lines link with others."""
     allowed = f"floor({1 - similarity!r}D * greatest(a.size, b.size) + 1e-9)"
     similar = f"abs(a.size - b.size) <= {allowed} and bit_count(a.odd_a ^ b.odd_a) + bit_count(a.odd_b ^ b.odd_b) <= 2 * {allowed}"
     met = scratch.keep(meeting_lines(lines, similar))
-    hubs = met.select(F.explode("near").alias("a"), F.col("node").alias("b")).distinct()
-    groups = scratch.keep(connected_components(verified(found, hubs, similarity, scratch), scratch))
+    hubs = scratch.keep(met.select(F.explode("near").alias("a"), F.col("node").alias("b")).distinct())
+    words = scratch.keep(line_words(docs, hubs.select(F.explode(F.array("a", "b")).alias("key")), min_words))
+    groups = scratch.keep(connected_components(verified(hubs, words, similarity, scratch), scratch))
     left = scratch.keep(open_values(met.drop("near"), groups))
-    short = sifted(found.select("key", "short"), left.select("node")).groupBy("key").agg(F.first("short").alias("short"))
-    known = left.join(short.withColumnRenamed("key", "node"), "node")
+    words = scratch.keep(line_words(docs, left.select(F.col("node").alias("key")), min_words))
+    known = left.join(words.select(F.col("key").alias("node"), "short"), "node")
     # Many lines of a crowd are only just too different, so their words are compared before pairs are formed.
     close = f"{similar} and levenshtein(a.short, b.short, cast({allowed} as int)) >= 0"
-    more = verified(found, open_pairs(known, groups, close), similarity, scratch)
+    more = verified(open_pairs(known, groups, close), words, similarity, scratch)
     return connected_components(groups.toDF("a", "b").union(more), scratch) if more.take(1) else groups
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``lines``: the numbers of its lines that stand elsewhere before."""
     scratch = Scratch(docs.sparkSession, "line-dedup")
-    found = scratch.keep(all_lines(docs, min_words, similarity))
-    lines = scratch.keep(different_lines(found))
-    groups = similar_groups(found, lines, similarity, scratch)
+    lines = scratch.keep(different_lines(docs, min_words, similarity))
+    groups = similar_groups(docs, lines, min_words, similarity, scratch)
     grouped = lines.join(groups, lines["key"] == groups["node"], "left").where("n > 1 or component is not null").select("key", "first", F.coalesce("component", "key").alias("component"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     keepers = scratch.keep(grouped.join(kept, "component").select("key", "kept"))
-    again = sifted(found.select("key", "doc_id", "line"), keepers.select("key")).join(keepers, "key").where(F.struct("doc_id", "line") != F.col("kept"))
+    again = occurrences(docs, keepers.select("key"), min_words).join(keepers, "key").where(F.struct("doc_id", "line") != F.col("kept"))
     return scratch.keep(again.groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
 
 
