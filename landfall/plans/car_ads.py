@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from landfall.functions.scalar import ingestion_time, threshold_label
 from landfall.operators.aggregates import avg_by, avg_by_keys, avg_with_last_seen, count_by, sql_summary_stats
+from landfall.operators.estimates import means_of_others
 from landfall.operators.sorts import sort_by_keys, sort_by_measure
 from landfall.operators.transforms import derive_column, filter_column, filter_expr, project, rename, sql_select
 from landfall.plans.common import (
@@ -219,3 +220,19 @@ def year_ad_counts_console(spark: SparkSession, drop: str, folder: str | None =
         lines = last_printed_table(printed())
     rows = [(pos, None if year == "NULL" else int(year), int(n)) for pos, (year, n) in enumerate(lines, 1)]
     return spark.createDataFrame(rows, "pos int, year int, car_count long")
+
+
+def price_estimates(ads: DataFrame) -> DataFrame:
+    """Every ad with the price to expect for its car, learned from the prices of other cars.
+
+    Model year tells most, then mileage, make and model. Ads of the same car, alike in
+    all but price and file, teach each other nothing, so a seller can't move the
+    estimate by posting an ad again. An ad without a price gets an estimate too.
+    """
+    price = F.when((F.col("price") > 0) & (F.col("price") < F.lit(float("inf"))), F.ln("price"))
+    driven = F.floor(F.log2(F.greatest(F.col("mileage"), F.lit(0.0)) + 1))
+    levels = [F.col("year"), driven, F.lower(F.trim("car")), F.col("model")]
+    found = means_of_others(ads, price, levels, [c for c in ads.columns if c not in ("price", "source_file")], "_log_price")
+    # Within these bounds the exponential is a finite number above 0.
+    estimate = F.exp(F.greatest(F.least("_log_price", F.lit(700.0)), F.lit(-700.0)))
+    return found.select("car", "model", "year", "mileage", "price", estimate.alias("estimate"))

@@ -303,3 +303,30 @@ def country_year_panel(
     # Both feeds under one key need no join: a column is NULL in the other feed's rows, which latest() leaves out.
     both = gdp.unionByName(life, allowMissingColumns=True)
     return both.groupBy("country", "year").agg(*[latest(c, "file").alias(c) for c in ("gdp", "population", "life_expectancy", "status")])
+
+
+def latest_measure(rows: DataFrame, measure: str) -> DataFrame:
+    """The last known ``measure`` of each country and year that is a finite number above 0."""
+    real = (F.col(measure) > 0) & (F.col(measure) < F.lit(float("inf")))
+    return rows.where(real).dropna(subset=KEYS).groupBy(*KEYS).agg(latest(measure, "source_file").alias(measure))
+
+
+def life_expectancy_gap(gdp: DataFrame, life: DataFrame) -> DataFrame:
+    """How much longer or shorter people live than their country's GDP suggests.
+
+    Each year has a line of its own, fitted by least squares to life expectancy over
+    the logarithm of GDP. A year of fewer than three countries, or of one GDP
+    value, has none, and its gaps are NULL. Files that hold GDP data in place of
+    life expectancy are left out whole.
+    """
+    accepted, _, _ = split_checked_files(life)
+    both = latest_measure(gdp, "GDP").join(latest_measure(accepted, "LifeExpectancy"), KEYS)
+    wealth = F.ln("GDP")
+    lines = both.groupBy("Year").agg(
+        F.when((F.count("*") >= 3) & (F.min("GDP") < F.max("GDP")), F.regr_slope("LifeExpectancy", wealth)).alias("_slope"),
+        F.avg(wealth).alias("_wealth"),
+        F.avg("LifeExpectancy").alias("_life"),
+    )
+    expected = F.col("_life") + F.col("_slope") * (wealth - F.col("_wealth"))
+    fitted = both.join(lines, "Year").withColumn("expected", expected)
+    return fitted.select(*KEYS, "GDP", "LifeExpectancy", "expected", (F.col("LifeExpectancy") - F.col("expected")).alias("gap"))

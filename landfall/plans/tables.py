@@ -1,8 +1,8 @@
-"""Whole-table versions of running aggregates.
+"""Jobs over whole Parquet tables.
 
-Each result equals the final result of the same aggregate over the table read
-as a stream; reading the Parquet table directly prunes columns at the scan and
-needs no state.
+The first ones are running aggregates: each result equals the final result of the
+same aggregate over the table read as a stream; reading the table directly prunes
+columns at the scan and needs no state. The others need all rows at once.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.plans import car_ads, development, stock_prices, supermarket, unit_sales
+from landfall.schemas import CAR_ADS, UNIT_SALES
 from landfall.session import use_utc
 from landfall.sources.files import table_scan
 
@@ -51,6 +52,27 @@ def avg_life_expectancy_by_status_year(spark: SparkSession, tables_dir: str) ->
     return development.status_year_life(life)
 
 
+def country_monthly_best_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling articles of each country and month in the unit-sales table."""
+    return unit_sales.monthly_best_sellers(_table(spark, tables_dir, "unit_sales", UNIT_SALES.fieldNames()))
+
+
+def car_price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The car-ad table with the price to expect for each car."""
+    return car_ads.price_estimates(_table(spark, tables_dir, "car_ads", [*CAR_ADS.fieldNames(), "source_file"]))
+
+
+def ticker_drawdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticker's deepest fall in the stock-price table."""
+    return stock_prices.drawdowns(_table(spark, tables_dir, "stock_prices", ["Name", "Date", "Close", "source_file"]))
+
+
+def life_expectancy_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Life expectancy against what GDP suggests, over the tables of both."""
+    gdp = _table(spark, tables_dir, "gdp_population", ["Country", "Year", "GDP", "source_file"])
+    return development.life_expectancy_gap(gdp, _table(spark, tables_dir, "life_expectancy", ["Country", "Year", "Status", "LifeExpectancy", "source_file"]))
+
+
 # DuckDB statements of the same results over the Parquet tables, used to test
 # the jobs.
 ARTICLE_ROW_COUNTS_SQL = "SELECT Article_ID, count(*) AS rows FROM unit_sales GROUP BY Article_ID"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -320,3 +320,32 @@ def unit_sales_clean_store(spark: SparkSession, drop: str, folder: str | None =
     sink = SplitSink(f"{folder}/outputs", clean_sales, folders={"store": "sale_month"})
     run_once(sales_stream(spark, drop, max_files), sink, checkpoint=f"{folder}/checkpoint")
     return sink.read(spark, "store").drop("sale_month")
+
+
+def monthly_best_sellers(sales: DataFrame, places: int = 10) -> DataFrame:
+    """The articles that sold most in each country and month, their share of its sales and their place a month before.
+
+    Ties go to the smaller article id. Places are taken among all articles, but only
+    ``places`` rows of a country and month are ever brought together: the earlier
+    place of an article is one more than the number of articles that sold more.
+    """
+    group = ["country_code", "month"]
+    kept = clean_sales(sales)["store"].where("article_id != '' and country_code != ''").withColumn("month", F.trunc("sale_day", "month"))
+    totals = kept.groupBy(*group, "article_id").agg(F.coalesce(F.sum("sold_units"), F.lit(0)).alias("units"))
+    order = F.struct((-F.col("units")).alias("fewer"), F.col("article_id"))
+
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("units"), "article_id"))
+    best = totals.withColumn("place", place).where(F.col("place") <= places)
+    sums = totals.groupBy(*group).agg(F.sum("units").alias("_all"))
+
+    asked = best.select("country_code", F.add_months("month", -1).alias("month"), "article_id")
+    marks = totals.join(asked, [*group, "article_id"]).groupBy(*group).agg(F.sort_array(F.collect_list(order)).alias("_marks"))
+    # An article stands before every mark but the first _passed ones.
+    passed = F.size(F.filter("_marks", lambda mark: mark <= order)).alias("_passed")
+    counts = totals.join(marks, group).groupBy(*group, passed).agg(F.count("*").alias("_rows"))
+    earlier = marks.select(*group, F.posexplode("_marks").alias("_at", "_mark")).join(counts, group)
+    before = earlier.groupBy("country_code", F.add_months("month", 1).alias("month"), F.col("_mark.article_id").alias("article_id")).agg(
+        (F.coalesce(F.sum(F.when(F.col("_passed") <= F.col("_at"), F.col("_rows"))), F.lit(0)) + 1).cast("int").alias("previous_place")
+    )
+    share = F.when(F.col("_all") != 0, F.col("units") / F.col("_all"))
+    return best.join(sums, group).join(before, [*group, "article_id"], "left").select(*group, "place", "article_id", "units", share.alias("share"), "previous_place")
