@@ -19,7 +19,7 @@ from landfall.operators.transforms import project, rename
 from landfall.operators.windows import window_agg
 from landfall.plans.common import complete_result, emitted_rows, prepare, run_into, running_result
 from landfall.schemas import UNIT_SALES
-from landfall.session import local_path, qualified, rocksdb_state
+from landfall.session import local_path, qualified, rocksdb_state, work_root
 from landfall.sources.files import csv_stream_scan
 from landfall.streaming.runner import run_once
 from landfall.streaming.sinks import (
@@ -331,7 +331,9 @@ def monthly_best_sellers(sales: DataFrame, places: int = 10) -> DataFrame:
     """
     group = ["country_code", "month"]
     kept = clean_sales(sales)["store"].where("article_id != '' and country_code != ''").withColumn("month", F.trunc("sale_day", "month"))
-    totals = kept.groupBy(*group, "article_id").agg(F.coalesce(F.sum("sold_units"), F.lit(0)).alias("units"))
+    work_root(sales.sparkSession)
+    # Read several times below.
+    totals = kept.groupBy(*group, "article_id").agg(F.coalesce(F.sum("sold_units"), F.lit(0)).alias("units")).checkpoint()
     order = F.struct((-F.col("units")).alias("fewer"), F.col("article_id"))
 
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("units"), "article_id"))
