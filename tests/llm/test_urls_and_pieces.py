@@ -10,9 +10,10 @@ from landfall.llm import words as W
 from tests.llm.odd_rows import odd_documents
 
 
-def test_cascade_is_exact_for_its_universe(spark):
+@pytest.mark.parametrize("section_keys", [1000, 60])
+def test_cascade_is_exact_for_its_universe(spark, section_keys):
     keys = spark.range(2000).select(F.concat(F.lit("host"), "id").alias("key"), (F.col("id") % 9 == 0).alias("listed"))
-    cascade = url_filters.BloomCascade(keys)
+    cascade = url_filters.BloomCascade(keys, section_keys)
     assert len(cascade.levels) > 1
     assert keys.where(cascade.contains(F.col("key")) != F.col("listed")).count() == 0
 
@@ -34,6 +35,20 @@ def test_rules_then_the_list_decide(spark):
     assert url_filters.filter_urls(pages.limit(0)).count() == 0
 
 
+def test_a_table_of_sites_equals_looking_each_host_up(spark):
+    sites = {"bad", "b.org", "x.y.net", "com", *(f"s{k}" for k in range(0, 300, 7))}
+    hosts = [f"{a}.{b}" for a in ("www", "bad", "x.y", "a.b", *(f"s{k}" for k in range(300))) for b in ("org", "net", "b.org")] + ["com", "b.com", "comb"]
+    pages = spark.createDataFrame([(k, f"ftp://{h}/") for k, h in enumerate(hosts + hosts[:50])], "page_id long, url string")
+    table = spark.createDataFrame([(s, 1) for s in [*sites, None, "", "bad"]], "site string, host int")
+    got = url_filters.filter_urls(pages, rules=(), sites=table).collect()
+    assert len(got) == len(hosts) + 50
+    for r in got:
+        labels = r.host.split(".")
+        assert r.listed == bool(sites & {*labels, *(".".join(labels[k:]) for k in range(len(labels)))}), r.host
+        assert r.verdict == ("block" if r.listed else "allow")
+    assert not any(r.listed for r in url_filters.filter_urls(pages, sites=table.limit(0)).collect())
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return piece_encoding.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL_FILE))
