@@ -29,8 +29,9 @@ PASSAGE_WORDS = 10
 BUCKET_BITS = 18
 DIMENSIONS = 4
 RUNS = (3, 4, 5)
-#: Subwords of fewer training texts have no vector.
-LEAST_TEXTS = 20
+#: Subwords of less than one in this many training texts have no vector, within these bounds.
+RAREST = 100
+LEAST_TEXTS, ENOUGH_TEXTS = 5, 20
 TOXIC_FROM = 0.3
 
 
@@ -139,7 +140,8 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = 5, steps: int = 16
     _, word = np.unique(hashes, return_inverse=True)
     key_word = np.repeat(np.arange(len(counts)), counts)
     in_texts = np.bincount(np.unique(np.repeat(np.arange(len(texts)), text_words) * len(counts) + word) % len(counts), minlength=len(counts))
-    common = (np.bincount(keys, in_texts[key_word], 1 << BUCKET_BITS) >= LEAST_TEXTS)[keys]
+    least = min(max(len(texts) // RAREST, LEAST_TEXTS), ENOUGH_TEXTS)
+    common = (np.bincount(keys, in_texts[key_word], 1 << BUCKET_BITS) >= least)[keys]
     keys, known = keys[common], np.bincount(key_word[common], minlength=len(counts))
     key_starts = np.cumsum(known) - known
     lengths, pieces = passages(text_words)

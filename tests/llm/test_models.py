@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from landfall.llm import html_extraction, language_id, toxicity
+from landfall.llm import html_extraction, language_id, license_scan, toxicity
 from landfall.llm import words as W
 from tests.llm.odd_rows import documents, odd_documents
 
@@ -52,6 +52,16 @@ def test_toxic_passages_are_found_in_held_out_texts(spark):
     assert max(got[2:]) < 0.3
 
 
+def test_empty_tables_give_empty_results(spark):
+    docs = odd_documents(spark)
+    none = docs.limit(0)
+    assert toxicity.fit(none, docs.selectExpr("doc_id", "1 as label")) is None
+    assert toxicity.score_toxicity(none, None).count() == 0
+    assert language_id.identify(none, language_id.fit(docs)).count() == 0
+    assert {r.lang_pred for r in language_id.identify(docs, language_id.fit(none)).collect()} == {"und"}
+    assert license_scan.scan_licenses(none).count() == 0
+
+
 def test_toxicity_without_both_classes_scores_zero(spark):
     docs = odd_documents(spark)
     assert toxicity.fit(docs, docs.selectExpr("doc_id", "0 as label")) is None
