@@ -11,6 +11,10 @@ others. Near words always meet under one of these signatures.
 One edit also leaves either the first or the second half of a word alone. That
 half is part of every signature, which keeps anagrams apart and groups small.
 Words that meet are verified by their edit distance.
+
+All tables here grow with the vocabulary, so joins ask for a merge. Spark would
+take a posted table for as small as the file of its words, which is a fraction
+of its size, and send it whole through the driver.
 """
 
 from __future__ import annotations
@@ -109,7 +113,7 @@ def near_words(words: DataFrame, parts: int = PARTS) -> DataFrame:
 
     posted = words.select("word", "n").mapInArrow(post, "word string, n long, posts array<struct<key: long, role: byte>>").select("word", "n", F.inline("posts"))
     meet = f"a.key = b.key and (a.role = {_SHORTER} and b.role = {_LONGER} or a.role = {_EQUAL} and b.role = {_EQUAL} and a.word < b.word)"
-    near = posted.alias("a").join(posted.alias("b"), F.expr(f"{meet} and levenshtein(a.word, b.word, 1) = 1"))
+    near = posted.alias("a").join(posted.alias("b").hint("merge"), F.expr(f"{meet} and levenshtein(a.word, b.word, 1) = 1"))
     return near.select(F.col("a.word").alias("a"), F.col("b.word").alias("b"), F.col("a.n").alias("a_n"), F.col("b.n").alias("b_n")).distinct()
 
 
@@ -122,7 +126,7 @@ def _roots(forms: DataFrame, most: int, scratch: Scratch) -> DataFrame:
     ways = forms.select("word", F.col("form").alias("root"))
     for _ in range(most.bit_length().bit_length()):
         onward = ways.select(F.col("word").alias("root"), F.col("root").alias("_next"))
-        ways = scratch.keep(ways.join(onward, "root", "left").select("word", F.coalesce("_next", "root").alias("root")))
+        ways = scratch.keep(ways.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("_next", "root").alias("root")))
     return ways
 
 
@@ -146,10 +150,10 @@ def variant_groups(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int
     both = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")), F.struct(F.col("b").alias("word"), F.col("a").alias("near"), F.col("a_n").alias("near_n")))))
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     found = scratch.keep(
-        words.join(best, "word", "left")
+        words.join(best.hint("merge"), "word", "left")
         .withColumn("_varies", -F.col("best.less") >= ratio * F.col("n"))
         .select("word", F.when(F.col("_varies"), F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), F.when(F.col("_varies"), -F.col("best.less")).alias("form_n"))
     )
     most = found.agg(F.max("form_n")).first()[0] or 0
     roots = _roots(found.where("form is not null"), most, scratch)
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

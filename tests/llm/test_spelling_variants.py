@@ -59,6 +59,14 @@ def test_every_kind_of_edit_meets(spark):
     assert got == {frozenset((a, b)) for a in words for b in words if one_edit(a, b)}
 
 
+def test_no_table_of_words_is_sent_to_every_task(spark, tmp_path, capsys):
+    spark.createDataFrame([(w, 5) for w in ("planet", "planets")], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near_words(spark.read.parquet(f"{tmp_path}/words")).explain()
+    variant_groups(documents(spark, ["planet " * 9 + "planett " * 3])).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     got = {r.word: r for r in variant_groups(docs).collect()}
