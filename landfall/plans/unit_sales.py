@@ -39,14 +39,14 @@ COLUMNS = ["Date", "Article_ID", "Country_Code", "Sold_Units"]
 # Codes the country router keeps; rows of other codes are not exported.
 ROUTED_CODES = ("AT", "AI", "FR", "SE")
 
-# Files admitted per batch by jobs that write a code's, or a batch's, rows as
-# one file: it bounds what a single writer task receives.
-WRITER_BATCH_FILES = 100
+# Size of the files admitted per batch by jobs that write a code's, or a batch's,
+# rows as one file: it bounds what a single writer task receives.
+WRITER_BATCH_BYTES = 1 << 30
 
 
-def sales_stream(spark: SparkSession, drop: str, max_files: int | None = None) -> DataFrame:
+def sales_stream(spark: SparkSession, drop: str, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """The unit-sales drop folder as a stream of the four declared columns."""
-    return csv_stream_scan(spark, drop, UNIT_SALES, max_files=max_files)
+    return csv_stream_scan(spark, drop, UNIT_SALES, max_files=max_files, max_bytes=max_bytes)
 
 
 def with_sale_time(df: DataFrame, name: str = "sale_time") -> DataFrame:
@@ -210,7 +210,7 @@ def country_count_changelog(
 
 def country_routed_export(
     spark: SparkSession, drop: str, folder: str | None = None, *, codes=ROUTED_CODES,
-    max_files: int | None = WRITER_BATCH_FILES,
+    max_files: int | None = 100,
 ) -> DataFrame:
     """Append rows of the listed codes, as headerless CSV, to one folder per code.
 
@@ -225,16 +225,16 @@ def country_routed_export(
 
 def compact_output(
     spark: SparkSession, drop: str, folder: str | None = None, *, num_files: int = 1,
-    max_files: int | None = WRITER_BATCH_FILES,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Write each batch as exactly ``num_files`` CSV files under its batch id.
 
     ``num_files`` tasks write a whole batch, so batches are bounded to
-    ``max_files`` files.
+    ``max_files`` files, or else by their size.
     """
     folder = prepare(spark, "compact_output", folder)
     sink = EpochCsvSink(f"{folder}/batches", num_files=num_files)
-    return run_into(sales_stream(spark, drop, max_files), sink, folder, "append")
+    return run_into(sales_stream(spark, drop, max_files, WRITER_BATCH_BYTES), sink, folder, "append")
 
 
 _RECORD_SCHEMA = StructType([StructField("Country_Code", StringType()), StructField("count", LongType())])

@@ -1,6 +1,23 @@
 """Jobs over folders of many small files: few batches, few listing tasks, little state to open."""
 
+import os
+
+import pytest
+
+from landfall.plans import unit_sales
+from landfall.schemas import UNIT_SALES
 from landfall.session import shared_listing
+from tests.conftest import write_drop
+
+
+def drop_of(folder, schema, row, files):
+    for i in range(files):
+        write_drop(f"{folder}/drop", f"{i:04d}.csv", schema.fieldNames(), [row], 1_600_000_000 + i)
+    return f"{folder}/drop"
+
+
+def batches(folder):
+    return len([n for n in os.listdir(f"{folder}/job/checkpoint/commits") if n.isdigit()])
 
 
 def test_a_batch_is_listed_in_few_tasks(spark):
@@ -9,3 +26,10 @@ def test_a_batch_is_listed_in_few_tasks(spark):
     with shared_listing(spark):
         assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism
     assert spark.conf.get(key) == before
+
+
+@pytest.mark.parametrize("job", [unit_sales.compact_output])
+def test_size_bounds_the_batches_of_single_writers(spark, tmp_path, job):
+    drop = drop_of(tmp_path, UNIT_SALES, ["20200101", "7", "AT", 3], 101)
+    assert job(spark, drop, f"{tmp_path}/job").count() == 101
+    assert batches(tmp_path) == 1
