@@ -210,15 +210,15 @@ def country_count_changelog(
 
 def country_routed_export(
     spark: SparkSession, drop: str, folder: str | None = None, *, codes=ROUTED_CODES,
-    max_files: int | None = 100,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Append rows of the listed codes, as headerless CSV, to one folder per code.
 
     Each code's rows of a batch are one file, written by one task, so batches are
-    bounded to ``max_files`` files.
+    bounded to ``max_files`` files, or else by their size.
     """
     folder = prepare(spark, "country_routed_export", folder)
-    rows = project(sales_stream(spark, drop, max_files), ["Date", "Country_Code", "Sold_Units"])
+    rows = project(sales_stream(spark, drop, max_files, WRITER_BATCH_BYTES), ["Date", "Country_Code", "Sold_Units"])
     sink = RoutedCsvSink("Country_Code", ["Date", "Sold_Units"], f"{folder}/routed", values=list(codes))
     return run_into(rows, sink, folder, "append").select("Date", "Country_Code", "Sold_Units")
 

@@ -28,7 +28,7 @@ def test_a_batch_is_listed_in_few_tasks(spark):
     assert spark.conf.get(key) == before
 
 
-@pytest.mark.parametrize("job", [unit_sales.compact_output])
+@pytest.mark.parametrize("job", [unit_sales.compact_output, unit_sales.country_routed_export])
 def test_size_bounds_the_batches_of_single_writers(spark, tmp_path, job):
     drop = drop_of(tmp_path, UNIT_SALES, ["20200101", "7", "AT", 3], 101)
     assert job(spark, drop, f"{tmp_path}/job").count() == 101
