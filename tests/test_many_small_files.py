@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from landfall.plans import unit_sales
-from landfall.schemas import UNIT_SALES
+from landfall.plans import supermarket, unit_sales
+from landfall.schemas import SUPERMARKET_SALES_DECLARED, UNIT_SALES
 from landfall.session import shared_listing
 from tests.conftest import write_drop
 
@@ -33,3 +33,10 @@ def test_size_bounds_the_batches_of_single_writers(spark, tmp_path, job):
     drop = drop_of(tmp_path, UNIT_SALES, ["20200101", "7", "AT", 3], 101)
     assert job(spark, drop, f"{tmp_path}/job").count() == 101
     assert batches(tmp_path) == 1
+
+
+def test_sales_are_routed_in_one_batch(spark, tmp_path):
+    row = ["1", "A", "Ulm", "Member", "x", "Food", 1.0, 1, 0.1, 2.0, "1/2/2019", "10:00", "Cash", 1.0, 1.0, 1.0, 9.0]
+    drop = drop_of(tmp_path, SUPERMARKET_SALES_DECLARED, row, 201)
+    assert supermarket.sales_routed_by_branch(spark, drop, f"{tmp_path}/job").count() == 201
+    assert batches(tmp_path) == 1
