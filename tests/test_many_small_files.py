@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from landfall.plans import supermarket, unit_sales
-from landfall.schemas import SUPERMARKET_SALES_DECLARED, UNIT_SALES
+from landfall.plans import stock_prices, supermarket, unit_sales
+from landfall.schemas import STOCK_PRICES, SUPERMARKET_SALES_DECLARED, UNIT_SALES
 from landfall.session import shared_listing
 from tests.conftest import write_drop
 
@@ -40,3 +40,8 @@ def test_sales_are_routed_in_one_batch(spark, tmp_path):
     drop = drop_of(tmp_path, SUPERMARKET_SALES_DECLARED, row, 201)
     assert supermarket.sales_routed_by_branch(spark, drop, f"{tmp_path}/job").count() == 201
     assert batches(tmp_path) == 1
+
+
+def test_progress_batches_are_bounded_by_size(spark, tmp_path):
+    drop = drop_of(tmp_path, STOCK_PRICES, ["2020-01-01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1.0, 5.0, "ABC"], 26)
+    assert [r.num_input_rows for r in stock_prices.ticker_avg_close_progress(spark, drop, f"{tmp_path}/job").collect()] == [26]
