@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from landfall.plans import stock_prices, supermarket, unit_sales
-from landfall.schemas import STOCK_PRICES, SUPERMARKET_SALES_DECLARED, UNIT_SALES
+from landfall.plans import car_ads, stock_prices, supermarket, unit_sales
+from landfall.schemas import CAR_ADS, STOCK_PRICES, SUPERMARKET_SALES_DECLARED, UNIT_SALES
 from landfall.session import shared_listing
 from tests.conftest import write_drop
 
@@ -45,3 +45,10 @@ def test_sales_are_routed_in_one_batch(spark, tmp_path):
 def test_progress_batches_are_bounded_by_size(spark, tmp_path):
     drop = drop_of(tmp_path, STOCK_PRICES, ["2020-01-01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1.0, 5.0, "ABC"], 26)
     assert [r.num_input_rows for r in stock_prices.ticker_avg_close_progress(spark, drop, f"{tmp_path}/job").collect()] == [26]
+
+
+@pytest.mark.parametrize("job", [car_ads.make_ad_counts])
+def test_few_groups_have_few_state_partitions(spark, tmp_path, job):
+    drop = drop_of(tmp_path, CAR_ADS, ["Ford", 5.0, "van", 1.0, "2", "Gas", "yes", 2015, "T", "full"], 2)
+    assert job(spark, drop, f"{tmp_path}/job").count() == 1
+    assert len([n for n in os.listdir(f"{tmp_path}/job/checkpoint/state/0") if n.isdigit()]) == 2
