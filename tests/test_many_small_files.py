@@ -47,7 +47,7 @@ def test_progress_batches_are_bounded_by_size(spark, tmp_path):
     assert [r.num_input_rows for r in stock_prices.ticker_avg_close_progress(spark, drop, f"{tmp_path}/job").collect()] == [26]
 
 
-@pytest.mark.parametrize("job", [car_ads.make_ad_counts, car_ads.year_ad_counts_console])
+@pytest.mark.parametrize("job", [car_ads.body_avg_price_last_seen, car_ads.make_ad_counts, car_ads.year_ad_counts_console])
 def test_few_groups_have_few_state_partitions(spark, tmp_path, job):
     drop = drop_of(tmp_path, CAR_ADS, ["Ford", 5.0, "van", 1.0, "2", "Gas", "yes", 2015, "T", "full"], 2)
     assert job(spark, drop, f"{tmp_path}/job").count() == 1
