@@ -52,3 +52,9 @@ def test_few_groups_have_few_state_partitions(spark, tmp_path, job):
     drop = drop_of(tmp_path, CAR_ADS, ["Ford", 5.0, "van", 1.0, "2", "Gas", "yes", 2015, "T", "full"], 2)
     assert job(spark, drop, f"{tmp_path}/job").count() == 1
     assert len([n for n in os.listdir(f"{tmp_path}/job/checkpoint/state/0") if n.isdigit()]) == 2
+
+
+def test_few_tickers_have_few_state_partitions(spark, tmp_path):
+    drop = drop_of(tmp_path, STOCK_PRICES, ["2020-01-01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1.0, 5.0, "ABC"], 2)
+    assert stock_prices.ticker_avg_close_sql(spark, drop, f"{tmp_path}/job").count() == 1
+    assert len([n for n in os.listdir(f"{tmp_path}/job/checkpoint/state/0") if n.isdigit()]) == 2
