@@ -6,7 +6,9 @@ import pytest
 
 from landfall.plans import car_ads, stock_prices, supermarket, unit_sales
 from landfall.schemas import CAR_ADS, STOCK_PRICES, SUPERMARKET_SALES_DECLARED, UNIT_SALES
-from landfall.session import shared_listing
+from landfall.session import MOUNTED_CHECKPOINTS, quick_checkpoints, shared_listing
+from landfall.streaming.runner import run_once
+from landfall.streaming.sinks import FileSink
 from tests.conftest import write_drop
 
 
@@ -28,6 +30,33 @@ def test_a_batch_is_listed_in_few_tasks(spark):
     assert spark.conf.get(key) == before
 
 
+def test_checkpoints_in_mounted_folders_are_plain_renames(spark, tmp_path):
+    key = "spark.sql.streaming.checkpointFileManagerClass"
+    chosen = []
+
+    class Watched(FileSink):
+        def attach(self, writer, df):
+            chosen.append(spark.conf.get(key, None))
+            return super().attach(writer, df)
+
+    drop = drop_of(tmp_path, CAR_ADS, ["Ford", 5.0, "van", 1.0, "2", "Gas", "yes", 2015, "T", "full"], 3)
+    sink = Watched(f"{tmp_path}/job/output")
+    run_once(car_ads.ads_stream(spark, drop), sink, checkpoint=f"{tmp_path}/job/checkpoint")
+    assert chosen == [MOUNTED_CHECKPOINTS] and spark.conf.get(key, None) is None
+    assert batches(tmp_path) == sink.read(spark).count() == 3
+
+
+def test_a_session_keeps_the_checkpoint_manager_it_chose(spark, tmp_path):
+    key = "spark.sql.streaming.checkpointFileManagerClass"
+    spark.conf.set(key, "the.session.Manager")
+    try:
+        with quick_checkpoints(spark, str(tmp_path)):
+            assert spark.conf.get(key) == "the.session.Manager"
+        assert spark.conf.get(key) == "the.session.Manager"
+    finally:
+        spark.conf.unset(key)
+
+
 @pytest.mark.parametrize("job", [unit_sales.compact_output, unit_sales.country_routed_export])
 def test_size_bounds_the_batches_of_single_writers(spark, tmp_path, job):
     drop = drop_of(tmp_path, UNIT_SALES, ["20200101", "7", "AT", 3], 101)
