@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,18 +91,23 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 class Encoder:
     """Encodes texts inside a task: a vocabulary of encoded words, and the lattice for the rest."""
 
-    def __init__(self, pieces: Pieces, vocabulary: list[tuple[bytes, list[int]]] = ()) -> None:
+    def __init__(self, pieces: Pieces, vocabulary: pa.Table | None = None) -> None:
         order, self.keys = self._by_hash(pieces.texts)
         self.ids, self.scores = pieces.ids[order].astype(np.int32), pieces.scores[order]
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.keys >> np.uint64(44)] = True
         self.byte_ids = pieces.byte_ids.astype(np.int32)
         self.lengths = sorted({len(t) for t in pieces.texts}, reverse=True)
-        order, self.words = self._by_hash([w for w, _ in vocabulary])
-        paths = [vocabulary[k][1] for k in order]
-        self.path_sizes = np.array([len(p) for p in paths], dtype=np.int64)
-        self.path_starts = np.cumsum(self.path_sizes) - self.path_sizes
-        self.paths = np.array([i for p in paths for i in p], dtype=np.int32)
+        if vocabulary is None:
+            vocabulary = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
+        # Words and paths stay in Arrow and numpy: as Python objects they would take many times the memory.
+        data, offsets = W.text_bytes(W.large_strings(vocabulary["word"].combine_chunks()))
+        hashes = W.hash_spans(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        paths = vocabulary["ids"].combine_chunks()
+        sizes = pc.list_value_length(paths).to_numpy(zero_copy_only=False).astype(np.int64)
+        self.words, self.path_sizes, self.path_starts = hashes[order], sizes[order], (np.cumsum(sizes) - sizes)[order]
+        self.paths = paths.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
         self.shared = len(self.paths)
         by_id = dict(zip(pieces.ids.tolist(), pieces.texts, strict=True)) | {int(i): bytes([k]) for k, i in enumerate(pieces.byte_ids)}
         spelt = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
@@ -237,8 +243,7 @@ def vocabulary_words(docs: DataFrame, rows: int = VOCABULARY_ROWS) -> DataFrame:
 def make_encoder(docs: DataFrame, model_path: str, vocabulary_rows: int = VOCABULARY_ROWS) -> Encoder:
     """An encoder whose vocabulary is encoded relationally from a bounded share of ``docs``."""
     pieces = Pieces.load(model_path)
-    known = encode_words(vocabulary_words(docs, vocabulary_rows), pieces).toArrow()
-    return Encoder(pieces, list(zip((w.encode() for w in known["word"].to_pylist()), known["ids"].to_pylist(), strict=True)))
+    return Encoder(pieces, encode_words(vocabulary_words(docs, vocabulary_rows), pieces).toArrow())
 
 
 def encode_documents(docs: DataFrame, encoder: Encoder) -> DataFrame:

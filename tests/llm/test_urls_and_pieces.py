@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,21 @@ def test_relational_lattice_equals_the_one_in_tasks(spark, pieces):
         assert sum(scores.get(i, piece_encoding.BYTE_SCORE) for i in ids) == pytest.approx(best_by_hand(word.encode(), pieces))
 
 
+def test_the_shared_vocabulary_takes_little_memory(spark, pieces):
+    # Words and paths made up for this test.
+    n = 50_000
+    paths = pa.ListArray.from_arrays(pa.array(np.arange(0, 3 * n + 1, 3), pa.int32()), pa.array(np.arange(3 * n) % 30_000 + 300, pa.int32()))
+    known = pa.table({"word": [f" w{k:x}" for k in range(n)], "ids": paths})
+    tracemalloc.start()
+    try:
+        encoder = piece_encoding.Encoder(pieces, known)
+        assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    finally:
+        tracemalloc.stop()
+    ids, counts = encoder.encode(pa.array(["w0 wc34f"], pa.large_string()))
+    assert ids.tolist() == [*paths[0].as_py(), *paths[0xC34F].as_py()] and counts.tolist() == [6]
+
+
 def test_every_text_comes_back(spark, pieces):
     texts = ["hello world", "", None, "a  b\nc ▁ d  \n\n", "日本語 é😀", "x" * 300 + "é" * 200, "  "]
     encoder = piece_encoding.Encoder(pieces)
