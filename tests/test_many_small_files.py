@@ -7,6 +7,7 @@ import pytest
 from landfall.plans import car_ads, stock_prices, supermarket, unit_sales
 from landfall.schemas import CAR_ADS, STOCK_PRICES, SUPERMARKET_SALES_DECLARED, UNIT_SALES
 from landfall.session import MOUNTED_CHECKPOINTS, quick_checkpoints, shared_listing
+from landfall.sources.files import csv_options, csv_static_scan
 from landfall.streaming.runner import run_once
 from landfall.streaming.sinks import FileSink
 from tests.conftest import write_drop
@@ -87,3 +88,13 @@ def test_few_tickers_have_few_state_partitions(spark, tmp_path):
     drop = drop_of(tmp_path, STOCK_PRICES, ["2020-01-01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1.0, 5.0, "ABC"], 2)
     assert stock_prices.ticker_avg_close_sql(spark, drop, f"{tmp_path}/job").count() == 1
     assert len([n for n in os.listdir(f"{tmp_path}/job/checkpoint/state/0") if n.isdigit()]) == 2
+
+
+def test_a_small_file_takes_a_small_parser_buffer_and_long_lines_stay_whole(spark, tmp_path):
+    size = int(csv_options()["inputBufferSize"])
+    assert size <= 1 << 16
+    # Texts made up for this test: with quotes, commas and spaces at the buffer's edge.
+    rows = [["20200101", f"{'x' * (size - k)}\", , '{'y' * size}", " AT", k] for k in range(8, 24)]
+    write_drop(f"{tmp_path}/drop", "0.csv", UNIT_SALES.fieldNames(), rows, 1_600_000_000)
+    got = csv_static_scan(spark, f"{tmp_path}/drop", UNIT_SALES, options={"escape": '"'}).collect()
+    assert sorted(map(list, got), key=lambda r: r[3]) == rows
