@@ -150,19 +150,17 @@ def console_preview(
     """Print the first ``num_rows`` rows of each batch; return what was printed.
 
     The preview is the feature here: only the shown rows of each batch are kept,
-    with their batch id.
+    with their batch id. Of each batch, only as many files are opened as these rows need.
     """
     folder = prepare(spark, "console_preview", folder)
     stream = sales_stream(spark, drop, max_files)
     shown = EpochFolderSink(f"{folder}/shown", schema=stream.schema)
 
     def preview(batch: DataFrame, batch_id: int) -> None:
-        head = batch.limit(num_rows).persist()
-        try:
-            head.show(num_rows, truncate)
-            shown.write_batch(head, batch_id)
-        finally:
-            head.unpersist()
+        rows = batch._jdf.takeAsList(num_rows)
+        head = DataFrame(spark._jsparkSession.createDataFrame(rows, batch._jdf.schema()), spark)
+        head.show(num_rows, truncate)
+        shown.write_batch(head.coalesce(1), batch_id)
 
     run_once(stream, BatchSink(preview), mode="append", checkpoint=f"{folder}/checkpoint")
     return shown.read_all(spark)

@@ -98,3 +98,19 @@ def test_a_small_file_takes_a_small_parser_buffer_and_long_lines_stay_whole(spar
     write_drop(f"{tmp_path}/drop", "0.csv", UNIT_SALES.fieldNames(), rows, 1_600_000_000)
     got = csv_static_scan(spark, f"{tmp_path}/drop", UNIT_SALES, options={"escape": '"'}).collect()
     assert sorted(map(list, got), key=lambda r: r[3]) == rows
+
+
+def test_a_preview_opens_no_more_files_than_it_shows(spark, tmp_path):
+    drop = f"{tmp_path}/drop"
+    write_drop(drop, "0.csv", UNIT_SALES.fieldNames(), [["20200101", "7", None, k] for k in range(9)], 1_600_000_000)
+    # Made up for this test: not the compressed file that its name promises, so reading it fails.
+    with open(f"{drop}/1.csv.gz", "wb") as file:
+        file.write(b"\x1f\x8bbroken")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        shown = unit_sales.console_preview(spark, drop, f"{tmp_path}/job", num_rows=2)
+        assert [tuple(r) for r in shown.collect()] == [("20200101", "7", None, 0, 0), ("20200101", "7", None, 1, 0)]
+    finally:
+        spark.conf.set(key, before)
