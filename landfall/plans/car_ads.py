@@ -159,6 +159,14 @@ def car_ads_json_export(spark: SparkSession, drop: str, folder: str | None = Non
 _BATCH_SCHEMA = StructType([StructField(n, LongType()) for n in ("files", "rows")])
 
 
+def batch_size(batch: DataFrame) -> DataFrame:
+    """The number of files and rows of a batch.
+
+    A batch has few files, so they are counted as a set, which takes fewer shuffles than a distinct count.
+    """
+    return batch.agg(F.size(F.collect_set("_file")).cast(LongType()).alias("files"), F.count(F.lit(1)).alias("rows"))
+
+
 def files_per_batch(spark: SparkSession, drop: str, folder: str | None = None, *, max_files: int = 10) -> DataFrame:
     """Admit at most ``max_files`` files per batch; one row per batch with the
     number of files and rows it read."""
@@ -167,10 +175,7 @@ def files_per_batch(spark: SparkSession, drop: str, folder: str | None = None, *
     sizes = EpochFolderSink(f"{folder}/batches", schema=_BATCH_SCHEMA)
 
     def measure(batch: DataFrame, batch_id: int) -> None:
-        summary = batch.agg(
-            F.count_distinct("_file").cast(LongType()).alias("files"), F.count(F.lit(1)).alias("rows")
-        )
-        sizes.write_batch(summary, batch_id)
+        sizes.write_batch(batch_size(batch), batch_id)
 
     run_once(stream, BatchSink(measure), mode="append", checkpoint=f"{folder}/checkpoint")
     return sizes.read_all(spark).select("batch_id", "files", "rows")

@@ -114,3 +114,11 @@ def test_a_preview_opens_no_more_files_than_it_shows(spark, tmp_path):
         assert [tuple(r) for r in shown.collect()] == [("20200101", "7", None, 0, 0), ("20200101", "7", None, 1, 0)]
     finally:
         spark.conf.set(key, before)
+
+
+def test_a_batch_is_measured_in_one_shuffle(spark):
+    batch = spark.createDataFrame([("a",), ("b",), ("a",)], "_file string")
+    size = car_ads.batch_size(batch)
+    assert str(size._jdf.queryExecution().sparkPlan()).count("Aggregate(") == 2
+    assert [tuple(r) for r in size.collect()] == [(2, 3)]
+    assert [tuple(r) for r in car_ads.batch_size(batch.limit(0)).collect()] == [(0, 0)]
