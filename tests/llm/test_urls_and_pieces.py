@@ -102,3 +102,16 @@ def test_every_text_comes_back(spark, pieces):
     assert len(got) == docs.count()
     assert all(r.restored for r in got)
     assert piece_encoding.encode_documents(docs.limit(0), encoder).count() == 0
+
+
+def test_every_word_is_encoded_relationally(spark, pieces):
+    # Texts made up for this test: more than 2,000 documents, each with a word of its own.
+    texts = [None, "", "日本語 é😀", *(f"text{k:x} of many  words\n" for k in range(2_500))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3, "doc_id")
+    plain = {r.doc_id: r.ids for r in piece_encoding.encode_documents(docs, piece_encoding.Encoder(pieces)).collect()}
+    encoder, folder = piece_encoding.Encoder(pieces), piece_encoding.write_vocabulary(docs, pieces)
+    # Without its own search the encoder knows only the words in the folder.
+    encoder._search = None
+    got = piece_encoding.encode_documents(docs, encoder, folder).collect()
+    assert {r.doc_id: r.ids for r in got} == plain and len(got) == len(texts)
+    assert all(r.restored for r in got)
