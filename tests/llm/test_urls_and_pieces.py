@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landfall.llm import piece_encoding, url_filters
 from landfall.llm import words as W
 from tests.llm.odd_rows import odd_documents
@@ -115,3 +116,13 @@ def test_every_word_is_encoded_relationally(spark, pieces):
     got = piece_encoding.encode_documents(docs, encoder, folder).collect()
     assert {r.doc_id: r.ids for r in got} == plain and len(got) == len(texts)
     assert all(r.restored for r in got)
+
+
+def test_training_tokens_come_from_a_vocabulary_of_all_documents(spark, monkeypatch):
+    docs = odd_documents(spark)
+    seen = []
+    write = piece_encoding.write_vocabulary
+    monkeypatch.setattr(piece_encoding, "write_vocabulary", lambda d, pieces: seen.append(d.count()) or write(d, pieces))
+    got = corpus_pipeline.training_tokens(spark, docs, "").collect()
+    assert seen == [docs.count()] == [len(got)]
+    assert all(r.restored for r in got)
